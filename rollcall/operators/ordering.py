@@ -40,6 +40,17 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     )
 
 
+def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per ``keys``: the row that comes last in ``order`` (map-side combined)."""
+    keys = list(keys)
+    order = list(order)
+    payload = [c for c in df.columns if c not in keys and c not in order]
+    last = F.max(F.struct(*[F.col(c) for c in order + payload])).alias(_FIRST)
+    return df.groupBy(*keys).agg(last).select(
+        *keys, *[F.col(f"{_FIRST}.{c}").alias(c) for c in order + payload]
+    )
+
+
 def _partitions_for(df: DataFrame) -> int:
     conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
     return max(1, int(conf))
