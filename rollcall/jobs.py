@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import changes as change_log
-from rollcall.operators import quality
-from rollcall.plans import forms, history, loads, migration, reports, weekly
+from rollcall.operators import identity, quality
+from rollcall.plans import approx, forecast, forms, history, loads, migration, reports, weekly
 from rollcall.session import run_folder
 from rollcall.sources.files import export_csv, read_parquet, write_parquet
 from rollcall.sources.tables import Tables
@@ -315,3 +315,55 @@ def attendance_streaks(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_service_age_matrix(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return history.weekly_service_age_matrix(t.children, t.attendance)
+
+
+# Identity resolution --------------------------------------------------------
+
+def parent_phone_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.parent_phone_conflicts(Tables(spark, folder).parents)
+
+
+def duplicate_child_records(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.duplicate_child_records(Tables(spark, folder).children)
+
+
+def near_duplicate_children(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.near_duplicate_children(Tables(spark, folder).children)
+
+
+def parent_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.parent_identity_clusters(Tables(spark, folder).parents)
+
+
+def match_sheet_parents_by_contact(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return identity.match_sheet_parents_by_contact(t.service_sheets, t.parents)
+
+
+def find_or_create_parents_multikey(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return identity.find_or_create_parents_multikey(t.service_sheets, t.parents)
+
+
+# Approximate reports and outlook --------------------------------------------
+
+def approx_weekly_distinct_children(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_weekly_distinct_children(Tables(spark, folder).attendance)
+
+
+def approx_age_quantiles_by_service(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return approx.approx_age_quantiles_by_service(t.children, t.attendance)
+
+
+def approx_top_phones(spark: SparkSession, folder: str, as_of=forms.AS_OF) -> DataFrame:
+    return approx.approx_top_phones(Tables(spark, folder).form_responses, as_of)
+
+
+def predict_next_attendance(spark: SparkSession, folder: str, as_of=forecast.AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    return forecast.predict_next_attendance(t.children, t.attendance, as_of)
+
+
+def forecast_weekly_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_weekly_attendance(Tables(spark, folder).attendance)
