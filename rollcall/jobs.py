@@ -17,6 +17,7 @@ from rollcall.operators import changes as change_log
 from rollcall.operators import identity, quality
 from rollcall.plans import approx, forecast, forms, history, loads, migration, reports, weekly
 from rollcall.session import run_folder
+from rollcall.streaming import forms_stream
 from rollcall.sources.files import export_csv, read_parquet, write_parquet
 from rollcall.sources.tables import Tables
 
@@ -367,3 +368,34 @@ def predict_next_attendance(spark: SparkSession, folder: str, as_of=forecast.AS_
 
 def forecast_weekly_attendance(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_weekly_attendance(Tables(spark, folder).attendance)
+
+
+# Streaming ingestion --------------------------------------------------------
+
+def _form_stream(spark: SparkSession, folder: str) -> DataFrame:
+    # A brace glob names the table file itself as the stream's landing pattern.
+    return forms_stream.read_form_stream(spark, f"{folder.rstrip('/')}/{{form_responses.parquet}}")
+
+
+def incremental_load(spark: SparkSession, folder: str, as_of=forms.AS_OF) -> DataFrame:
+    """Stream the form responses into a copy of the registry; return the attendance added."""
+    t = Tables(spark, folder)
+    registry = loads.seed_registry(_registry(t), run_folder(spark, "registry"))
+    start = read_parquet(spark, f"{registry}/attendance").agg({"attendance_id": "max"}).first()[0] or 0
+    forms_stream.incremental_load(spark, _form_stream(spark, folder), registry, run_folder(spark, "stream-load"), as_of)
+    return forms_stream.attendance_added(spark, registry, start)
+
+
+def stream_quarantine(spark: SparkSession, folder: str, as_of=forms.AS_OF) -> DataFrame:
+    return forms_stream.stream_quarantine(spark, _form_stream(spark, folder), run_folder(spark, "stream-quarantine"), as_of)
+
+
+def stream_service_counts(spark: SparkSession, folder: str, as_of=forms.AS_OF) -> DataFrame:
+    return forms_stream.stream_service_counts(spark, _form_stream(spark, folder), run_folder(spark, "stream-counts"), as_of)
+
+
+def stream_new_families(spark: SparkSession, folder: str, as_of=forms.AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    return forms_stream.stream_new_families(
+        spark, _form_stream(spark, folder), t.parents, run_folder(spark, "stream-families"), as_of
+    )
