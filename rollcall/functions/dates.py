@@ -9,20 +9,15 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.text import clean
 
-# Timestamp layouts the sign-in form has produced, tried in order; the whole
-# text must match one of them.
+# Timestamp layouts the sign-in form has produced, each with the shape of text
+# it accepts.  The shape picks the one layout to parse with, so a parser only
+# sees text of its own layout (a failed parse is costly) and the whole text
+# must match.
 SUBMITTED_FORMATS = (
-    "M/d/yyyy H:mm:ss",
-    "M/d/yyyy h:mm:ss a",
-    "yyyy-MM-dd HH:mm:ss",
-    "M/d/yyyy",
-)
-
-# Shapes of the layouts above, so that only whole, well-formed text is parsed.
-_SUBMITTED_SHAPE = (
-    r"^(\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}( (AM|PM))?"
-    r"|\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
-    r"|\d{1,2}/\d{1,2}/\d{4})$"
+    (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}$", "M/d/yyyy H:mm:ss"),
+    (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} (AM|PM)$", "M/d/yyyy h:mm:ss a"),
+    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss"),
+    (r"^\d{1,2}/\d{1,2}/\d{4}$", "M/d/yyyy"),
 )
 
 
@@ -38,15 +33,14 @@ def parse_submitted(c, as_of) -> Column:
     """The service date of a form timestamp cell.
 
     Blank or null cells take ``as_of`` (the run date); text in none of the
-    known layouts gives null, which the validation rejects.
+    known layouts, or an impossible date or time, gives null, which the
+    validation rejects.
     """
     text = clean(c)
-    parsed = F.coalesce(*[F.to_date(F.try_to_timestamp(text, F.lit(f))) for f in SUBMITTED_FORMATS])
-    return (
-        F.when(text.isNull(), date_lit(as_of))
-        .when(text.rlike(_SUBMITTED_SHAPE), parsed)
-        .otherwise(F.lit(None).cast("date"))
-    )
+    expr = F.when(text.isNull(), date_lit(as_of))
+    for shape, layout in SUBMITTED_FORMATS:
+        expr = expr.when(text.rlike(shape), F.to_date(F.try_to_timestamp(text, F.lit(layout))))
+    return expr.otherwise(F.lit(None).cast("date"))
 
 
 def week_start(c) -> Column:

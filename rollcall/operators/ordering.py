@@ -40,6 +40,17 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it from there.
+
+    Used where an expensive frame (cleaned and parsed raw input) feeds several
+    branches of one job: each branch then reads the written rows instead of
+    recomputing them, and the lineage a lost executor would replay ends here.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the row that comes last in ``order`` (map-side combined)."""
     keys = list(keys)

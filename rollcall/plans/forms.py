@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import landed_date, parse_submitted
 from rollcall.functions.text import clean, decimal_int_or_zero, form_gender
-from rollcall.operators.slots import unpivot_slots
 from rollcall.plans import sqlterms as q
 from rollcall.schemas import SERVICES, SLOTS
 
@@ -32,13 +31,33 @@ def distinct_responses(forms: DataFrame) -> DataFrame:
     return forms.dropDuplicates(["response_seq"])
 
 
-def staged_responses(forms: DataFrame, as_of=AS_OF) -> DataFrame:
-    """Typed staging rows with the validation verdict (``reason`` null when accepted)."""
+def _slot_structs():
+    return [
+        F.struct(
+            F.lit(k).cast("int").alias("slot"),
+            clean(f"child{k}_name").alias("child_name"),
+            decimal_int_or_zero(f"child{k}_age").alias("age"),
+            form_gender(f"child{k}_gender").alias("gender"),
+        )
+        for k in SLOTS
+    ]
+
+
+def staged_responses(forms: DataFrame, as_of=AS_OF, with_slots: bool = False) -> DataFrame:
+    """Typed staging rows with the validation verdict (``reason`` null when accepted).
+
+    With ``with_slots`` a ``children`` column carries the cleaned named child
+    slots, so one pass over the raw text serves every later step.
+    """
     responses = distinct_responses(forms)
     named = sum(
         (F.when(clean(f"child{k}_name").isNotNull(), 1).otherwise(0) for k in SLOTS),
         F.lit(0),
     )
+    extra = []
+    if with_slots:
+        slots = F.filter(F.array(*_slot_structs()), lambda s: s["child_name"].isNotNull())
+        extra.append(slots.alias("children"))
     staged = responses.select(
         "response_seq",
         "landed_file",
@@ -49,6 +68,7 @@ def staged_responses(forms: DataFrame, as_of=AS_OF) -> DataFrame:
         parse_submitted("submitted", as_of).alias("attendance_date"),
         named.cast("int").alias("named_children"),
         clean("submitted").isNotNull().alias("has_timestamp"),
+        *extra,
     )
     bad_service = (F.col("named_children") > 0) & (
         F.col("service_name").isNull() | ~F.col("service_name").isin(*SERVICES)
@@ -62,6 +82,11 @@ def staged_responses(forms: DataFrame, as_of=AS_OF) -> DataFrame:
     return staged.withColumn("reason", reason)
 
 
+def slots_of(staged: DataFrame) -> DataFrame:
+    """One row per named child slot of staged responses built ``with_slots``."""
+    return staged.select("response_seq", F.inline("children"))
+
+
 STAGE_COLUMNS = (
     "response_seq",
     "parent_name",
@@ -93,18 +118,11 @@ def accepted_responses(forms: DataFrame, as_of=AS_OF) -> DataFrame:
 
 def form_child_slots(forms: DataFrame) -> DataFrame:
     """One cleaned row per distinct response and named child slot."""
-    slots = unpivot_slots(
-        distinct_responses(forms),
-        ["response_seq"],
-        {"name": "child{k}_name", "age": "child{k}_age", "gender": "child{k}_gender"},
-    )
-    return slots.where(clean("name").isNotNull()).select(
+    responses = distinct_responses(forms).select(
         "response_seq",
-        "slot",
-        clean("name").alias("child_name"),
-        decimal_int_or_zero("age").alias("age"),
-        form_gender("gender").alias("gender"),
+        F.filter(F.array(*_slot_structs()), lambda s: s["child_name"].isNotNull()).alias("children"),
     )
+    return slots_of(responses)
 
 
 def repeat_submissions(forms: DataFrame, as_of=AS_OF) -> DataFrame:

@@ -14,15 +14,17 @@ numbering and two key joins (source key -> parent id, child key -> child id).
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import date_lit
 from rollcall.functions.text import clean, decimal_int_or_zero, is_checked_in, name_key, source_key
-from rollcall.operators.ordering import dense_ids, keep_first
+from rollcall.operators.ordering import dense_ids, keep_first, materialize
 from rollcall.operators.slots import unpivot_slots
 from rollcall.plans import sqlterms as q
+from rollcall.schemas import SLOTS
 
 MIGRATION_DATE = dt.date(2026, 1, 26)
 ARRIVAL = ("workbook", "sheet_idx", "row_idx")
@@ -50,11 +52,6 @@ def with_source_key(sheets: DataFrame) -> DataFrame:
     return sheets.withColumn("source_key", source_key("src_id"))
 
 
-def keyed_rows(sheets: DataFrame) -> DataFrame:
-    """Sheet rows with a usable source id."""
-    return with_source_key(sheets).where(F.col("source_key").isNotNull())
-
-
 def rejected_rows(sheets: DataFrame) -> DataFrame:
     """Sheet rows whose ``src_id`` is null, blank or not an integer."""
     return with_source_key(sheets).where(F.col("source_key").isNull()).drop("source_key")
@@ -75,136 +72,152 @@ def sheet_child_slots(sheets: DataFrame) -> DataFrame:
     )
 
 
-def keyed_slots(sheets: DataFrame) -> DataFrame:
-    """Named slots of keyed rows, with the row's source key and the child key."""
-    slots = unpivot_slots(keyed_rows(sheets), [*ARRIVAL, "source_key"], SLOT_FIELDS)
-    return slots.where(clean("name").isNotNull()).select(
+def _slot_structs():
+    return [
+        F.struct(
+            F.lit(k).cast("int").alias("slot"),
+            clean(f"child{k}_name").alias("full_name"),
+            name_key(clean(f"child{k}_name")).alias("name_key"),
+            decimal_int_or_zero(f"child{k}_age").alias("age"),
+            clean(f"child{k}_gender").alias("gender"),
+            clean(f"child{k}_special_needs").alias("special_needs"),
+            F.coalesce(clean(f"child{k}_relationship"), F.lit("Child")).alias("relationship_to_parent"),
+            is_checked_in(f"child{k}_check_in").alias("checked_in"),
+        )
+        for k in SLOTS
+    ]
+
+
+def prepared_rows(sheets: DataFrame) -> DataFrame:
+    """Every sheet row with its source key, parent cells and cleaned named slots."""
+    named = F.filter(F.array(*_slot_structs()), lambda s: s["full_name"].isNotNull())
+    return sheets.select(
         *ARRIVAL,
-        "source_key",
-        "slot",
-        clean("name").alias("full_name"),
-        name_key(clean("name")).alias("name_key"),
-        decimal_int_or_zero("age").alias("age"),
-        clean("gender").alias("gender"),
-        clean("special_needs").alias("special_needs"),
-        F.coalesce(clean("relationship"), F.lit("Child")).alias("relationship_to_parent"),
-        is_checked_in("check_in").alias("checked_in"),
+        "sheet_name",
+        source_key("src_id").alias("source_key"),
+        *PARENT_CELLS,
+        named.alias("slots"),
     )
 
 
-def _parent_rows(sheets: DataFrame) -> DataFrame:
-    rows = keyed_rows(sheets).select("source_key", *ARRIVAL, *PARENT_CELLS)
-    firsts = keep_first(rows, ["source_key"], ARRIVAL)
-    return dense_ids(firsts, ["source_key"], "parent_id")
+class Migration:
+    """All frames of one migration run, built lazily and shared.
 
+    The cleaned sheet rows are written once (checkpoint) and every table is
+    built from them, so the raw text is parsed a single time.
+    """
 
-def migrate_parents(sheets: DataFrame) -> DataFrame:
-    """One parent per source id, first row in arrival order, numbered by ascending id."""
-    return migrate_parents_columns(_parent_rows(sheets))
+    def __init__(self, sheets: DataFrame, attendance_date=MIGRATION_DATE):
+        self.sheets = sheets
+        self.attendance_date = attendance_date
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return materialize(prepared_rows(self.sheets))
+
+    @cached_property
+    def keyed(self) -> DataFrame:
+        return self.rows.where(F.col("source_key").isNotNull())
+
+    @cached_property
+    def slots(self) -> DataFrame:
+        """Named slots of keyed rows, with the row's source key and service."""
+        return self.keyed.select(*ARRIVAL, "source_key", "sheet_name", F.inline("slots"))
 
+    @cached_property
+    def parent_rows(self) -> DataFrame:
+        firsts = keep_first(self.keyed.select("source_key", *ARRIVAL, *PARENT_CELLS), ["source_key"], ARRIVAL)
+        return dense_ids(firsts, ["source_key"], "parent_id")
 
-def parent_key_map(parents_with_keys: DataFrame) -> DataFrame:
-    return parents_with_keys.select("source_key", "parent_id")
+    @cached_property
+    def child_rows(self) -> DataFrame:
+        slots = self.slots.drop("checked_in", "sheet_name")
+        firsts = keep_first(slots, ["source_key", "name_key", "age"], [*ARRIVAL, "slot"])
+        numbered = dense_ids(firsts, [*ARRIVAL, "slot"], "child_id")
+        return numbered.join(self.parent_rows.select("source_key", "parent_id"), "source_key")
 
+    @cached_property
+    def parents(self) -> DataFrame:
+        return self.parent_rows.select(
+            "parent_id",
+            "full_name",
+            F.coalesce("email", F.lit("")).alias("email"),
+            "gender",
+            "role_in_church",
+            "department_in_church",
+            F.coalesce("phone_number", F.lit("")).alias("phone_number"),
+            F.coalesce("secondary_phone_number", F.lit("")).alias("secondary_phone_number"),
+            "address",
+        )
+
+    @cached_property
+    def children(self) -> DataFrame:
+        return self.child_rows.select(
+            "child_id", "parent_id", "full_name", "age", "gender", "special_needs", "relationship_to_parent"
+        )
+
+    @cached_property
+    def attendance(self) -> DataFrame:
+        child_map = self.child_rows.select("source_key", "name_key", "age", "child_id")
+        checked = (
+            self.slots.where("checked_in")
+            .select(*ARRIVAL, "slot", "source_key", "name_key", "age", F.col("sheet_name").alias("service_name"))
+            .join(child_map, ["source_key", "name_key", "age"])
+        )
+        numbered = dense_ids(checked, [*ARRIVAL, "slot"], "attendance_id")
+        return numbered.select(
+            "attendance_id",
+            "child_id",
+            "service_name",
+            date_lit(self.attendance_date).alias("attendance_date"),
+            F.lit(None).cast("string").alias("check_in_time"),
+            F.lit(None).cast("string").alias("check_out_time"),
+            F.lit(True).alias("was_present"),
+        )
+
+    @cached_property
+    def statistics(self) -> DataFrame:
+        rows = self.rows.agg(
+            F.count_if(F.col("source_key").isNull()).alias("rejected_rows"),
+            F.sum(F.when(F.col("source_key").isNotNull(), F.size("slots")).otherwise(0)).cast("bigint").alias("child_slots"),
+        )
+        parts = [
+            self.parents.agg(F.count(F.lit(1)).alias("parents")),
+            rows,
+            self.children.agg(F.count(F.lit(1)).alias("children")),
+            self.attendance.agg(F.count(F.lit(1)).alias("attendance")),
+        ]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.crossJoin(part)
+        return out.select("parents", "child_slots", "children", "attendance", "rejected_rows")
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {"parents": self.parents, "children": self.children, "attendance": self.attendance}
 
-def _child_rows(sheets: DataFrame, key_map: DataFrame) -> DataFrame:
-    slots = keyed_slots(sheets).drop("checked_in")
-    firsts = keep_first(slots, ["source_key", "name_key", "age"], [*ARRIVAL, "slot"])
-    numbered = dense_ids(firsts, [*ARRIVAL, "slot"], "child_id")
-    return numbered.join(key_map, "source_key")
 
+def migrate_parents(sheets: DataFrame) -> DataFrame:
+    """One parent per source id, first row in arrival order, numbered by ascending id."""
+    return Migration(sheets).parents
 
-def migrate_children(sheets: DataFrame, key_map: DataFrame | None = None) -> DataFrame:
+
+def migrate_children(sheets: DataFrame) -> DataFrame:
     """One child per (parent, upper-case name, age), first slot wins, numbered by arrival."""
-    if key_map is None:
-        key_map = parent_key_map(_parent_rows(sheets))
-    return _child_rows(sheets, key_map).select(
-        "child_id",
-        "parent_id",
-        "full_name",
-        "age",
-        "gender",
-        "special_needs",
-        "relationship_to_parent",
-    )
+    return Migration(sheets).children
 
 
-def migrate_attendance(
-    sheets: DataFrame, children_with_keys: DataFrame | None = None, attendance_date=MIGRATION_DATE
-) -> DataFrame:
+def migrate_attendance(sheets: DataFrame, attendance_date=MIGRATION_DATE) -> DataFrame:
     """One attendance row per checked-in slot, on ``attendance_date`` and the sheet's service."""
-    if children_with_keys is None:
-        key_map = parent_key_map(_parent_rows(sheets))
-        children_with_keys = _child_rows(sheets, key_map)
-    child_map = children_with_keys.select("source_key", "name_key", "age", "child_id")
-    slots = (
-        keyed_slots(sheets)
-        .where("checked_in")
-        .select(*ARRIVAL, "slot", "source_key", "name_key", "age")
-    )
-    services = keyed_rows(sheets).select(*ARRIVAL, F.col("sheet_name").alias("service_name"))
-    checked = slots.join(child_map, ["source_key", "name_key", "age"]).join(services, list(ARRIVAL))
-    numbered = dense_ids(checked, [*ARRIVAL, "slot"], "attendance_id")
-    return numbered.select(
-        "attendance_id",
-        "child_id",
-        "service_name",
-        date_lit(attendance_date).alias("attendance_date"),
-        F.lit(None).cast("string").alias("check_in_time"),
-        F.lit(None).cast("string").alias("check_out_time"),
-        F.lit(True).alias("was_present"),
-    )
+    return Migration(sheets, attendance_date).attendance
 
 
 def migration_tables(sheets: DataFrame, attendance_date=MIGRATION_DATE) -> dict[str, DataFrame]:
-    """The three migrated tables, sharing the intermediate key maps."""
-    parents = _parent_rows(sheets)
-    children = _child_rows(sheets, parent_key_map(parents))
-    attendance = migrate_attendance(sheets, children, attendance_date)
-    return {
-        "parents": migrate_parents_columns(parents),
-        "children": children.select(
-            "child_id",
-            "parent_id",
-            "full_name",
-            "age",
-            "gender",
-            "special_needs",
-            "relationship_to_parent",
-        ),
-        "attendance": attendance,
-    }
-
-
-def migrate_parents_columns(parent_rows: DataFrame) -> DataFrame:
-    return parent_rows.select(
-        "parent_id",
-        "full_name",
-        F.coalesce("email", F.lit("")).alias("email"),
-        "gender",
-        "role_in_church",
-        "department_in_church",
-        F.coalesce("phone_number", F.lit("")).alias("phone_number"),
-        F.coalesce("secondary_phone_number", F.lit("")).alias("secondary_phone_number"),
-        "address",
-    )
+    return Migration(sheets, attendance_date).tables()
 
 
 def migration_statistics(sheets: DataFrame, attendance_date=MIGRATION_DATE) -> DataFrame:
     """Counts of one migration run, as a one-row frame."""
-    tables = migration_tables(sheets, attendance_date)
-    slots = keyed_slots(sheets)
-    counts = [
-        tables["parents"].agg(F.count(F.lit(1)).alias("parents")),
-        slots.agg(F.count(F.lit(1)).alias("child_slots")),
-        tables["children"].agg(F.count(F.lit(1)).alias("children")),
-        tables["attendance"].agg(F.count(F.lit(1)).alias("attendance")),
-        rejected_rows(sheets).agg(F.count(F.lit(1)).alias("rejected_rows")),
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.crossJoin(c)
-    return out
+    return Migration(sheets, attendance_date).statistics
 
 
 def dedupe_parents_by_phone(sheets: DataFrame) -> DataFrame:
