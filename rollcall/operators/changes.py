@@ -46,7 +46,13 @@ def _typed_value_ok(field, value):
 
 
 def classified_changes(changes: DataFrame, parents: DataFrame, children: DataFrame) -> DataFrame:
-    """Distinct changes with entity, record_id and a ``problem`` (null when usable)."""
+    """Distinct changes with entity, record_id and a ``problem`` (null when usable).
+
+    The change log is small next to the registry, so known records are found
+    by joining the tables' id columns to the distinct ids the log names (a
+    join adaptive execution can broadcast from the log's side), not by
+    shuffling every id of the registry.
+    """
     distinct = changes.dropDuplicates(["change_id"])
     tagged = distinct.select(
         "*",
@@ -55,9 +61,14 @@ def classified_changes(changes: DataFrame, parents: DataFrame, children: DataFra
         .alias("entity"),
         F.coalesce("parent_id", "child_id").alias("record_id"),
     )
-    known = parents.select(F.lit("parent").alias("entity"), F.col("parent_id").alias("record_id")).unionByName(
-        children.select(F.lit("child").alias("entity"), F.col("child_id").alias("record_id"))
-    ).distinct().withColumn("_known", F.lit(True))
+    named = tagged.select("entity", "record_id").where(F.col("entity").isNotNull()).distinct()
+    known_parents = parents.select(F.col("parent_id").alias("record_id")).join(
+        named.where(F.col("entity") == "parent").select("record_id"), "record_id"
+    ).select(F.lit("parent").alias("entity"), "record_id")
+    known_children = children.select(F.col("child_id").alias("record_id")).join(
+        named.where(F.col("entity") == "child").select("record_id"), "record_id"
+    ).select(F.lit("child").alias("entity"), "record_id")
+    known = known_parents.unionByName(known_children).distinct().withColumn("_known", F.lit(True))
     joined = tagged.join(known, ["entity", "record_id"], "left")
     field, value = F.col("field_name"), F.col("new_value")
     problem = (

@@ -1,10 +1,9 @@
 """Table rules of the registry, re-aimed as checks that return violating rows.
 
 A relational database enforces these on write; over Parquet tables they run
-as scans.  Column-level rules evaluate every column of a row in one pass:
-the failing checks of a row are collected into an array by a higher-order
-``filter`` and exploded, so each table is scanned once per rule family, not
-once per column.  Key rules are aggregations (combined map-side) and anti
+as scans.  Column-level rules evaluate every column of a row in one pass: rows
+failing any check are expanded into one row per check and filtered, so each
+table is scanned once per rule family, not once per column.  Key rules are aggregations (combined map-side) and anti
 joins.
 """
 
@@ -45,21 +44,25 @@ def _column_failures(
     """One row per (row, column) whose check fails: table_name, row_id, column_name, value."""
     if not checks:
         raise ValueError("no checks")
+    any_failed = F.lit(False)
+    for _, failed, _ in checks:
+        any_failed = any_failed | F.coalesce(failed, F.lit(False))
     items = F.array(
         *[
             F.struct(
                 F.lit(name).alias("column_name"),
-                failed.alias("failed"),
+                F.coalesce(failed, F.lit(False)).alias("failed"),
                 value.cast(value_type).alias("value"),
             )
             for name, failed, value in checks
         ]
     )
-    failing = F.filter(items, lambda s: s["failed"])
+    # Only rows failing some check are expanded, one row per check, then kept
+    # where that check fails (a generator and a filter, both compiled).
     return (
-        df.select(F.lit(table).alias("table_name"), F.col(PRIMARY_KEYS[table]).alias("row_id"), failing.alias("_f"))
-        .where(F.size("_f") > 0)
-        .select("table_name", "row_id", F.explode("_f").alias("_x"))
+        df.where(any_failed)
+        .select(F.lit(table).alias("table_name"), F.col(PRIMARY_KEYS[table]).alias("row_id"), F.explode(items).alias("_x"))
+        .where(F.col("_x.failed"))
         .select("table_name", "row_id", "_x.column_name", "_x.value")
     )
 

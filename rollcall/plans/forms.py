@@ -56,8 +56,7 @@ def staged_responses(forms: DataFrame, as_of=AS_OF, with_slots: bool = False) ->
     )
     extra = []
     if with_slots:
-        slots = F.filter(F.array(*_slot_structs()), lambda s: s["child_name"].isNotNull())
-        extra.append(slots.alias("children"))
+        extra.append(F.array(*_slot_structs()).alias("children"))
     staged = responses.select(
         "response_seq",
         "landed_file",
@@ -84,7 +83,7 @@ def staged_responses(forms: DataFrame, as_of=AS_OF, with_slots: bool = False) ->
 
 def slots_of(staged: DataFrame) -> DataFrame:
     """One row per named child slot of staged responses built ``with_slots``."""
-    return staged.select("response_seq", F.inline("children"))
+    return staged.select("response_seq", F.inline("children")).where(F.col("child_name").isNotNull())
 
 
 STAGE_COLUMNS = (
@@ -118,10 +117,7 @@ def accepted_responses(forms: DataFrame, as_of=AS_OF) -> DataFrame:
 
 def form_child_slots(forms: DataFrame) -> DataFrame:
     """One cleaned row per distinct response and named child slot."""
-    responses = distinct_responses(forms).select(
-        "response_seq",
-        F.filter(F.array(*_slot_structs()), lambda s: s["child_name"].isNotNull()).alias("children"),
-    )
+    responses = distinct_responses(forms).select("response_seq", F.array(*_slot_structs()).alias("children"))
     return slots_of(responses)
 
 

@@ -90,13 +90,12 @@ def _slot_structs():
 
 def prepared_rows(sheets: DataFrame) -> DataFrame:
     """Every sheet row with its source key, parent cells and cleaned named slots."""
-    named = F.filter(F.array(*_slot_structs()), lambda s: s["full_name"].isNotNull())
     return sheets.select(
         *ARRIVAL,
         "sheet_name",
         source_key("src_id").alias("source_key"),
         *PARENT_CELLS,
-        named.alias("slots"),
+        F.array(*_slot_structs()).alias("slots"),
     )
 
 
@@ -122,7 +121,9 @@ class Migration:
     @cached_property
     def slots(self) -> DataFrame:
         """Named slots of keyed rows, with the row's source key and service."""
-        return self.keyed.select(*ARRIVAL, "source_key", "sheet_name", F.inline("slots"))
+        return self.keyed.select(*ARRIVAL, "source_key", "sheet_name", F.inline("slots")).where(
+            F.col("full_name").isNotNull()
+        )
 
     @cached_property
     def parent_rows(self) -> DataFrame:
@@ -177,13 +178,12 @@ class Migration:
 
     @cached_property
     def statistics(self) -> DataFrame:
-        rows = self.rows.agg(
-            F.count_if(F.col("source_key").isNull()).alias("rejected_rows"),
-            F.sum(F.when(F.col("source_key").isNotNull(), F.size("slots")).otherwise(0)).cast("bigint").alias("child_slots"),
-        )
+        rows = self.rows.agg(F.count_if(F.col("source_key").isNull()).alias("rejected_rows"))
+        slots = self.slots.agg(F.count(F.lit(1)).alias("child_slots"))
         parts = [
             self.parents.agg(F.count(F.lit(1)).alias("parents")),
             rows,
+            slots,
             self.children.agg(F.count(F.lit(1)).alias("children")),
             self.attendance.agg(F.count(F.lit(1)).alias("attendance")),
         ]
