@@ -11,13 +11,14 @@ larger ``change_id``), so late-recorded changes count by when they take effect.
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import age_from_dob, date_lit
 from rollcall.functions.registry import age_group, default_relationship
-from rollcall.operators.ordering import keep_last
+from rollcall.operators.ordering import keep_last, materialize
 from rollcall.plans import sqlterms as q
 
 AS_OF = dt.date(2026, 12, 27)
@@ -81,55 +82,97 @@ def classified_changes(changes: DataFrame, parents: DataFrame, children: DataFra
 
 
 def set_aside_changes(changes, parents, children) -> DataFrame:
-    return classified_changes(changes, parents, children).where(F.col("problem").isNotNull())
+    return ChangeSet(changes, parents, children).set_aside
 
 
-def _usable(changes, parents, children) -> DataFrame:
-    return classified_changes(changes, parents, children).where(F.col("problem").isNull())
+class ChangeSet:
+    """The change log resolved against the registry, each derived set written once.
+
+    The log is small next to the tables; writing its classified rows, latest
+    field values, deactivations and removed ids once keeps every later step
+    (new table versions, summaries) a join against a small, stored frame.
+    """
+
+    def __init__(self, changes: DataFrame, parents: DataFrame, children: DataFrame):
+        self.changes = changes
+        self.parents = parents
+        self.children = children
+
+    @cached_property
+    def classified(self) -> DataFrame:
+        return materialize(classified_changes(self.changes, self.parents, self.children))
+
+    @cached_property
+    def usable(self) -> DataFrame:
+        return self.classified.where(F.col("problem").isNull())
+
+    @cached_property
+    def set_aside(self) -> DataFrame:
+        return self.classified.where(F.col("problem").isNotNull())
+
+    @cached_property
+    def field_updates(self) -> DataFrame:
+        """Latest value per (entity, record, field)."""
+        updates = self.usable.where(F.col("action") == "update")
+        latest = keep_last(
+            updates.select("entity", "record_id", "field_name", "changed_at", "change_id", "new_value"),
+            ["entity", "record_id", "field_name"],
+            ["changed_at", "change_id"],
+        )
+        return materialize(latest.select("entity", "record_id", "field_name", "new_value", "changed_at"))
+
+    @cached_property
+    def deactivations(self) -> DataFrame:
+        """Records with a deactivation: is_active false, stamped with the latest one."""
+        rows = self.usable.where(F.col("action") == "deactivate")
+        return materialize(
+            rows.groupBy("entity", "record_id").agg(
+                F.lit(False).alias("is_active"), F.max("changed_at").alias("updated_at")
+            )
+        )
+
+    @cached_property
+    def dead_parents(self) -> DataFrame:
+        deletes = self.usable.where((F.col("action") == "delete") & (F.col("entity") == "parent"))
+        return materialize(deletes.select(F.col("record_id").alias("parent_id")).distinct())
+
+    @cached_property
+    def dead_children(self) -> DataFrame:
+        """Children named by a deletion, and every child of a deleted parent."""
+        named = self.usable.where((F.col("action") == "delete") & (F.col("entity") == "child")).select(
+            F.col("record_id").alias("child_id")
+        )
+        cascaded = self.children.join(self.dead_parents, "parent_id", "left_semi").select("child_id")
+        return materialize(named.unionByName(cascaded).distinct())
 
 
 def apply_field_updates(changes: DataFrame, parents: DataFrame, children: DataFrame) -> DataFrame:
     """Latest value per (entity, record, field)."""
-    updates = _usable(changes, parents, children).where(F.col("action") == "update")
-    latest = keep_last(
-        updates.select("entity", "record_id", "field_name", "changed_at", "change_id", "new_value"),
-        ["entity", "record_id", "field_name"],
-        ["changed_at", "change_id"],
-    )
-    return latest.select("entity", "record_id", "field_name", "new_value", "changed_at")
+    return ChangeSet(changes, parents, children).field_updates
 
 
 def soft_delete(changes: DataFrame, parents: DataFrame, children: DataFrame) -> DataFrame:
     """Records with a deactivation: is_active false, stamped with the latest one."""
-    deactivations = _usable(changes, parents, children).where(F.col("action") == "deactivate")
-    return deactivations.groupBy("entity", "record_id").agg(
-        F.lit(False).alias("is_active"), F.max("changed_at").alias("updated_at")
-    )
-
+    return ChangeSet(changes, parents, children).deactivations
 
-def _removed_ids(changes, parents, children):
-    deletes = _usable(changes, parents, children).where(F.col("action") == "delete")
-    dead_parents = deletes.where(F.col("entity") == "parent").select(F.col("record_id").alias("parent_id")).distinct()
-    named_children = deletes.where(F.col("entity") == "child").select(F.col("record_id").alias("child_id"))
-    cascaded = children.join(dead_parents, "parent_id", "left_semi").select("child_id")
-    dead_children = named_children.unionByName(cascaded).distinct()
-    return dead_parents, dead_children
 
-
-def cascade_delete(changes: DataFrame, parents: DataFrame, children: DataFrame, attendance: DataFrame) -> DataFrame:
-    """Rows removed by deletions: named parents and children, a deleted parent's
-    children, and every removed child's attendance."""
-    dead_parents, dead_children = _removed_ids(changes, parents, children)
-    visits = attendance.join(dead_children, "child_id", "left_semi").select(
+def _removal_rows(cs: ChangeSet, attendance: DataFrame) -> DataFrame:
+    visits = attendance.join(cs.dead_children, "child_id", "left_semi").select(
         F.lit("attendance").alias("table_name"), F.col("attendance_id").alias("row_id")
     )
     return (
-        dead_parents.select(F.lit("parents").alias("table_name"), F.col("parent_id").alias("row_id"))
-        .unionByName(dead_children.select(F.lit("children").alias("table_name"), F.col("child_id").alias("row_id")))
+        cs.dead_parents.select(F.lit("parents").alias("table_name"), F.col("parent_id").alias("row_id"))
+        .unionByName(cs.dead_children.select(F.lit("children").alias("table_name"), F.col("child_id").alias("row_id")))
         .unionByName(visits.distinct())
     )
 
 
+def cascade_delete(changes: DataFrame, parents: DataFrame, children: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Rows removed by deletions: named parents and children, a deleted parent's
+    children, and every removed child's attendance."""
+    return _removal_rows(ChangeSet(changes, parents, children), attendance)
+
+
 def derive_child_fields(children: DataFrame, as_of=AS_OF) -> DataFrame:
     """Recompute age from birth date, the age group, and the default relationship."""
     age = F.when(F.col("date_of_birth").isNotNull(), age_from_dob("date_of_birth", as_of)).otherwise(F.col("age"))
@@ -195,30 +238,32 @@ def _apply_to_table(table: DataFrame, key: str, entity: str, updates: DataFrame,
 
 
 def apply_admin_changes(
-    changes: DataFrame, parents: DataFrame, children: DataFrame, attendance: DataFrame, as_of=AS_OF
+    changes: DataFrame, parents: DataFrame, children: DataFrame, attendance: DataFrame, as_of=AS_OF,
+    change_set: ChangeSet | None = None,
 ) -> dict[str, DataFrame]:
     """New versions of the three tables after the change log."""
-    updates = apply_field_updates(changes, parents, children)
-    deactivations = soft_delete(changes, parents, children)
-    dead_parents, dead_children = _removed_ids(changes, parents, children)
+    cs = change_set or ChangeSet(changes, parents, children)
+    updates, deactivations = cs.field_updates, cs.deactivations
     new_parents = _apply_to_table(parents, "parent_id", "parent", updates, deactivations).join(
-        dead_parents, "parent_id", "left_anti"
+        cs.dead_parents, "parent_id", "left_anti"
     )
     changed_children = _apply_to_table(children, "child_id", "child", updates, deactivations)
     touched = updates.where(F.col("entity") == "child").select(F.col("record_id").alias("child_id")).distinct()
     refreshed = refresh_child_fields(changed_children.join(touched, "child_id", "left_semi"), as_of)
     untouched = changed_children.join(touched, "child_id", "left_anti")
-    new_children = refreshed.unionByName(untouched).join(dead_children, "child_id", "left_anti")
-    new_attendance = attendance.join(dead_children, "child_id", "left_anti")
+    new_children = refreshed.unionByName(untouched).join(cs.dead_children, "child_id", "left_anti")
+    new_attendance = attendance.join(cs.dead_children, "child_id", "left_anti")
     return {"parents": new_parents, "children": new_children, "attendance": new_attendance}
 
 
-def change_summary(changes, parents, children, attendance) -> DataFrame:
+def change_summary(changes, parents, children, attendance, change_set: ChangeSet | None = None) -> DataFrame:
     """Per table: records updated (not deleted), rows deleted, rows after."""
-    updates = apply_field_updates(changes, parents, children).select("entity", "record_id")
-    deactivations = soft_delete(changes, parents, children).select("entity", "record_id")
-    changed = updates.unionByName(deactivations).distinct()
-    dead_parents, dead_children = _removed_ids(changes, parents, children)
+    cs = change_set or ChangeSet(changes, parents, children)
+    changed = (
+        cs.field_updates.select("entity", "record_id")
+        .unionByName(cs.deactivations.select("entity", "record_id"))
+        .distinct()
+    )
 
     def summary(table_name, table, key, entity, dead):
         rows = table.select(key)
@@ -228,26 +273,26 @@ def change_summary(changes, parents, children, attendance) -> DataFrame:
             .join(dead, key, "left_anti")
             .agg(F.count(F.lit(1)).alias("rows_updated"))
         )
-        n_deleted = rows.join(dead, key, "left_semi").agg(F.count(F.lit(1)).alias("rows_deleted"))
-        n_rows = rows.agg(F.count(F.lit(1)).alias("_n"))
-        return n_updated.crossJoin(n_deleted).crossJoin(n_rows).select(
+        counts = rows.join(dead.withColumn("_dead", F.lit(1)), key, "left").agg(
+            F.count(F.lit(1)).alias("_n"), F.count("_dead").alias("rows_deleted")
+        )
+        return n_updated.crossJoin(counts).select(
             F.lit(table_name).alias("table_name"),
             "rows_updated",
             "rows_deleted",
             (F.col("_n") - F.col("rows_deleted")).alias("rows_after"),
         )
 
-    visits = attendance.select("child_id")
-    att_deleted = visits.join(dead_children, "child_id", "left_semi").agg(F.count(F.lit(1)).alias("rows_deleted"))
-    att = att_deleted.crossJoin(visits.agg(F.count(F.lit(1)).alias("_n"))).select(
+    visits = attendance.select("child_id").join(cs.dead_children.withColumn("_dead", F.lit(1)), "child_id", "left")
+    att = visits.agg(F.count(F.lit(1)).alias("_n"), F.count("_dead").alias("rows_deleted")).select(
         F.lit("attendance").alias("table_name"),
         F.lit(0).cast("bigint").alias("rows_updated"),
         "rows_deleted",
         (F.col("_n") - F.col("rows_deleted")).alias("rows_after"),
     )
     return (
-        summary("parents", parents, "parent_id", "parent", dead_parents)
-        .unionByName(summary("children", children, "child_id", "child", dead_children))
+        summary("parents", parents, "parent_id", "parent", cs.dead_parents)
+        .unionByName(summary("children", children, "child_id", "child", cs.dead_children))
         .unionByName(att)
     )
 

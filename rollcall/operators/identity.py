@@ -7,7 +7,7 @@ string reachable by at most k single-character deletions from each, so
 candidate pairs come from an equi-join on (parent, deletion variant) and are
 then verified with an exact Levenshtein distance.  Linked parents are
 connected components found by iterated minimum-label propagation over the
-parent-identifier graph, checkpointed every round.
+parent-identifier graph, written out every round.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import clean, name_key
-from rollcall.operators.ordering import dense_ids
+from rollcall.operators.ordering import dense_ids, materialize
 from rollcall.plans import sqlterms as _q
 from rollcall.session import checkpoint_root
 
@@ -136,11 +136,11 @@ def connected_components(edges: DataFrame, node: str, link: str, max_rounds: int
 
     Every round gives each link the smallest label of its nodes and each node
     the smallest label of its links; labels settle after about the component
-    diameter.  Each round is checkpointed to keep the plan short, and a
+    diameter.  Each round is written out to keep the plan short, and a
     non-converging graph fails loudly at ``max_rounds``.
     """
     checkpoint_root(edges.sparkSession)
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint(eager=True)
+    labels = edges.select(node).distinct().withColumn("label", F.col(node)).transform(materialize)
     for _ in range(max_rounds):
         link_labels = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("link_label"))
         proposed = (
@@ -151,7 +151,7 @@ def connected_components(edges: DataFrame, node: str, link: str, max_rounds: int
         updated = (
             labels.join(proposed, node, "left")
             .select(node, F.least("label", F.coalesce("proposal", "label")).alias("label"), F.col("label").alias("old"))
-            .checkpoint(eager=True)
+            .transform(materialize)
         )
         changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
         labels = updated.drop("old")
@@ -214,7 +214,7 @@ def find_or_create_parents_multikey(sheets: DataFrame, parents: DataFrame, max_r
         "stored", F.least("by_phone", "by_email")
     ).drop("by_phone", "by_email")
     checkpoint_root(sheets.sparkSession)
-    resolved = resolved.checkpoint(eager=True)
+    resolved = resolved.transform(materialize)
     pending = resolved.where(F.col("stored").isNull()).select(*order, "phone", "email").withColumn(
         "pos", F.struct(*order)
     )
@@ -228,7 +228,7 @@ def find_or_create_parents_multikey(sheets: DataFrame, parents: DataFrame, max_r
         new = ranked.where(
             (F.col("phone").isNull() | (F.col("phone_first") == F.col("pos")))
             & (F.col("email").isNull() | (F.col("email_first") == F.col("pos")))
-        ).select(*order, "phone", "email", "pos").checkpoint(eager=True)
+        ).select(*order, "phone", "email", "pos").transform(materialize)
         creators = new if creators is None else creators.unionByName(new)
         taken_phones = new.where(F.col("phone").isNotNull()).select("phone").distinct()
         taken_emails = new.where(F.col("email").isNotNull()).select("email").distinct()
@@ -236,7 +236,7 @@ def find_or_create_parents_multikey(sheets: DataFrame, parents: DataFrame, max_r
             pending.join(new.select("pos"), "pos", "left_anti")
             .join(taken_phones, "phone", "left_anti")
             .join(taken_emails, "email", "left_anti")
-            .checkpoint(eager=True)
+            .transform(materialize)
         )
     else:
         raise RuntimeError(f"find-or-create did not settle within {max_rounds} rounds")

@@ -9,12 +9,15 @@ Dense ids (1..N in a total order) avoid a global single-partition window.
 Rows are range-partitioned on the order, sorted within partitions and
 numbered locally; per-partition counts (one row per partition, a size bound
 by construction) give each partition its offset.  The numbered rows are
-checkpointed so the sampled range bounds, and thus the ids, stay fixed if a
-lost executor forces a recomputation.
+written once (partition number and local position included) so the sampled
+range bounds, and thus the ids, stay fixed if a lost executor forces a
+recomputation.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,14 +44,19 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and read it from there.
-
-    Used where an expensive frame (cleaned and parsed raw input) feeds several
-    branches of one job: each branch then reads the written rows instead of
-    recomputing them, and the lineage a lost executor would replay ends here.
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and
+    read it back.
+
+    Used where an expensive frame (cleaned and parsed raw input, numbered rows)
+    feeds several branches of one job: each branch reads the written rows
+    instead of recomputing them, and the lineage a lost executor would replay
+    ends here.  The written table also carries file-size statistics, so the
+    planner broadcasts it in joins only when it is measurably small.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -91,8 +99,8 @@ def dense_ids(
         .withColumn("__pos", F.monotonically_increasing_id())
         .withColumn("__local", F.col("__pos") - F.shiftleft(F.col("__part").cast("bigint"), 33))
         .drop("__pos")
-        .checkpoint(eager=True)
     )
+    numbered = materialize(numbered)
     counts = numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     running = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

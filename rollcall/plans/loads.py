@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from rollcall.operators import changes as change_log
 from rollcall.operators import quality
-from rollcall.operators.ordering import materialize
 from rollcall.plans import migration, reports
 from rollcall.plans.forms import AS_OF, quarantine_submissions
 from rollcall.plans.weekly import CHILD_COLUMNS, PARENT_COLUMNS, WeeklyMerge, merge_sql
@@ -200,14 +199,14 @@ def apply_admin_changes(
     """Write new table versions after the change log to ``<out>``; set aside
     unusable changes under ``<out>/set_aside``; report the per-table summary.
 
-    The de-duplicated change log is written once and every step reads it.
+    The resolved change log is written once and every step reads it.
     """
     p, c, a = tables["parents"], tables["children"], tables["attendance"]
-    log = materialize(changes.dropDuplicates(["change_id"]))
-    for t, df in change_log.apply_admin_changes(log, p, c, a, as_of).items():
+    cs = change_log.ChangeSet(changes, p, c)
+    for t, df in change_log.apply_admin_changes(changes, p, c, a, as_of, change_set=cs).items():
         write_parquet(df, f"{out}/{t}")
-    write_parquet(change_log.set_aside_changes(log, p, c), f"{out}/set_aside")
-    return change_log.change_summary(log, p, c, a)
+    write_parquet(cs.set_aside, f"{out}/set_aside")
+    return change_log.change_summary(changes, p, c, a, change_set=cs)
 
 
 # Dashboard -------------------------------------------------------------------
