@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import age_from_dob, date_lit
 from rollcall.functions.registry import age_group, default_relationship
 from rollcall.operators.ordering import keep_last, materialize
+from rollcall.operators.scalars import count_of, one_row
 from rollcall.plans import sqlterms as q
 
 AS_OF = dt.date(2026, 12, 27)
@@ -266,34 +267,27 @@ def change_summary(changes, parents, children, attendance, change_set: ChangeSet
     )
 
     def summary(table_name, table, key, entity, dead):
-        rows = table.select(key)
-        n_updated = (
-            changed.where(F.col("entity") == entity)
-            .select(F.col("record_id").alias(key))
-            .join(dead, key, "left_anti")
-            .agg(F.count(F.lit(1)).alias("rows_updated"))
+        updated = count_of(
+            changed.where(F.col("entity") == entity).select(F.col("record_id").alias(key)).join(dead, key, "left_anti")
         )
-        counts = rows.join(dead.withColumn("_dead", F.lit(1)), key, "left").agg(
-            F.count(F.lit(1)).alias("_n"), F.count("_dead").alias("rows_deleted")
-        )
-        return n_updated.crossJoin(counts).select(
-            F.lit(table_name).alias("table_name"),
-            "rows_updated",
-            "rows_deleted",
-            (F.col("_n") - F.col("rows_deleted")).alias("rows_after"),
+        rows = count_of(table)
+        deleted = count_of(table.select(key).join(dead, key, "left_semi"))
+        return one_row(
+            table.sparkSession,
+            table_name=F.lit(table_name),
+            rows_updated=updated,
+            rows_deleted=deleted,
+            rows_after=rows - deleted,
         )
 
-    visits = attendance.select("child_id").join(cs.dead_children.withColumn("_dead", F.lit(1)), "child_id", "left")
-    att = visits.agg(F.count(F.lit(1)).alias("_n"), F.count("_dead").alias("rows_deleted")).select(
-        F.lit("attendance").alias("table_name"),
-        F.lit(0).cast("bigint").alias("rows_updated"),
-        "rows_deleted",
-        (F.col("_n") - F.col("rows_deleted")).alias("rows_after"),
-    )
     return (
         summary("parents", parents, "parent_id", "parent", cs.dead_parents)
         .unionByName(summary("children", children, "child_id", "child", cs.dead_children))
-        .unionByName(att)
+        .unionByName(
+            summary("attendance", attendance, "child_id", "none", cs.dead_children).withColumn(
+                "rows_updated", F.lit(0).cast("bigint")
+            )
+        )
     )
 
 

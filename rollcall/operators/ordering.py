@@ -109,11 +109,10 @@ def dense_ids(
     out = numbered.join(F.broadcast(offsets), "__part")
     base = F.col("__start") + F.col("__local") + F.lit(1)
     if isinstance(offset, DataFrame):
-        out = out.crossJoin(F.broadcast(offset.select(F.col(offset.columns[0]).alias("__offset"))))
-        base = base + F.col("__offset")
+        base = base + offset.select(offset.columns[0]).scalar()
     elif offset:
         base = base + F.lit(int(offset))
-    return out.withColumn(id_col, base.cast("bigint")).drop("__part", "__local", "__start", "__offset")
+    return out.withColumn(id_col, base.cast("bigint")).drop("__part", "__local", "__start")
 
 
 def id_high_water_mark(stored: DataFrame, id_col: str) -> DataFrame:

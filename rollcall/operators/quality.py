@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators.scalars import count_of, one_row
 from rollcall.schemas import GENDERS, LENGTH_LIMITS, PRIMARY_KEYS, SERVICES
 
 REQUIRED = {
@@ -259,14 +260,14 @@ def load_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """rows_read, rows_loaded and rows_rejected of each table."""
     parts = []
     for t, (valid, rejected) in split_valid(tables).items():
-        read = tables[t].agg(F.count(F.lit(1)).alias("rows_read"))
-        loaded = valid.agg(F.count(F.lit(1)).alias("rows_loaded"))
+        read, loaded = count_of(tables[t]), count_of(valid)
         parts.append(
-            read.crossJoin(loaded).select(
-                F.lit(t).alias("table_name"),
-                "rows_read",
-                "rows_loaded",
-                (F.col("rows_read") - F.col("rows_loaded")).alias("rows_rejected"),
+            one_row(
+                tables[t].sparkSession,
+                table_name=F.lit(t),
+                rows_read=read,
+                rows_loaded=loaded,
+                rows_rejected=read - loaded,
             )
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rollcall.operators import changes as change_log
 from rollcall.operators import quality
+from rollcall.operators.scalars import count_of, one_row
 from rollcall.plans import migration, reports
 from rollcall.plans.forms import AS_OF, quarantine_submissions
 from rollcall.plans.weekly import CHILD_COLUMNS, PARENT_COLUMNS, WeeklyMerge, merge_sql
@@ -34,10 +35,6 @@ REGISTRY_TABLES = ("parents", "children", "attendance")
 REGISTRY_SCHEMAS = {"parents": PARENTS, "children": CHILDREN, "attendance": ATTENDANCE}
 
 
-def _n(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
 def read_registry(spark: SparkSession, registry: str) -> dict[str, DataFrame]:
     return {t: read_parquet(spark, f"{registry}/{t}", REGISTRY_SCHEMAS[t]) for t in REGISTRY_TABLES}
 
@@ -72,21 +69,21 @@ def migrate_history(spark: SparkSession, sheets: DataFrame, out: str, attendance
 
 
 def migration_report(written: dict[str, DataFrame]) -> DataFrame:
-    def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
+    def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str):
         keys = child.select(F.col(fk).alias("k")).where(F.col("k").isNotNull()).distinct()
-        missing = keys.join(parent.select(F.col(pk).alias("k")), "k", "left_anti")
-        return _n(missing, "orphan_keys")
-
-    def row(name: str, orphan: DataFrame | None) -> DataFrame:
-        base = _n(written[name], "row_count")
-        orphan = orphan if orphan is not None else base.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("orphan_keys"))
-        return base.crossJoin(orphan).select(F.lit(name).alias("table_name"), "row_count", "orphan_keys")
-
-    return (
-        row("parents", None)
-        .unionByName(row("children", orphans(written["children"], "parent_id", written["parents"], "parent_id")))
-        .unionByName(row("attendance", orphans(written["attendance"], "child_id", written["children"], "child_id")))
-    )
+        return count_of(keys.join(parent.select(F.col(pk).alias("k")), "k", "left_anti"))
+
+    spark = written["parents"].sparkSession
+    rows = [
+        ("parents", F.lit(0).cast("bigint")),
+        ("children", orphans(written["children"], "parent_id", written["parents"], "parent_id")),
+        ("attendance", orphans(written["attendance"], "child_id", written["children"], "child_id")),
+    ]
+    parts = [
+        one_row(spark, table_name=F.lit(name), row_count=count_of(written[name]), orphan_keys=orphan)
+        for name, orphan in rows
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 # Weekly load -----------------------------------------------------------------
@@ -143,15 +140,10 @@ def load_registry_snapshot(spark: SparkSession, tables: dict[str, DataFrame], ou
         write_parquet(rejected, f"{out}/quarantine/{t}")
     parts = []
     for t in REGISTRY_TABLES:
-        loaded = _n(read_parquet(spark, f"{out}/{t}"), "rows_loaded")
-        rejected = _n(read_parquet(spark, f"{out}/quarantine/{t}"), "rows_rejected")
+        loaded = count_of(read_parquet(spark, f"{out}/{t}"))
+        rejected = count_of(read_parquet(spark, f"{out}/quarantine/{t}"))
         parts.append(
-            loaded.crossJoin(rejected).select(
-                F.lit(t).alias("table_name"),
-                (F.col("rows_loaded") + F.col("rows_rejected")).alias("rows_read"),
-                "rows_loaded",
-                "rows_rejected",
-            )
+            one_row(spark, table_name=F.lit(t), rows_read=loaded + rejected, rows_loaded=loaded, rows_rejected=rejected)
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import date_lit
 from rollcall.functions.text import clean, decimal_int_or_zero, is_checked_in, name_key, source_key
 from rollcall.operators.ordering import dense_ids, keep_first, materialize
+from rollcall.operators.scalars import count_of, one_row, scalar
 from rollcall.operators.slots import unpivot_slots
 from rollcall.plans import sqlterms as q
 from rollcall.schemas import SLOTS
@@ -178,19 +179,14 @@ class Migration:
 
     @cached_property
     def statistics(self) -> DataFrame:
-        rows = self.rows.agg(F.count_if(F.col("source_key").isNull()).alias("rejected_rows"))
-        slots = self.slots.agg(F.count(F.lit(1)).alias("child_slots"))
-        parts = [
-            self.parents.agg(F.count(F.lit(1)).alias("parents")),
-            rows,
-            slots,
-            self.children.agg(F.count(F.lit(1)).alias("children")),
-            self.attendance.agg(F.count(F.lit(1)).alias("attendance")),
-        ]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.crossJoin(part)
-        return out.select("parents", "child_slots", "children", "attendance", "rejected_rows")
+        return one_row(
+            self.rows.sparkSession,
+            parents=count_of(self.parents),
+            child_slots=count_of(self.slots),
+            children=count_of(self.children),
+            attendance=count_of(self.attendance),
+            rejected_rows=scalar(self.rows, F.count_if(F.col("source_key").isNull())),
+        )
 
     def tables(self) -> dict[str, DataFrame]:
         return {"parents": self.parents, "children": self.children, "attendance": self.attendance}

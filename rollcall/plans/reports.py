@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import date_lit, week_start
 from rollcall.functions.text import clean
 from rollcall.operators.ordering import dense_ids
+from rollcall.operators.scalars import count_of
 from rollcall.plans import sqlterms as q
 
 AS_OF = dt.date(2026, 12, 27)
@@ -139,8 +140,7 @@ def weekly_attendance(attendance: DataFrame, as_of=AS_OF) -> DataFrame:
 def attendance_rate(children: DataFrame, attendance: DataFrame, as_of=AS_OF) -> DataFrame:
     """Children present this week as a percentage of all child rows."""
     attended = weekly_attendance(attendance, as_of)
-    total = children.agg(_count("total_children"))
-    return attended.crossJoin(total).select(
+    return attended.withColumn("total_children", count_of(children)).select(
         "week_start",
         "children_attended",
         "total_children",
@@ -154,7 +154,7 @@ def attendance_rate(children: DataFrame, attendance: DataFrame, as_of=AS_OF) ->
 def refresh_dashboard(parents: DataFrame, children: DataFrame, attendance: DataFrame, as_of=AS_OF) -> DataFrame:
     """The dashboard's scorecards for the week holding ``as_of``."""
     rate = attendance_rate(children, attendance, as_of)
-    return rate.crossJoin(parents.agg(_count("total_parents"))).select(
+    return rate.withColumn("total_parents", count_of(parents)).select(
         "week_start", "total_children", "total_parents", "children_attended", "attendance_rate"
     )
 
@@ -162,8 +162,7 @@ def refresh_dashboard(parents: DataFrame, children: DataFrame, attendance: DataF
 def age_group_distribution(children: DataFrame) -> DataFrame:
     """Number and share of all child rows per stored age group."""
     groups = children.groupBy("age_group").agg(_count("children"))
-    total = children.agg(_count("_total"))
-    return groups.crossJoin(total).select(
+    return groups.withColumn("_total", count_of(children)).select(
         "age_group", "children", (F.col("children") * 100.0 / F.col("_total")).alias("share_pct")
     )
 
