@@ -2,10 +2,10 @@
 near-duplicate children, linked parent records, and contact matching.
 
 Nothing here compares all pairs of a group.  Near-duplicate names are found
-through a deletion neighbourhood: two names within edit distance k share a
-string reachable by at most k single-character deletions from each, so
-candidate pairs come from an equi-join on (parent, deletion variant) and are
-then verified with an exact Levenshtein distance.  Linked parents are
+by partition-based blocking: a name within edit distance k of another keeps
+one of its k + 1 segments intact inside the other, so candidate pairs come
+from an equi-join on (parent, segment) and are then verified with an exact
+Levenshtein distance.  Linked parents are
 connected components found by iterated minimum-label propagation over the
 parent-identifier graph, written out every round.
 """
@@ -53,54 +53,82 @@ def duplicate_child_records(children: DataFrame) -> DataFrame:
     )
 
 
-def deletion_variants(word: Column, k: int = MAX_EDIT_DISTANCE) -> Column:
-    """All distinct strings from deleting 0..k characters (code points) of ``word``."""
-    if k not in (0, 1, 2):
-        raise ValueError("k must be 0, 1 or 2")
-    w = word
-    n = F.length(w)
-    one = F.when(
-        n >= 1,
-        F.transform(F.sequence(F.lit(1), n), lambda i: F.concat(F.substring(w, 1, i - 1), F.substring(w, i + 1, n))),
-    ).otherwise(F.array().cast("array<string>"))
-    two = F.when(
-        n >= 2,
-        F.flatten(
-            F.transform(
-                F.sequence(F.lit(1), n - 1),
-                lambda i: F.transform(
-                    F.sequence(i + 1, n),
-                    lambda j: F.concat(
-                        F.substring(w, 1, i - 1), F.substring(w, i + 1, j - i - 1), F.substring(w, j + 1, n)
-                    ),
-                ),
-            )
-        ),
-    ).otherwise(F.array().cast("array<string>"))
-    parts = [F.array(w)]
-    if k >= 1:
-        parts.append(one)
-    if k >= 2:
-        parts.append(two)
-    return F.array_distinct(F.concat(*parts))
+def _segments(length: str, shifts: str) -> str:
+    """SQL for the segments of a pigeonhole partition, as (l, i, len, pos) structs.
+
+    A string of length ``l`` is cut into ``k + 1`` = 3 segments, the last
+    ``l % 3`` one character longer.  ``shifts`` lists the start offsets tried
+    around each segment's position.
+    """
+    return f"""
+      flatten(transform(sequence(0, 2), i -> transform({shifts}, d -> named_struct(
+        'l', {length}, 'i', i,
+        'len', CAST(floor({length} / 3) + IF(i >= 3 - {length} % 3, 1, 0) AS INT),
+        'pos', CAST(1 + i * floor({length} / 3) + greatest(0, i - (3 - {length} % 3)) + d AS INT)))))"""
+
+
+def _segment_index(names: DataFrame) -> DataFrame:
+    """Each name's own three segments, keyed by its length."""
+    parts = F.expr(_segments("n", "array(0)"))
+    return names.withColumn("n", F.length("name_key")).select(
+        "parent_id", "name_key", F.explode(parts).alias("p")
+    ).select(
+        "parent_id",
+        F.col("name_key").alias("name_a"),
+        F.col("p.l").alias("l"),
+        F.col("p.i").alias("i"),
+        F.substring("name_key", F.col("p.pos"), F.col("p.len")).alias("segment"),
+    )
+
+
+def _segment_probes(names: DataFrame, k: int) -> DataFrame:
+    """Substrings of each name that could equal a segment of a name within distance k.
+
+    For every length ``l`` within ``k`` of the name's own and every segment of
+    that length's partition, the substrings starting up to ``k`` positions
+    either side of the segment's start are probes.
+    """
+    shifts = f"sequence({-k}, {k})"
+    probes = F.expr(
+        f"""filter(flatten(transform(sequence(greatest(n - {k}, 0), n + {k}), l -> {_segments('l', shifts)})),
+                   x -> x.pos >= 1 AND x.pos + x.len - 1 <= n)"""
+    )
+    return names.withColumn("n", F.length("name_key")).select(
+        "parent_id", "name_key", F.explode(probes).alias("p")
+    ).select(
+        "parent_id",
+        F.col("name_key").alias("name_b"),
+        F.col("p.l").alias("l"),
+        F.col("p.i").alias("i"),
+        F.substring("name_key", F.col("p.pos"), F.col("p.len")).alias("segment"),
+    )
 
 
 def near_duplicate_children(children: DataFrame, k: int = MAX_EDIT_DISTANCE) -> DataFrame:
-    """Pairs of children under one parent whose name keys are within edit distance ``k``."""
+    """Pairs of children under one parent whose name keys are within edit distance ``k``.
+
+    Candidate name pairs come from partition-based blocking: when two names
+    are within ``k`` edits, one of the ``k + 1`` segments of the first appears
+    unchanged in the second, shifted by at most ``k`` positions.  Each distinct
+    name contributes ``k + 1`` index entries and a fixed number of probes
+    whatever its length, candidates come from an equi-join on (parent, length,
+    segment number, segment text), and every candidate is verified with the
+    exact Levenshtein distance over code points.
+    """
+    if k != MAX_EDIT_DISTANCE:
+        raise ValueError("the segment layout is built for distance 2")
     kids = children.select("parent_id", "child_id", name_key(clean("full_name")).alias("name_key")).where(
         F.col("name_key").isNotNull()
     )
     names = kids.select("parent_id", "name_key").distinct()
-    variants = names.select("parent_id", "name_key", F.explode(deletion_variants(F.col("name_key"), k)).alias("variant"))
-    a = variants.alias("a")
-    b = variants.alias("b")
+    index = _segment_index(names)
+    probes = _segment_probes(names, k)
     candidates = (
-        a.join(b, (F.col("a.parent_id") == F.col("b.parent_id")) & (F.col("a.variant") == F.col("b.variant")))
-        .where(F.col("a.name_key") <= F.col("b.name_key"))
+        index.join(probes, ["parent_id", "l", "i", "segment"])
         .select(
-            F.col("a.parent_id").alias("parent_id"),
-            F.col("a.name_key").alias("name_a"),
-            F.col("b.name_key").alias("name_b"),
+            "parent_id",
+            F.least("name_a", "name_b").alias("name_a"),
+            F.greatest("name_a", "name_b").alias("name_b"),
         )
         .distinct()
     )
