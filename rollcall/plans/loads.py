@@ -22,6 +22,7 @@ from rollcall.plans import migration, reports
 from rollcall.plans.forms import AS_OF, quarantine_submissions
 from rollcall.plans.weekly import CHILD_COLUMNS, PARENT_COLUMNS, WeeklyMerge, merge_sql
 from rollcall.schemas import ATTENDANCE, CHILDREN, EXPORT_COLUMNS, PARENTS
+from rollcall.sources.tables import conform_to_schema
 from rollcall.sources.files import (
     export_csv,
     read_csv_export,
@@ -148,6 +149,15 @@ def load_registry_snapshot(spark: SparkSession, tables: dict[str, DataFrame], ou
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def import_migration_csv(spark: SparkSession, folder: str, as_of=None) -> dict[str, DataFrame]:
+    """Read the migration's CSV exports (``<folder>/parents|children|attendance``)
+    as typed tables; columns the exports omit take the registry's defaults."""
+    return {
+        t: conform_to_schema(read_csv_export(spark, f"{folder}/{t}", REGISTRY_SCHEMAS[t]), REGISTRY_SCHEMAS[t], as_of)
+        for t in REGISTRY_TABLES
+    }
+
+
 # Exports ---------------------------------------------------------------------
 
 
