@@ -37,13 +37,29 @@ REGISTRY_SCHEMAS = {"parents": PARENTS, "children": CHILDREN, "attendance": ATTE
 
 
 def read_registry(spark: SparkSession, registry: str) -> dict[str, DataFrame]:
-    return {t: read_parquet(spark, f"{registry}/{t}", REGISTRY_SCHEMAS[t]) for t in REGISTRY_TABLES}
+    return {
+        t: read_parquet(spark, f"{registry}/{t}", REGISTRY_SCHEMAS[t]).select(*REGISTRY_SCHEMAS[t].fieldNames())
+        for t in REGISTRY_TABLES
+    }
+
+
+# The attendance fact is laid out by date so loads and reports prune to the
+# dates they touch.
+PARTITIONING = {"attendance": ["attendance_date"]}
+
+
+def _write_registry_table(df: DataFrame, registry: str, table: str, mode: str) -> None:
+    rows = df.select(*REGISTRY_SCHEMAS[table].fieldNames())
+    keys = PARTITIONING.get(table, [])
+    if keys:
+        rows = rows.repartition(*keys)
+    write_parquet(rows, f"{registry}/{table}", mode=mode, partition_by=keys)
 
 
 def seed_registry(tables: dict[str, DataFrame], registry: str) -> str:
     """Create a registry folder holding the given table snapshots."""
     for t in REGISTRY_TABLES:
-        write_parquet(tables[t].select(*REGISTRY_SCHEMAS[t].fieldNames()), f"{registry}/{t}")
+        _write_registry_table(tables[t], registry, t, "errorifexists")
     return registry
 
 
@@ -119,7 +135,7 @@ def weekly_load(spark: SparkSession, forms: DataFrame, registry: str, staging: s
         rows = delta.select(*cols)
         added[t] = rows.count()
         if added[t]:
-            write_parquet(rows, f"{registry}/{t}", mode="append")
+            _write_registry_table(rows, registry, t, "append")
     data = [(t, before[t], added[t], before[t] + added[t]) for t in REGISTRY_TABLES]
     return spark.createDataFrame(
         data, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint"

@@ -167,7 +167,7 @@ def stream_new_families(spark: SparkSession, stream: DataFrame, parents: DataFra
 
 def attendance_added(spark: SparkSession, registry: str, initial_high_water_mark: int) -> DataFrame:
     """Attendance rows appended after the registry's initial largest id."""
-    rows = read_parquet(spark, f"{registry}/attendance")
+    rows = loads.read_registry(spark, registry)["attendance"]
     return rows.where(F.col("attendance_id") > initial_high_water_mark).select(
         "attendance_id", "child_id", "service_name", "attendance_date", "was_present"
     )

@@ -58,3 +58,21 @@ def test_streak_window_is_partitioned_by_child(spark, sf001):
     plan = _plan(jobs.attendance_streaks(spark, sf001))
     assert "Window [row_number()" in plan
     assert "SinglePartition" not in plan
+
+
+def test_history_check_prunes_to_the_load_dates(spark, sf001):
+    import tempfile
+
+    from rollcall.plans import loads
+    from rollcall.plans.weekly import TRIPLE, WeeklyMerge
+    from rollcall.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    registry = loads.seed_registry(
+        {"parents": t.parents, "children": t.children, "attendance": t.attendance}, tempfile.mkdtemp() + "/r"
+    )
+    stored = loads.read_registry(spark, registry)
+    m = WeeklyMerge(t.form_responses, stored["parents"], stored["children"], stored["attendance"])
+    check = m.first_triples.join(m.stored_triples.select(*TRIPLE), list(TRIPLE), "left_anti")
+    scans = [line for line in _plan(check).splitlines() if "/r/attendance" in line]
+    assert scans and all("dynamicpruningexpression(attendance_date" in line for line in scans)
