@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from rollcall.schemas import GENDERS
 
-# Unicode white space: ASCII controls \t \n \v \f \r, NEL (U+0085) and every
-# separator character (category Z: spaces including U+00A0, line and
-# paragraph separators).
-WHITE_SPACE_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
-_EDGE_SPACE = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, the
+# spaces U+2000 to U+200A, line separator, paragraph separator, narrow
+# no-break space, medium mathematical space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Numbers in cells are read as exact decimals before any truncation.
 _DECIMAL = "decimal(38,9)"
@@ -32,7 +36,7 @@ def clean(c) -> Column:
 
     Inner spaces and letter case are kept.
     """
-    return F.nullif(F.regexp_replace(_col(c).cast("string"), _EDGE_SPACE, ""), F.lit(""))
+    return F.nullif(F.btrim(_col(c).cast("string"), F.lit(WHITE_SPACE)), F.lit(""))
 
 
 def decimal_int_or_zero(c) -> Column:

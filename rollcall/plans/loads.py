@@ -19,7 +19,7 @@ from rollcall.operators import changes as change_log
 from rollcall.operators import quality
 from rollcall.operators.scalars import count_of, one_row
 from rollcall.plans import migration, reports
-from rollcall.plans.forms import AS_OF, quarantine_submissions
+from rollcall.plans.forms import AS_OF
 from rollcall.plans.weekly import CHILD_COLUMNS, PARENT_COLUMNS, WeeklyMerge, merge_sql
 from rollcall.schemas import ATTENDANCE, CHILDREN, EXPORT_COLUMNS, PARENTS
 from rollcall.sources.tables import conform_to_schema
@@ -123,7 +123,8 @@ def weekly_load(spark: SparkSession, forms: DataFrame, registry: str, staging: s
     merge.__dict__["new_children"] = read_parquet(spark, f"{staging}/new_children")
     write_parquet(merge.new_attendance, f"{staging}/new_attendance")
     merge.__dict__["new_attendance"] = read_parquet(spark, f"{staging}/new_attendance")
-    write_parquet(quarantine_submissions(forms, as_of), f"{staging}/quarantine")
+    rejected = merge.staged.where(F.col("reason").isNotNull()).select("response_seq", "reason", "landed_file")
+    write_parquet(rejected, f"{staging}/quarantine")
     write_parquet(merge.load_statistics, f"{staging}/load_statistics")
 
     added = {}

@@ -9,11 +9,14 @@ statements short and make them apply the same rules as
 
 from __future__ import annotations
 
-_WS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+from rollcall.functions.text import WHITE_SPACE
+
+# The white-space set as a SQL string literal.
+_WS_LITERAL = "'" + WHITE_SPACE.replace("'", "''") + "'"
 
 
 def clean(x: str) -> str:
-    return f"nullif(regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g'), '')"
+    return f"nullif(trim({x}, {_WS_LITERAL}), '')"
 
 
 def decimal_int_or_zero(x: str) -> str:
