@@ -122,10 +122,9 @@ def load_statistics(spark: SparkSession, folder: str, as_of=forms.AS_OF) -> Data
 
 
 def weekly_load(spark: SparkSession, folder: str, as_of=forms.AS_OF) -> DataFrame:
-    """Copy the stored tables into a new registry folder and merge all responses into it."""
+    """Merge all responses into the stored tables; the new rows go to a new folder."""
     t = Tables(spark, folder)
-    registry = loads.seed_registry(_registry(t), run_folder(spark, "registry"))
-    return loads.weekly_load(spark, t.form_responses, registry, run_folder(spark, "weekly-staging"), as_of)
+    return loads.weekly_load_from_snapshot(spark, t.form_responses, _registry(t), run_folder(spark, "weekly-load"), as_of)
 
 
 # Registry snapshots, exports and the change log -----------------------------

@@ -106,17 +106,16 @@ def migration_report(written: dict[str, DataFrame]) -> DataFrame:
 # Weekly load -----------------------------------------------------------------
 
 
-def weekly_load(spark: SparkSession, forms: DataFrame, registry: str, staging: str, as_of=AS_OF) -> DataFrame:
-    """Merge ``forms`` into the registry folder; report rows before, added and after.
-
-    Deltas are materialized under ``staging`` before anything is appended.
-    Rejected responses go to ``<staging>/quarantine`` and the run counters to
-    ``<staging>/load_statistics``.
+def stage_weekly_deltas(
+    spark: SparkSession, forms: DataFrame, stored: dict[str, DataFrame], staging: str, as_of=AS_OF
+) -> dict[str, DataFrame]:
+    """Compute and write one load's new rows under ``staging`` before anything is appended.
+
+    Writes ``new_parents``, ``new_children``, ``new_attendance``, the rejected
+    responses (``quarantine``) and the run counters (``load_statistics``), and
+    returns the new rows of each table as read back from ``staging``.
     """
-    stored = read_registry(spark, registry)
     merge = WeeklyMerge(forms, stored["parents"], stored["children"], stored["attendance"], as_of)
-    before = {t: stored[t].count() for t in REGISTRY_TABLES}
-
     write_parquet(merge.new_parents.select(*PARENT_COLUMNS, "first_seq"), f"{staging}/new_parents")
     merge.__dict__["new_parents"] = read_parquet(spark, f"{staging}/new_parents")
     write_parquet(merge.new_children.select(*CHILD_COLUMNS, "name_key"), f"{staging}/new_children")
@@ -126,21 +125,46 @@ def weekly_load(spark: SparkSession, forms: DataFrame, registry: str, staging: s
     rejected = merge.staged.where(F.col("reason").isNotNull()).select("response_seq", "reason", "landed_file")
     write_parquet(rejected, f"{staging}/quarantine")
     write_parquet(merge.load_statistics, f"{staging}/load_statistics")
+    return {
+        "parents": merge.new_parents.select(*PARENT_COLUMNS),
+        "children": merge.new_children.select(*CHILD_COLUMNS),
+        "attendance": merge.new_attendance.select(*ATTENDANCE.fieldNames()),
+    }
+
+
+def _load_report(spark: SparkSession, before: dict[str, int], added: dict[str, int]) -> DataFrame:
+    data = [(t, before[t], added[t], before[t] + added[t]) for t in REGISTRY_TABLES]
+    return spark.createDataFrame(data, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
+
+
+def weekly_load(spark: SparkSession, forms: DataFrame, registry: str, staging: str, as_of=AS_OF) -> DataFrame:
+    """Merge ``forms`` into the registry folder; report rows before, added and after.
 
+    New rows are staged first, then appended: parents, children, attendance.
+    """
+    stored = read_registry(spark, registry)
+    before = {t: stored[t].count() for t in REGISTRY_TABLES}
+    deltas = stage_weekly_deltas(spark, forms, stored, staging, as_of)
     added = {}
-    for t, delta, cols in (
-        ("parents", merge.new_parents, PARENT_COLUMNS),
-        ("children", merge.new_children, CHILD_COLUMNS),
-        ("attendance", merge.new_attendance, ATTENDANCE.fieldNames()),
-    ):
-        rows = delta.select(*cols)
-        added[t] = rows.count()
+    for t in REGISTRY_TABLES:
+        added[t] = deltas[t].count()
         if added[t]:
-            _write_registry_table(rows, registry, t, "append")
-    data = [(t, before[t], added[t], before[t] + added[t]) for t in REGISTRY_TABLES]
-    return spark.createDataFrame(
-        data, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint"
-    )
+            _write_registry_table(deltas[t], registry, t, "append")
+    return _load_report(spark, before, added)
+
+
+def weekly_load_from_snapshot(
+    spark: SparkSession, forms: DataFrame, stored: dict[str, DataFrame], out: str, as_of=AS_OF
+) -> DataFrame:
+    """Merge ``forms`` against read-only stored tables, writing only the new rows.
+
+    The updated registry is the stored tables plus ``<out>/new_parents``,
+    ``new_children`` and ``new_attendance``; nothing stored is copied.
+    """
+    before = {t: stored[t].count() for t in REGISTRY_TABLES}
+    deltas = stage_weekly_deltas(spark, forms, stored, out, as_of)
+    added = {t: deltas[t].count() for t in REGISTRY_TABLES}
+    return _load_report(spark, before, added)
 
 
 # Snapshot import -------------------------------------------------------------
