@@ -70,11 +70,6 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     )
 
 
-def _partitions_for(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(1, int(conf))
-
-
 def dense_ids(
     df: DataFrame,
     order: Sequence[str | Column],
@@ -88,12 +83,13 @@ def dense_ids(
     reproducible.  ``offset`` is an int or a one-row frame from
     :func:`id_high_water_mark`, joined on as a scalar.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or _partitions_for(df)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    # Without an explicit count the range exchange uses the session's shuffle
+    # partitions and adaptive execution may merge neighbouring small ranges;
+    # merged ranges stay contiguous, so local positions still follow the order.
+    ranged = df.repartitionByRange(partitions, *order_cols) if partitions else df.repartitionByRange(*order_cols)
     numbered = (
-        df.repartitionByRange(n, *order_cols)
+        ranged
         .sortWithinPartitions(*order_cols)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id())
