@@ -56,6 +56,12 @@ def _write_registry_table(df: DataFrame, registry: str, table: str, mode: str) -
     write_parquet(rows, f"{registry}/{table}", mode=mode, partition_by=keys)
 
 
+def create_registry(spark: SparkSession, registry: str) -> str:
+    """Create an empty registry: the three typed tables with no rows."""
+    empty = {t: spark.createDataFrame([], REGISTRY_SCHEMAS[t]) for t in REGISTRY_TABLES}
+    return seed_registry(empty, registry)
+
+
 def seed_registry(tables: dict[str, DataFrame], registry: str) -> str:
     """Create a registry folder holding the given table snapshots."""
     for t in REGISTRY_TABLES:

@@ -48,3 +48,16 @@ def test_partitioned_attendance_prunes_dates(spark, sf001):
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(attendance_date" in plan
     assert back.schema == Tables(spark, sf001).attendance.schema
+
+
+def test_empty_registry_then_two_loads(spark, sf001):
+    t = Tables(spark, sf001)
+    registry = loads.create_registry(spark, os.path.join(tempfile.mkdtemp(prefix="registry-"), "r"))
+    stored = loads.read_registry(spark, registry)
+    assert [stored[n].count() for n in ("parents", "children", "attendance")] == [0, 0, 0]
+    first = {r.table_name: r for r in loads.weekly_load(spark, t.form_responses, registry, tempfile.mkdtemp() + "/s").collect()}
+    assert first["parents"].rows_before == 0 and first["parents"].rows_added > 0
+    again = {r.table_name: r.rows_added for r in loads.weekly_load(spark, t.form_responses, registry, tempfile.mkdtemp() + "/s").collect()}
+    assert again == {"parents": 0, "children": 0, "attendance": 0}
+    ids = [r.attendance_id for r in loads.read_registry(spark, registry)["attendance"].collect()]
+    assert sorted(ids) == list(range(1, len(ids) + 1))
