@@ -13,7 +13,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.text import clean
 from rollcall.schemas import SLOTS
 
 
@@ -36,8 +35,3 @@ def unpivot_slots(
         for k in slots
     ]
     return df.select(*keep, F.inline(F.array(*structs)))
-
-
-def named_slots(df: DataFrame, name_col: str = "name") -> DataFrame:
-    """Keep slots whose cleaned name is present."""
-    return df.where(clean(name_col).isNotNull())

@@ -123,11 +123,11 @@ def stage_weekly_deltas(
     """
     merge = WeeklyMerge(forms, stored["parents"], stored["children"], stored["attendance"], as_of)
     write_parquet(merge.new_parents.select(*PARENT_COLUMNS, "first_seq"), f"{staging}/new_parents")
-    merge.__dict__["new_parents"] = read_parquet(spark, f"{staging}/new_parents")
+    merge.use_written("new_parents", read_parquet(spark, f"{staging}/new_parents"))
     write_parquet(merge.new_children.select(*CHILD_COLUMNS, "name_key"), f"{staging}/new_children")
-    merge.__dict__["new_children"] = read_parquet(spark, f"{staging}/new_children")
+    merge.use_written("new_children", read_parquet(spark, f"{staging}/new_children"))
     write_parquet(merge.new_attendance, f"{staging}/new_attendance")
-    merge.__dict__["new_attendance"] = read_parquet(spark, f"{staging}/new_attendance")
+    merge.use_written("new_attendance", read_parquet(spark, f"{staging}/new_attendance"))
     rejected = merge.staged.where(F.col("reason").isNotNull()).select("response_seq", "reason", "landed_file")
     write_parquet(rejected, f"{staging}/quarantine")
     write_parquet(merge.load_statistics, f"{staging}/load_statistics")
