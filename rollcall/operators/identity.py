@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.text import clean, name_key
 from rollcall.operators.ordering import dense_ids, materialize
 from rollcall.plans import sqlterms as _q
+from rollcall.operators.skew import HOT_ROWS, skew_join
 from rollcall.session import checkpoint_root
 
 MAX_EDIT_DISTANCE = 2
@@ -159,7 +160,9 @@ def parent_identifiers(parents: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, node: str, link: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(
+    edges: DataFrame, node: str, link: str, max_rounds: int = 100, hot_rows: int = HOT_ROWS
+) -> DataFrame:
     """Smallest node id of each node's component in the bipartite node-link graph.
 
     Every round gives each link the smallest label of its nodes and each node
@@ -171,8 +174,9 @@ def connected_components(edges: DataFrame, node: str, link: str, max_rounds: int
     labels = edges.select(node).distinct().withColumn("label", F.col(node)).transform(materialize)
     for _ in range(max_rounds):
         link_labels = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("link_label"))
+        # A shared identifier (the desk phone) can link a large share of nodes.
         proposed = (
-            edges.join(link_labels, link)
+            skew_join(edges, link_labels, [link], "inner", [node], hot_rows)
             .groupBy(node)
             .agg(F.min("link_label").alias("proposal"))
         )

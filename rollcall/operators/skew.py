@@ -1,0 +1,73 @@
+"""Joins that split hot keys.
+
+One key can hold a large share of a table's rows: the phone at the walk-in
+desk signs in many families.  A plain shuffle join sends all of that key's
+rows to one task.  ``skew_join`` first finds the hot keys (a count per key,
+combined map-side), then spreads each hot key's rows over ``salts`` sub-keys
+by a hash of stable row columns, and repeats the other side's rows for those
+keys once per sub-key.  Other keys keep a single sub-key, so the other side
+grows only by the hot keys' rows.  The hot-key list is broadcast: it holds at
+most ``rows / hot_rows`` keys, a bound set by the threshold.  The salt is a
+hash of the row's own columns, never random, so a retried task puts every
+row in the same place again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_ROWS = 1_000_000
+SALTS = 32
+
+
+def hot_keys(df: DataFrame, on: Sequence[str], hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Keys carried by at least ``hot_rows`` rows of ``df``."""
+    return (
+        df.where(F.coalesce(*[F.col(c).isNotNull() for c in on]))
+        .groupBy(*on)
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .where(F.col("__rows") >= hot_rows)
+        .select(*on, F.lit(True).alias("__hot"))
+    )
+
+
+def skew_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: Sequence[str],
+    how: str,
+    salt_by: Sequence[str],
+    hot_rows: int = HOT_ROWS,
+    salts: int = SALTS,
+) -> DataFrame:
+    """``big.join(small, on, how)`` with hot keys of ``big`` split ``salts`` ways.
+
+    ``how`` is ``inner`` or ``left`` (rows of ``big`` are kept); ``salt_by``
+    names columns of ``big`` that tell its rows apart.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("skew_join keeps big's rows: use 'inner' or 'left'")
+    on = list(on)
+    hot = F.broadcast(hot_keys(big, on, hot_rows))
+    salted_big = (
+        big.join(hot, on, "left")
+        .withColumn(
+            "__salt",
+            F.when(F.col("__hot"), F.pmod(F.xxhash64(*salt_by), F.lit(salts))).otherwise(F.lit(0)).cast("int"),
+        )
+        .drop("__hot")
+    )
+    salted_small = (
+        small.join(hot, on, "left")
+        .withColumn(
+            "__salt",
+            F.explode(
+                F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+            ),
+        )
+        .drop("__hot")
+    )
+    return salted_big.join(salted_small, [*on, "__salt"], how).drop("__salt")

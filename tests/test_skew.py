@@ -1,0 +1,49 @@
+import pytest
+from pyspark.sql import functions as F
+
+from rollcall.operators.skew import hot_keys, skew_join
+
+
+@pytest.fixture
+def skewed(spark):
+    # One key holds a third of the rows; some keys are null or missing on the other side.
+    rows = [(i, "desk" if i % 3 == 0 else (None if i % 17 == 0 else f"p{i % 50}")) for i in range(3000)]
+    big = spark.createDataFrame(rows, "seq long, phone string")
+    small = spark.createDataFrame([(f"p{i}", i) for i in range(40)] + [("desk", 999)], "phone string, parent_id long")
+    return big, small
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_skew_join_equals_plain_join(spark, skewed, how):
+    big, small = skewed
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    want = sorted((tuple(r) for r in big.join(small, "phone", how).collect()), key=key)
+    got = sorted((tuple(r) for r in skew_join(big, small, ["phone"], how, ["seq"], hot_rows=500, salts=8).collect()), key=key)
+    assert got == want
+
+
+def test_hot_key_is_split_across_tasks(spark, skewed):
+    big, small = skewed
+    # Force a shuffle join with fixed partitions so task placement is visible.
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        _check_split(big, small)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+
+
+def _check_split(big, small):
+    assert [r.phone for r in hot_keys(big, ["phone"], 500).collect()] == ["desk"]
+    out = skew_join(big, small, ["phone"], "inner", ["seq"], hot_rows=500, salts=8)
+    per_task = (
+        skew_join(big, small, ["phone"], "inner", ["seq"], hot_rows=500, salts=8)
+        .where(F.col("phone") == "desk")
+        .select(F.spark_partition_id().alias("p"))
+        .distinct()
+        .count()
+    )
+    assert out.count() == big.join(small, "phone").count()
+    assert per_task > 1
