@@ -52,7 +52,9 @@ def _write_registry_table(df: DataFrame, registry: str, table: str, mode: str) -
     rows = df.select(*REGISTRY_SCHEMAS[table].fieldNames())
     keys = PARTITIONING.get(table, [])
     if keys:
-        rows = rows.repartition(*keys)
+        # Range partitioning on (date, id) gives each task a contiguous run of
+        # dates, so few files per date, and splits a date that holds many rows.
+        rows = rows.repartitionByRange(*keys, REGISTRY_SCHEMAS[table].fieldNames()[0])
     write_parquet(rows, f"{registry}/{table}", mode=mode, partition_by=keys)
 
 
@@ -208,28 +210,37 @@ def import_migration_csv(spark: SparkSession, folder: str, as_of=None) -> dict[s
 # Exports ---------------------------------------------------------------------
 
 
+def table_fingerprint(df: DataFrame) -> DataFrame:
+    """Row count and an order-independent sum of row hashes, in one aggregation.
+
+    Two frames with equal fingerprints hold the same multiset of rows (up to
+    64-bit hash collisions); comparing them needs no shuffle of the rows.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_hash), F.lit(0)).alias("hash_sum"))
+
+
 def export_tables_csv(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
     """Write the three tables as headered CSV folders and verify them by reading back.
 
-    Raises if a read-back differs from its source rows (empty text reads back
-    as null, which is the export's only lossy step).
+    The read-back must have the source rows' fingerprint (empty text reads
+    back as null, the export's only lossy step, so the source side maps empty
+    text to null first); otherwise the export raises.
     """
     rows = []
     for t in REGISTRY_TABLES:
         cols = EXPORT_COLUMNS[t]
         source = tables[t].select(*cols)
         path = export_csv(source, f"{out}/{t}", cols)
-        back = read_csv_export(spark, path, REGISTRY_SCHEMAS[t])
+        back = read_csv_export(spark, path, REGISTRY_SCHEMAS[t]).select(*cols)
+        types = dict(source.dtypes)
         expected = source.select(
-            *[
-                (F.nullif(F.col(c), F.lit("")) if dict(source.dtypes)[c] == "string" else F.col(c)).alias(c)
-                for c in cols
-            ]
+            *[(F.nullif(F.col(c), F.lit("")) if types[c] == "string" else F.col(c)).alias(c) for c in cols]
         )
-        diff = expected.exceptAll(back.select(*cols)).limit(1).count() + back.select(*cols).exceptAll(expected).limit(1).count()
-        if diff:
+        want, got = table_fingerprint(expected).first(), table_fingerprint(back).first()
+        if tuple(want) != tuple(got):
             raise AssertionError(f"CSV export of {t} does not read back identically")
-        rows.append((t, back.count(), ",".join(cols)))
+        rows.append((t, got["rows"], ",".join(cols)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, header string")
 
 

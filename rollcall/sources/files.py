@@ -28,9 +28,11 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 def write_partitioned_attendance(attendance: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Store the attendance fact partitioned by date, so date filters prune folders.
 
-    Rows are clustered by date before the write so each task writes few files.
+    Rows are range-partitioned on (date, id) before the write: each task holds
+    a contiguous run of dates, so it writes few files, and a date with many
+    rows is split over several tasks instead of landing in one.
     """
-    clustered = attendance.repartition("attendance_date")
+    clustered = attendance.repartitionByRange("attendance_date", "attendance_id")
     return write_parquet(clustered, path, mode=mode, partition_by=["attendance_date"])
 
 

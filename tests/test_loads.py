@@ -61,3 +61,11 @@ def test_empty_registry_then_two_loads(spark, sf001):
     assert again == {"parents": 0, "children": 0, "attendance": 0}
     ids = [r.attendance_id for r in loads.read_registry(spark, registry)["attendance"].collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
+def test_csv_fingerprint_catches_a_changed_row(spark, sf001):
+    t = Tables(spark, sf001)
+    a = loads.table_fingerprint(t.children.select("child_id", "full_name")).first()
+    changed = t.children.select("child_id", F.when(F.col("child_id") == 1, F.lit("x")).otherwise(F.col("full_name")).alias("full_name"))
+    b = loads.table_fingerprint(changed).first()
+    assert a["rows"] == b["rows"] and a["hash_sum"] != b["hash_sum"]
