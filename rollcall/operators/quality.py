@@ -208,8 +208,14 @@ def _unique_key_failures(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(dup.select(F.lit(t).alias("table_name"), F.col(key).alias("row_id")))
     triple = ["child_id", "service_name", "attendance_date"]
     att = tables["attendance"]
-    firsts = att.groupBy(*triple).agg(F.min("attendance_id").alias("_first"))
-    repeats = att.join(firsts, triple).where(F.col("attendance_id") > F.col("_first"))
+    # Only repeated triples (usually few) are joined back to their rows.
+    repeated = (
+        att.groupBy(*triple)
+        .agg(F.min("attendance_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .drop("_n")
+    )
+    repeats = att.join(repeated, triple).where(F.col("attendance_id") > F.col("_first"))
     parts.append(repeats.select(F.lit("attendance").alias("table_name"), F.col("attendance_id").alias("row_id")))
     out = parts[0]
     for p in parts[1:]:
