@@ -445,12 +445,17 @@ def _form_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_load(spark: SparkSession, folder: str, as_of=forms.AS_OF) -> DataFrame:
-    """Stream the form responses into a copy of the registry; return the attendance added."""
+    """Stream the form responses into the stored tables; return the attendance added.
+
+    The stored tables stay read-only: appended rows go to a new registry folder
+    that later batches read together with them.
+    """
     t = Tables(spark, folder)
-    registry = loads.seed_registry(_registry(t), run_folder(spark, "registry"))
-    start = read_parquet(spark, f"{registry}/attendance").agg({"attendance_id": "max"}).first()[0] or 0
-    forms_stream.incremental_load(spark, _form_stream(spark, folder), registry, run_folder(spark, "stream-load"), as_of)
-    return forms_stream.attendance_added(spark, registry, start)
+    registry = loads.create_registry(spark, run_folder(spark, "registry"))
+    forms_stream.incremental_load(
+        spark, _form_stream(spark, folder), registry, run_folder(spark, "stream-load"), as_of, base=_registry(t)
+    )
+    return forms_stream.attendance_added(spark, registry, 0)
 
 
 def stream_quarantine(spark: SparkSession, folder: str, as_of=forms.AS_OF) -> DataFrame:

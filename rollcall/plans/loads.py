@@ -145,12 +145,23 @@ def _load_report(spark: SparkSession, before: dict[str, int], added: dict[str, i
     return spark.createDataFrame(data, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
 
 
-def weekly_load(spark: SparkSession, forms: DataFrame, registry: str, staging: str, as_of=AS_OF) -> DataFrame:
+def weekly_load(
+    spark: SparkSession,
+    forms: DataFrame,
+    registry: str,
+    staging: str,
+    as_of=AS_OF,
+    base: dict[str, DataFrame] | None = None,
+) -> DataFrame:
     """Merge ``forms`` into the registry folder; report rows before, added and after.
 
     New rows are staged first, then appended: parents, children, attendance.
+    With ``base``, the stored registry is those read-only tables plus the
+    folder's rows, so loads can start from a snapshot without copying it.
     """
     stored = read_registry(spark, registry)
+    if base is not None:
+        stored = {t: base[t].select(*REGISTRY_SCHEMAS[t].fieldNames()).unionByName(stored[t]) for t in REGISTRY_TABLES}
     before = {t: stored[t].count() for t in REGISTRY_TABLES}
     deltas = stage_weekly_deltas(spark, forms, stored, staging, as_of)
     added = {}

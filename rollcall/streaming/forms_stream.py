@@ -60,18 +60,21 @@ def incremental_load(
     registry: str,
     work: str,
     as_of=AS_OF,
+    base: dict[str, DataFrame] | None = None,
 ) -> None:
     """Merge each micro-batch into the registry folder as the weekly load does.
 
-    Rejected responses of each batch go to ``<work>/quarantine`` (once per
-    response); batch staging lives under ``<work>/batches``.
+    With ``base``, the registry is those read-only tables plus the folder's
+    rows (see :func:`rollcall.plans.loads.weekly_load`).  Rejected responses of
+    each batch go to ``<work>/quarantine`` (once per response); batch staging
+    lives under ``<work>/batches``.
     """
 
     def merge_batch(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
             staging = f"{work}/batches/{epoch}-{uuid.uuid4().hex[:8]}"
-            loads.weekly_load(spark, batch, registry, staging, as_of)
+            loads.weekly_load(spark, batch, registry, staging, as_of, base)
             _append_new_rejections(spark, batch, f"{work}/quarantine", as_of)
         finally:
             batch.unpersist()

@@ -99,3 +99,19 @@ def test_incremental_load_equals_batch_insert_across_restart(spark, sf001, landi
     want = weekly.insert_attendance(t.form_responses, t.parents, t.children, t.attendance)
     cols = ["attendance_id", "child_id", "service_name", "attendance_date", "was_present"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_incremental_load_over_a_read_only_base(spark, sf001, landing):
+    root, src, n, third = landing
+    t = Tables(spark, sf001)
+    base = {"parents": t.parents, "children": t.children, "attendance": t.attendance}
+    registry = loads.create_registry(spark, os.path.join(tempfile.mkdtemp(prefix="registry-"), "r"))
+    work = tempfile.mkdtemp(prefix="work-")
+    stream = lambda: forms_stream.read_form_stream(spark, root, files_per_batch=1)
+    forms_stream.incremental_load(spark, stream(), registry, work, base=base)
+    _second_landing(src, root, n, third)
+    forms_stream.incremental_load(spark, stream(), registry, work, base=base)
+    got = forms_stream.attendance_added(spark, registry, 0)
+    want = weekly.insert_attendance(t.form_responses, t.parents, t.children, t.attendance)
+    cols = ["attendance_id", "child_id", "service_name", "attendance_date", "was_present"]
+    assert _rows(got, cols) == _rows(want, cols)
