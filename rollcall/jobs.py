@@ -474,3 +474,15 @@ def stream_new_families(spark: SparkSession, folder: str, as_of=forms.AS_OF) ->
     return forms_stream.stream_new_families(
         spark, _form_stream(spark, folder), t.parents, run_folder(spark, "stream-families"), as_of
     )
+
+
+# Registry health ------------------------------------------------------------
+
+def rule_violation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Violating rows per table and rule, the registry's health at a glance."""
+    return quality.rule_violation_summary(_registry(Tables(spark, folder)))
+
+
+def off_sunday_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Attendance dated off a Sunday, with the Sunday before it as the likely intended date."""
+    return quality.off_sunday_attendance(Tables(spark, folder).attendance)

@@ -396,3 +396,40 @@ bad AS (SELECT DISTINCT table_name, row_id FROM v)
         for t, k in PRIMARY_KEYS.items()
     ]
 )
+
+
+def rule_violation_summary(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violating rows per table and rule: the registry's health at a glance."""
+    return (
+        validate_tables(tables)
+        .groupBy("table_name", "rule")
+        .agg(F.count(F.lit(1)).alias("violating_rows"))
+    )
+
+
+def off_sunday_attendance(attendance: DataFrame) -> DataFrame:
+    """Attendance dated on a day other than Sunday, with the Sunday before it.
+
+    Services are held on Sundays, so such rows are usually typed a day or two
+    late; the preceding Sunday is the likely intended date.
+    """
+    weekday = F.dayofweek("attendance_date")
+    return attendance.where(weekday != 1).select(
+        "attendance_id",
+        "child_id",
+        "service_name",
+        "attendance_date",
+        F.date_format("attendance_date", "EEEE").alias("weekday"),
+        F.date_sub("attendance_date", weekday - 1).alias("previous_sunday"),
+    )
+
+
+RULE_VIOLATION_SUMMARY_SQL = f"""
+SELECT table_name, rule, count(*) AS violating_rows FROM ({VALIDATE_TABLES_SQL}) GROUP BY table_name, rule
+"""
+
+OFF_SUNDAY_ATTENDANCE_SQL = """
+SELECT attendance_id, child_id, service_name, attendance_date, dayname(attendance_date) AS weekday,
+       CAST(attendance_date - CAST(dayofweek(attendance_date) AS INTEGER) AS DATE) AS previous_sunday
+FROM attendance WHERE dayofweek(attendance_date) <> 0
+"""

@@ -37,3 +37,11 @@ def test_valid_plus_rejected_is_input(spark, odd):
     r = registry(spark, odd)
     for t, (valid, rejected) in qc.split_valid(r).items():
         assert valid.count() + rejected.count() == r[t].count()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_health_reports_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    r = registry(spark, folder)
+    assert_matches_sql(qc.rule_violation_summary(r), folder, qc.RULE_VIOLATION_SUMMARY_SQL)
+    assert_matches_sql(qc.off_sunday_attendance(r["attendance"]), folder, qc.OFF_SUNDAY_ATTENDANCE_SQL)
