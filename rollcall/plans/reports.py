@@ -17,6 +17,7 @@ from rollcall.functions.dates import date_lit, week_start
 from rollcall.functions.text import clean
 from rollcall.operators.ordering import dense_ids
 from rollcall.operators.scalars import count_of
+from rollcall.operators.skew import HOT_ROWS, skew_join
 from rollcall.plans import sqlterms as q
 
 AS_OF = dt.date(2026, 12, 27)
@@ -32,48 +33,75 @@ def _count(name: str):
     return F.count(F.lit(1)).alias(name)
 
 
-def children_with_parents(parents: DataFrame, children: DataFrame) -> DataFrame:
-    """Every active child with its active parent's contact details."""
-    c = children.where(F.col("is_active")).alias("c")
-    p = parents.where(F.col("is_active")).alias("p")
-    return c.join(p, F.col("c.parent_id") == F.col("p.parent_id")).select(
-        F.col("c.child_id").alias("child_id"),
-        F.col("c.full_name").alias("child_name"),
-        F.col("c.age").alias("age"),
-        F.col("c.age_group").alias("age_group"),
-        F.col("c.gender").alias("child_gender"),
-        F.col("c.date_of_birth").alias("date_of_birth"),
-        F.col("c.special_needs").alias("special_needs"),
-        F.col("c.relationship_to_parent").alias("relationship_to_parent"),
-        F.col("p.parent_id").alias("parent_id"),
-        F.col("p.full_name").alias("parent_name"),
-        F.col("p.email").alias("parent_email"),
-        F.col("p.phone_number").alias("parent_phone"),
-        F.col("p.role_in_church").alias("role_in_church"),
-        F.col("p.department_in_church").alias("department_in_church"),
+def _parent_contacts(parents: DataFrame) -> DataFrame:
+    return parents.select(
+        "parent_id",
+        F.col("full_name").alias("parent_name"),
+        F.col("email").alias("parent_email"),
+        F.col("phone_number").alias("parent_phone"),
+        F.col("secondary_phone_number").alias("secondary_phone"),
+        "role_in_church",
+        "department_in_church",
+        F.col("is_active").alias("parent_active"),
     )
 
 
-def attendance_detail(parents: DataFrame, children: DataFrame, attendance: DataFrame) -> DataFrame:
+def children_with_parents(parents: DataFrame, children: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Every active child with its active parent's contact details.
+
+    The walk-in desk parent can hold a large share of all children, so the
+    join splits hot parents over several tasks.
+    """
+    kids = children.where(F.col("is_active")).select(
+        "child_id",
+        F.col("full_name").alias("child_name"),
+        "age",
+        "age_group",
+        F.col("gender").alias("child_gender"),
+        "date_of_birth",
+        "special_needs",
+        "relationship_to_parent",
+        "parent_id",
+    )
+    adults = _parent_contacts(parents).where(F.col("parent_active"))
+    return skew_join(kids, adults, ["parent_id"], "inner", ["child_id"], hot_rows).select(
+        "child_id",
+        "child_name",
+        "age",
+        "age_group",
+        "child_gender",
+        "date_of_birth",
+        "special_needs",
+        "relationship_to_parent",
+        "parent_id",
+        "parent_name",
+        "parent_email",
+        "parent_phone",
+        "role_in_church",
+        "department_in_church",
+    )
+
+
+def attendance_detail(
+    parents: DataFrame, children: DataFrame, attendance: DataFrame, hot_rows: int = HOT_ROWS
+) -> DataFrame:
     """Each attendance row with its child and parent, unfiltered (fact joined outward)."""
-    a = attendance.alias("a")
-    c = children.alias("c")
-    p = parents.alias("p")
-    return (
-        a.join(c, F.col("a.child_id") == F.col("c.child_id"))
-        .join(p, F.col("c.parent_id") == F.col("p.parent_id"))
-        .select(
-            F.col("a.attendance_id").alias("attendance_id"),
-            F.col("a.attendance_date").alias("attendance_date"),
-            F.col("a.service_name").alias("service_name"),
-            F.col("c.child_id").alias("child_id"),
-            F.col("c.full_name").alias("child_name"),
-            F.col("c.age").alias("age"),
-            F.col("c.age_group").alias("age_group"),
-            F.col("p.parent_id").alias("parent_id"),
-            F.col("p.full_name").alias("parent_name"),
-            F.col("p.phone_number").alias("parent_phone"),
-        )
+    kids = children.select(
+        "child_id", F.col("full_name").alias("child_name"), "age", "age_group", "parent_id"
+    )
+    visits = attendance.select("attendance_id", "attendance_date", "service_name", "child_id").join(kids, "child_id")
+    adults = parents.select("parent_id", F.col("full_name").alias("parent_name"), F.col("phone_number").alias("parent_phone"))
+    return skew_join(visits, adults, ["parent_id"], "inner", ["attendance_id"], hot_rows).select(
+        "attendance_id",
+        "attendance_date",
+        "service_name",
+        "child_id",
+        "child_name",
+        "age",
+        "age_group",
+        "parent_id",
+        "parent_name",
+        "parent_phone",
     )
 
 
@@ -209,21 +237,28 @@ def roster_search(parents: DataFrame, children: DataFrame, term: str = ROSTER_TE
     )
 
 
-def special_needs_roster(parents: DataFrame, children: DataFrame) -> DataFrame:
+def special_needs_roster(parents: DataFrame, children: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Active children with special needs, their allergies and every parent contact."""
-    c = children.where(F.col("is_active") & clean("special_needs").isNotNull()).alias("c")
-    p = parents.where(F.col("is_active")).alias("p")
-    return c.join(p, F.col("c.parent_id") == F.col("p.parent_id")).select(
-        F.col("c.child_id").alias("child_id"),
-        F.col("c.full_name").alias("child_name"),
-        F.col("c.age").alias("age"),
-        clean(F.col("c.special_needs")).alias("special_needs"),
-        F.col("c.allergies").alias("allergies"),
-        F.col("p.parent_id").alias("parent_id"),
-        F.col("p.full_name").alias("parent_name"),
-        F.col("p.phone_number").alias("parent_phone"),
-        F.col("p.secondary_phone_number").alias("secondary_phone"),
-        F.col("p.email").alias("parent_email"),
+    kids = children.where(F.col("is_active") & clean("special_needs").isNotNull()).select(
+        "child_id",
+        F.col("full_name").alias("child_name"),
+        "age",
+        clean("special_needs").alias("special_needs"),
+        "allergies",
+        "parent_id",
+    )
+    adults = _parent_contacts(parents).where(F.col("parent_active"))
+    return skew_join(kids, adults, ["parent_id"], "inner", ["child_id"], hot_rows).select(
+        "child_id",
+        "child_name",
+        "age",
+        "special_needs",
+        "allergies",
+        "parent_id",
+        "parent_name",
+        "parent_phone",
+        "secondary_phone",
+        "parent_email",
     )
 
 

@@ -36,3 +36,17 @@ CASES = [
 def test_reports_match_sql(spark, request, which, name, fn, sql):
     folder = request.getfixturevalue(which)
     assert_matches_sql(fn(Tables(spark, folder)), folder, sql)
+
+
+SPLIT = {
+    "children_with_parents": lambda t: r.children_with_parents(t.parents, t.children, hot_rows=3),
+    "attendance_detail": lambda t: r.attendance_detail(t.parents, t.children, t.attendance, hot_rows=3),
+    "special_needs_roster": lambda t: r.special_needs_roster(t.parents, t.children, hot_rows=3),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SPLIT))
+def test_views_with_split_hot_parents(spark, odd, name):
+    # A low threshold sends the desk parent and other large families through the split join.
+    sql = dict((c[0], c[2]) for c in CASES)[name]
+    assert_matches_sql(SPLIT[name](Tables(spark, odd)), odd, sql)
