@@ -121,7 +121,8 @@ def stage_weekly_deltas(
 
     Writes ``new_parents``, ``new_children``, ``new_attendance``, the rejected
     responses (``quarantine``) and the run counters (``load_statistics``), and
-    returns the new rows of each table as read back from ``staging``.
+    returns the new rows of each table as read back from ``staging``, and
+    under ``counts`` the written counters.
     """
     merge = WeeklyMerge(forms, stored["parents"], stored["children"], stored["attendance"], as_of)
     write_parquet(merge.new_parents.select(*PARENT_COLUMNS, "first_seq"), f"{staging}/new_parents")
@@ -134,12 +135,19 @@ def stage_weekly_deltas(
     write_parquet(rejected, f"{staging}/quarantine")
     write_parquet(merge.load_statistics, f"{staging}/load_statistics")
     return {
+        "counts": read_parquet(spark, f"{staging}/load_statistics"),
         "parents": merge.new_parents.select(*PARENT_COLUMNS),
         "children": merge.new_children.select(*CHILD_COLUMNS),
         "attendance": merge.new_attendance.select(*ATTENDANCE.fieldNames()),
     }
 
 
+def _added(deltas: dict[str, DataFrame]) -> dict[str, int]:
+    """Rows added per table, from the load's written counters (one small read)."""
+    c = deltas["counts"].first()
+    return {"parents": c["new_parents"], "children": c["new_children"], "attendance": c["attendance_recorded"]}
+
+
 def _load_report(spark: SparkSession, before: dict[str, int], added: dict[str, int]) -> DataFrame:
     data = [(t, before[t], added[t], before[t] + added[t]) for t in REGISTRY_TABLES]
     return spark.createDataFrame(data, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
@@ -164,9 +172,8 @@ def weekly_load(
         stored = {t: base[t].select(*REGISTRY_SCHEMAS[t].fieldNames()).unionByName(stored[t]) for t in REGISTRY_TABLES}
     before = {t: stored[t].count() for t in REGISTRY_TABLES}
     deltas = stage_weekly_deltas(spark, forms, stored, staging, as_of)
-    added = {}
+    added = _added(deltas)
     for t in REGISTRY_TABLES:
-        added[t] = deltas[t].count()
         if added[t]:
             _write_registry_table(deltas[t], registry, t, "append")
     return _load_report(spark, before, added)
@@ -182,8 +189,7 @@ def weekly_load_from_snapshot(
     """
     before = {t: stored[t].count() for t in REGISTRY_TABLES}
     deltas = stage_weekly_deltas(spark, forms, stored, out, as_of)
-    added = {t: deltas[t].count() for t in REGISTRY_TABLES}
-    return _load_report(spark, before, added)
+    return _load_report(spark, before, _added(deltas))
 
 
 # Snapshot import -------------------------------------------------------------
