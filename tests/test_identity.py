@@ -118,3 +118,19 @@ def test_multikey_chain_on_built_rows(spark):
 def test_multikey_equals_sequential_on_tables(spark, request, which):
     t = Tables(spark, request.getfixturevalue(which))
     _check_multikey(spark, t.service_sheets, t.parents)
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+# Made-up short names over a tiny alphabet so that near matches are frequent.
+_names = st.text(alphabet="abé Ọ", min_size=0, max_size=7)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(1, 2), _names), min_size=2, max_size=14))
+def test_near_duplicate_blocking_is_exact_on_random_names(spark, pairs):
+    rows = [(p, i + 1, n) for i, (p, n) in enumerate(pairs)]
+    children = spark.createDataFrame(rows, "parent_id long, child_id long, full_name string")
+    got = {tuple(r) for r in idn.near_duplicate_children(children).collect()}
+    assert got == _brute_near_duplicates(_keyed_children(children))
