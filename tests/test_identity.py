@@ -134,3 +134,22 @@ def test_near_duplicate_blocking_is_exact_on_random_names(spark, pairs):
     children = spark.createDataFrame(rows, "parent_id long, child_id long, full_name string")
     got = {tuple(r) for r in idn.near_duplicate_children(children).collect()}
     assert got == _brute_near_duplicates(_keyed_children(children))
+
+
+_contact = st.sampled_from(["p1", "p2", "p3", "p4", None])
+_mail = st.sampled_from(["e1", "e2", "e3", None])
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(_contact, _mail), min_size=1, max_size=12),
+    st.lists(st.tuples(st.integers(1, 9), _contact, _mail), max_size=3, unique_by=lambda x: x[0]),
+)
+def test_multikey_rounds_equal_sequential_calls_on_random_input(spark, calls, stored):
+    # Made-up contacts for the test, drawn from small pools so chains of shared identifiers form.
+    sheets = spark.createDataFrame(
+        [("w", 0, i, p, e) for i, (p, e) in enumerate(calls)],
+        "workbook string, sheet_idx int, row_idx long, phone_number string, email string",
+    )
+    parents = spark.createDataFrame(stored, "parent_id long, phone_number string, email string")
+    _check_multikey(spark, sheets, parents)
