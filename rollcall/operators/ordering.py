@@ -16,14 +16,12 @@ recomputation.
 
 from __future__ import annotations
 
-import uuid
-
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.session import checkpoint_root
+from rollcall.session import scratch_folder
 
 _FIRST = "__first"
 
@@ -51,10 +49,11 @@ def materialize(df: DataFrame) -> DataFrame:
     feeds several branches of one job: each branch reads the written rows
     instead of recomputing them, and the lineage a lost executor would replay
     ends here.  The written table also carries file-size statistics, so the
-    planner broadcasts it in joins only when it is measurably small.
+    planner broadcasts it in joins only when it is measurably small.  The
+    folder goes when the application ends.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    path = scratch_folder(spark, "working")
     df.write.parquet(path)
     return spark.read.parquet(path)
 

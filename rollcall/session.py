@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,8 +49,9 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must name storage every executor can reach.  Only
-    a local-mode session without the setting gets a fresh folder of its own.
+    On a cluster the setting must name storage every executor can reach.
+    Where it is unset, a folder on the session's default file system is used,
+    so a cluster never falls back to a machine's own disk.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -62,17 +62,33 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current.isDefined():
             root = current.get()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at shared storage"
-            )
-        root = tempfile.mkdtemp(prefix="rollcall-")
+        root = _qualified(spark, f"/tmp/rollcall/{uuid.uuid4().hex}")
     if not sc._jsc.sc().getCheckpointDir().isDefined():
         sc.setCheckpointDir(root)
     return root
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` on the session's default file system."""
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder for one run's written tables, under the checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Like :func:`run_folder`, for working tables that only this application reads.
+
+    The file system deletes the folder when the application ends: until then
+    a DataFrame handed to the caller may still read it.
+    """
+    path = run_folder(spark, label)
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    return path
