@@ -63,7 +63,8 @@ def gram_hashes(words: np.ndarray, offsets: tuple[int, ...]) -> np.ndarray:
     n = len(words) - max(offsets)
     if n <= 0:
         return np.empty(0, np.uint64)
+    factors = mix(np.arange(1, len(offsets) + 1, dtype=np.uint64)) | np.uint64(1)
     total = np.zeros(n, np.uint64)
-    for k, offset in enumerate(offsets):
-        total += words[offset : offset + n] * (np.uint64(2 * k + 1) * _STEP | np.uint64(1))
+    for factor, offset in zip(factors, offsets):
+        total += words[offset : offset + n] * factor
     return mix(total)
