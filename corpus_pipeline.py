@@ -9,27 +9,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.llm.decontamination import benchmark_passages
+from rollcall.llm.mixing import mix_sources
 from rollcall.llm.quality import judge_quality
+from rollcall.llm.secrets import redact_secrets
 from rollcall.llm.simhash import near_duplicate_groups
 from rollcall.session import scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    rejected = judge_quality(docs.select("doc_id", "text", "lang")).where(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]), "left_anti")
+    rejected = judge_quality(docs.select("doc_id", "text", "lang")).where(~F.col("kept"))
+    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-duplicate documents keep the one with the smallest id."""
     groups = near_duplicate_groups(docs.select("doc_id", "text"))
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti")
+    others = groups.where(F.col("doc_id") != F.col("component_id"))
+    return docs.join(others.select("doc_id"), "doc_id", "left_anti")
+
+
+def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop the documents that hold a passage of the table ``benchmark``."""
+    found = benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return docs.join(found.select("doc_id"), "doc_id", "left_anti")
+
+
+def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Put a mark in place of every secret and keep the documents."""
+    return redact_secrets(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents of the weighted mix, with the words taken from each and its first slot."""
+    mix = mix_sources(docs).where(F.col("taken") > 0)
+    return docs.join(mix, "doc_id")
 
 
 STAGES = [
     ("quality rules", keep_good_quality),
     ("near duplicates", keep_one_of_near_duplicates),
+    ("benchmark decontamination", drop_benchmark_passages),
+    ("secret scans", hide_secrets),
+    ("source mix", mix_to_weights),
 ]
 
 

@@ -181,6 +181,24 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
     return docs.withColumn(into, _let(base, combined))
 
 
+def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
+    """``docs`` with ``mark`` in place of every secret; overlapping spans become one mark.
+
+    Texts without a secret, null ones included, stay as they are.
+    """
+    spans, body = F.col("__secrets"), F.col(text)
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(seen: Column, span: Column) -> Column:
+        between = F.substr(body, seen["at"] + 1, span["start"] - seen["at"])
+        out = F.when(span["start"] >= seen["at"], F.concat(seen["out"], between, F.lit(mark))).otherwise(seen["out"])
+        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), out.alias("out"))
+
+    cleaned = F.aggregate(spans, start, step, lambda seen: F.concat(seen["out"], F.substr(body, seen["at"] + 1)))
+    found = find_secrets(docs, text, "__secrets")
+    return found.withColumn(text, F.when(F.size(spans) > 0, cleaned).otherwise(body)).drop("__secrets")
+
+
 def _listed(spans: Column) -> Column:
     names = F.array(*[F.lit(k) for k in KINDS])
     parts = F.transform(
