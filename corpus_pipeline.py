@@ -44,7 +44,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents of the weighted mix, with the words taken from each and its first slot."""
     mix = mix_sources(docs).where(F.col("taken") > 0)
-    return docs.join(mix, "doc_id")
+    return docs.drop(*[c for c in mix.columns if c != "doc_id"]).join(mix, "doc_id")
 
 
 STAGES = [
