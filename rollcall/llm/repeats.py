@@ -3,12 +3,13 @@
 A byte goes when it is covered by a string of 50 bytes that also starts in an
 earlier document.  Work is spent where texts repeat:
 
-1. Every 50-byte window is represented by the smallest hash among its 16-byte
+1. Every 50-byte window is represented by the smallest hash among its 24-byte
    strings.  Equal windows have equal hashes, and neighbouring windows mostly
-   share theirs, so a text needs one hash for about 18 bytes.  Hashes that occur
+   share theirs, so a text needs one hash for about 14 bytes.  Hashes that occur
    in a single document settle their windows at once.
-2. Stretches of windows under shared hashes are gathered by hash, equal ones
-   once with their earliest document, and indexed: their suffixes are sorted to
+2. Stretches of windows under a shared hash are mostly equal, and then their
+   earliest document holds every window first.  Where they differ, as at the ends
+   of a shared passage, they are indexed: their suffixes are sorted to
    the window's depth, and the bytes before them (the Burrows-Wheeler transform)
    are kept as runs with the document sampled at each run's ends.
 3. The stretches stream through the index, which tells for each window the
@@ -30,7 +31,7 @@ from rollcall.llm.tokens import mix
 from rollcall.operators.ordering import materialize
 
 WINDOW = 50
-GRAM = 16
+GRAM = 24
 # Windows indexed together; the stretches of one hash are never divided.
 INDEXED_WINDOWS = 1 << 19
 # Longer stretches (of periodic text) are cut.
@@ -38,20 +39,27 @@ STRETCH_WINDOWS = 256
 # The bitmap of shared hashes has 2 to this power bits: 16 MB.
 FILTER_BITS = 27
 
-_ODD = np.uint64(0xD1342543DE82EF95)
+# A random value for each byte and a factor for each doubling of a string's length.
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+_FACTORS = mix(np.arange(1001, 1006, dtype=np.uint64)) | np.uint64(1)
 
 
 def window_hashes(text: bytes) -> np.ndarray:
-    """For every window of ``text`` the smallest hash of the grams in it."""
+    """For every window of ``text`` the smallest hash of the 24-byte strings in it."""
     if len(text) < WINDOW:
         return np.empty(0, np.uint64)
-    codes = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
-    # Doubling: a string's hash joins those of its two halves.
-    hashes, size = codes, 1
-    while size < GRAM:
-        hashes = hashes[: len(hashes) - size] * _ODD + (hashes[size:] ^ (hashes[size:] >> np.uint64(29)))
-        size *= 2
-    lowest, size, grams = mix(hashes), 1, WINDOW - GRAM + 1
+    # The hash of a string joins those of its two halves, up to 16 bytes and then 16 + 8.
+    by_size = {1: _BYTES[np.frombuffer(text, np.uint8)]}
+    for factor, left, right in zip(_FACTORS, (1, 2, 4, 8, 16), (1, 2, 4, 8, 8)):
+        after = by_size[right][left:]
+        joined = by_size[left][: len(after)] * factor
+        joined += after
+        by_size[left + right] = joined
+    lowest = by_size[GRAM]
+    lowest ^= lowest >> np.uint64(32)
+    lowest *= _FACTORS[0]
+    lowest ^= lowest >> np.uint64(29)
+    size, grams = 1, WINDOW - GRAM + 1
     while size < grams:
         step = min(size, grams - size)
         lowest = np.minimum(lowest[: len(lowest) - step], lowest[step:])
@@ -75,16 +83,16 @@ def _stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes[starts], starts, lengths
 
 
-def _document_hashes(texts: DataFrame) -> DataFrame:
-    """``(doc_id, hash)``, each hash of a document once."""
+def _hash_counts(texts: DataFrame) -> DataFrame:
+    """``(hash, docs)``: in how many documents of a batch each hash occurs."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for key, text in zip(part.column(0).to_pylist(), part.column(1)):
-                found = np.unique(_stretches(text.as_py())[0]).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([key] * len(found), pa.int64()), pa.array(found)], ["doc_id", "hash"])
+            found = [np.unique(_stretches(text.as_py())[0]) for text in part.column(0)]
+            hashes, docs = np.unique(np.concatenate([*found, np.empty(0, np.uint64)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(docs)], ["hash", "docs"])
 
-    return texts.mapInArrow(batches, "doc_id long, hash long")
+    return texts.mapInArrow(batches, "hash long, docs long")
 
 
 def _bitmap(hashes: DataFrame):
@@ -97,32 +105,51 @@ def _bitmap(hashes: DataFrame):
     return hashes.sparkSession.sparkContext.broadcast(bitmap)
 
 
-def _shared_stretches(texts: DataFrame, bitmap, with_bytes: bool) -> DataFrame:
-    """``(doc_id, at, hash, digest, stretch)`` of the stretches whose hash is in ``bitmap``."""
+def _shared(text: bytes, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes], list[int]]:
+    """``(hashes, starts, bytes, digests)`` of the stretches whose hash is in ``bitmap``."""
+    hashes, starts, lengths = _stretches(text)
+    slots = (hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+    kept = np.flatnonzero(bitmap[slots >> 3] >> (slots & 7) & 1)
+    starts, ends = starts[kept], (starts + lengths)[kept] + WINDOW - 1
+    pieces = [text[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+    return hashes[kept].view(np.int64), starts, pieces, [xxhash.xxh3_64_intdigest(p) >> 1 for p in pieces]
+
+
+def _distinct_stretches(texts: DataFrame, bitmap) -> DataFrame:
+    """``(hash, digest, doc_id, stretch)``: in each batch of texts every stretch once, with its earliest document."""
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            rows: dict[int, tuple] = {}
+            # Later documents first, so that the earliest one stays.
+            order = np.argsort(part.column(0).to_numpy(zero_copy_only=False))[::-1]
+            for i in order.tolist():
+                key = part.column(0)[i].as_py()
+                hashes, _, pieces, digests = _shared(part.column(1)[i].as_py(), bitmap.value)
+                rows.update(zip(digests, zip(hashes.tolist(), digests, [key] * len(digests), pieces)))
+            if rows:
+                types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                columns = [pa.array(x, t) for x, t in zip(zip(*rows.values()), types)]
+                yield pa.RecordBatch.from_arrays(columns, ["hash", "digest", "doc_id", "stretch"])
+
+    return texts.mapInArrow(batches, "hash long, digest long, doc_id long, stretch binary")
+
+
+def _places(texts: DataFrame, bitmap) -> DataFrame:
+    """``(doc_id, at, windows, hash, digest)`` of every stretch that may be shared."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             for key, text in zip(part.column(0).to_pylist(), part.column(1)):
-                text = text.as_py()
-                hashes, starts, lengths = _stretches(text)
-                slots = (hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-                kept = np.flatnonzero(bitmap.value[slots >> 3] >> (slots & 7) & 1)
-                if not len(kept):
-                    continue
-                ends = (starts + lengths)[kept] + WINDOW - 1
-                pieces = [text[a:b] for a, b in zip(starts[kept].tolist(), ends.tolist())]
-                digests = np.array([xxhash.xxh3_64_intdigest(p) for p in pieces], np.uint64)
-                columns = [
-                    pa.array([key] * len(kept), pa.int64()), pa.array(starts[kept]),
-                    pa.array(hashes[kept].view(np.int64)), pa.array(digests.view(np.int64)),
-                ]
-                names = ["doc_id", "at", "hash", "digest"]
-                if with_bytes:
-                    columns, names = [*columns, pa.array(pieces, pa.binary())], [*names, "stretch"]
-                yield pa.RecordBatch.from_arrays(columns, names)
-
-    schema = "doc_id long, at long, hash long, digest long" + (", stretch binary" if with_bytes else "")
-    return texts.mapInArrow(batches, schema)
+                hashes, starts, pieces, digests = _shared(text.as_py(), bitmap.value)
+                windows = np.fromiter(map(len, pieces), np.int32, len(pieces)) - np.int32(WINDOW - 1)
+                columns = [[key] * len(starts), starts, windows, hashes, digests]
+                types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "at", "windows", "hash", "digest"]
+                )
+
+    return texts.mapInArrow(batches, "doc_id long, at long, windows int, hash long, digest long")
 
 
 class RunLengthIndex:
@@ -190,12 +217,15 @@ def _matches(stretches: DataFrame) -> DataFrame:
                 if windows >= INDEXED_WINDOWS and key != last:
                     yield matched(held)
                     held, windows = [], 0
+                # Batches repeat a stretch; sorted, its earliest document comes first.
+                if held and held[-1][0] == digest:
+                    continue
                 held.append((digest, doc, piece))
                 windows, last = windows + len(piece) - WINDOW + 1, key
         if held:
             yield matched(held)
 
-    by_hash = stretches.select("hash", "digest", "doc_id", "stretch").repartition("hash").sortWithinPartitions("hash")
+    by_hash = stretches.repartition("hash").sortWithinPartitions("hash", "digest", "doc_id")
     return by_hash.mapInArrow(batches, "digest long, matches array<struct<first:int,last:int,doc:long>>")
 
 
@@ -232,22 +262,20 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     body = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), body.alias("text"))
     named = texts.where(F.col("doc_id").isNotNull())
-    shared = (
-        _document_hashes(named)
-        .groupBy("hash")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where(F.col("first") < F.col("last"))
-        .select("hash")
-    )
-    bitmap = _bitmap(shared)
-    stretches = materialize(
-        _shared_stretches(named, bitmap, True)
-        .groupBy("digest", "hash")
-        .agg(F.min("doc_id").alias("doc_id"), F.any_value("stretch").alias("stretch"))
+    counts = _hash_counts(named.select("text")).groupBy("hash").agg(F.sum("docs").alias("docs"))
+    bitmap = _bitmap(counts.where(F.col("docs") > 1))
+    places = materialize(_places(named, bitmap))
+    distinct = materialize(
+        places.groupBy("hash", "digest").agg(F.min("doc_id").alias("doc"), F.max("windows").alias("windows"))
     )
-    places = _shared_stretches(named, bitmap, False).select("doc_id", "at", "digest")
+    differing = materialize(distinct.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("hash"))
+    whole = F.array(F.struct(F.lit(0).alias("first"), (F.col("windows") - 1).alias("last"), "doc"))
+    equal = distinct.join(differing, "hash", "left_anti").select("digest", whole.alias("matches"))
+    # The bitmap lets some stretches through whose hash has equal ones only.
+    stretches = _distinct_stretches(named, _bitmap(differing)).join(differing, "hash", "left_semi")
     spans = (
-        places.join(_matches(stretches), "digest")
+        places.select("doc_id", "at", "digest")
+        .join(equal.union(_matches(stretches)), "digest")
         .select("doc_id", "at", F.explode("matches").alias("m"))
         .where(F.col("m.doc") < F.col("doc_id"))
         .select(
