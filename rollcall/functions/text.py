@@ -39,12 +39,20 @@ def clean(c) -> Column:
     return F.nullif(F.btrim(_col(c).cast("string"), F.lit(WHITE_SPACE)), F.lit(""))
 
 
+def _number(c) -> Column:
+    """A cleaned cell as a decimal that keeps its integer part and whether it has a fraction.
+
+    Digits beyond the scale would round; they become one 1 unless all are 0.
+    """
+    return F.regexp_replace(clean(c), r"(\.[0-9]{7})[0-9]*[1-9][0-9]*$", "$11").try_cast(_DECIMAL)
+
+
 def decimal_int_or_zero(c) -> Column:
     """Read a cleaned cell as a decimal truncated toward zero, else 0.
 
     ``'7.0'`` and ``' 7'`` give 7, ``'seven'``, blank and null give 0.
     """
-    as_decimal = clean(c).try_cast(_DECIMAL)
+    as_decimal = _number(c)
     return F.coalesce(as_decimal.try_cast("int"), F.lit(0))
 
 
@@ -53,13 +61,13 @@ def source_key(c) -> Column:
 
     ``'123.0'`` and ``' 123 '`` give 123; fractions, words and blanks give null.
     """
-    as_decimal = clean(c).try_cast(_DECIMAL)
+    as_decimal = _number(c)
     return F.when(as_decimal == F.floor(as_decimal), as_decimal.try_cast("bigint"))
 
 
 def is_checked_in(c) -> Column:
     """True when the cleaned cell reads as the number 1 (``'1'``, ``'1.0'``)."""
-    return F.coalesce(clean(c).try_cast(_DECIMAL) == F.lit(1), F.lit(False))
+    return F.coalesce(_number(c) == F.lit(1), F.lit(False))
 
 
 def form_gender(c) -> Column:

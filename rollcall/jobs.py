@@ -137,10 +137,16 @@ def load_statistics(spark: SparkSession, folder: str, as_of=forms.AS_OF) -> Data
     return weekly.load_statistics(t.form_responses, t.parents, t.children, t.attendance, as_of)
 
 
-def weekly_load(spark: SparkSession, folder: str, as_of=forms.AS_OF) -> DataFrame:
-    """Merge all responses into the stored tables; the new rows go to a new folder."""
+def weekly_load(spark: SparkSession, folder: str, as_of=forms.AS_OF, registry: str | None = None) -> DataFrame:
+    """Merge all responses into the stored tables by appending parents, children and attendance.
+
+    The given tables are read-only, so rows are appended to ``registry``, which
+    is read together with them.  A second run on the same registry adds nothing.
+    """
     t = Tables(spark, folder)
-    return loads.weekly_load_from_snapshot(spark, t.form_responses, _registry(t), run_folder(spark, "weekly-load"), as_of)
+    registry = registry or loads.create_registry(spark, run_folder(spark, "registry"))
+    staging = run_folder(spark, "weekly-load")
+    return loads.weekly_load(spark, t.form_responses, registry, staging, as_of, base=_registry(t))
 
 
 # Registry snapshots, exports and the change log -----------------------------

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import age_from_dob, date_lit
@@ -40,7 +40,8 @@ def parse_change_date(c) -> "F.Column":
 
 def _typed_value_ok(field, value):
     return (
-        value.isNull()
+        field.isNull()
+        | value.isNull()
         | ((field == "age") & value.rlike(_INTEGER_TEXT) & value.try_cast("int").isNotNull())
         | ((field == "date_of_birth") & parse_change_date(value).isNotNull())
         | ~field.isin("age", "date_of_birth")
@@ -76,7 +77,6 @@ def classified_changes(changes: DataFrame, parents: DataFrame, children: DataFra
     problem = (
         F.when(F.col("_known").isNull(), F.lit("unknown_record"))
         .when(~F.col("action").isin("update", "deactivate", "delete"), F.lit("unknown_action"))
-        .when((F.col("action") == "update") & field.isNull(), F.lit("missing_field"))
         .when((F.col("action") == "update") & ~_typed_value_ok(field, value), F.lit("bad_value"))
     )
     return joined.withColumn("problem", problem).drop("_known")
@@ -174,46 +174,49 @@ def cascade_delete(changes: DataFrame, parents: DataFrame, children: DataFrame,
     return _removal_rows(ChangeSet(changes, parents, children), attendance)
 
 
-def derive_child_fields(children: DataFrame, as_of=AS_OF) -> DataFrame:
-    """Recompute age from birth date, the age group, and the default relationship."""
+def derived_columns(as_of=AS_OF) -> dict[str, Column]:
+    """Age from the birth date, the age group, and the default relationship, by column name."""
     age = F.when(F.col("date_of_birth").isNotNull(), age_from_dob("date_of_birth", as_of)).otherwise(F.col("age"))
-    return children.select(
-        "child_id",
-        age.alias("age"),
-        F.when(age.isNotNull(), age_group(age)).otherwise(F.col("age_group")).alias("age_group"),
-        default_relationship("relationship_to_parent", "gender").alias("relationship_to_parent"),
-    )
+    return {
+        "age": age,
+        "age_group": F.when(age.isNotNull(), age_group(age)).otherwise(F.col("age_group")),
+        "relationship_to_parent": default_relationship("relationship_to_parent", "gender"),
+    }
+
+
+def derive_child_fields(children: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Each child's age from its birth date, age group and default relationship."""
+    return children.select("child_id", *[c.alias(name) for name, c in derived_columns(as_of).items()])
 
 
 def refresh_child_fields(children: DataFrame, as_of=AS_OF) -> DataFrame:
     """The children table with derived fields rewritten, other columns unchanged."""
-    derived = derive_child_fields(children, as_of)
-    age = F.when(F.col("date_of_birth").isNotNull(), age_from_dob("date_of_birth", as_of)).otherwise(F.col("age"))
-    return children.withColumns(
-        {
-            "age": age,
-            "age_group": F.when(age.isNotNull(), age_group(age)).otherwise(F.col("age_group")),
-            "relationship_to_parent": default_relationship("relationship_to_parent", "gender"),
-        }
-    ).select(*children.columns) if derived is not None else children
+    return children.withColumns(derived_columns(as_of))
 
 
 def stale_age_groups(children: DataFrame, as_of=AS_OF) -> DataFrame:
-    derived = derive_child_fields(children, as_of)
+    """Children whose stored age or age group differs from the derived one."""
+    derived = derived_columns(as_of)
     both = children.select(
-        "child_id", F.col("age").alias("stored_age"), F.col("age_group").alias("stored_group")
-    ).join(derived.select("child_id", F.col("age").alias("derived_age"), F.col("age_group").alias("derived_group")), "child_id")
+        "child_id",
+        F.col("age").alias("stored_age"),
+        derived["age"].alias("derived_age"),
+        F.col("age_group").alias("stored_group"),
+        derived["age_group"].alias("derived_group"),
+    )
     return both.where(
         ~F.col("stored_age").eqNullSafe(F.col("derived_age"))
         | ~F.col("stored_group").eqNullSafe(F.col("derived_group"))
-    ).select("child_id", "stored_age", "derived_age", "stored_group", "derived_group").distinct()
+    )
 
 
 def _apply_to_table(table: DataFrame, key: str, entity: str, updates: DataFrame, deactivations: DataFrame) -> DataFrame:
     """Set updated fields, deactivate, and stamp ``updated_at`` on changed records."""
     mine = updates.where(F.col("entity") == entity)
     per_record = mine.groupBy(F.col("record_id").alias(key)).agg(
-        F.map_from_entries(F.collect_list(F.struct("field_name", "new_value"))).alias("_set"),
+        F.map_from_entries(
+            F.collect_list(F.when(F.col("field_name").isNotNull(), F.struct("field_name", "new_value")))
+        ).alias("_set"),
         F.max("changed_at").alias("_stamp"),
     )
     off = deactivations.where(F.col("entity") == entity).select(
@@ -307,8 +310,7 @@ usable AS (
   WHERE ((entity = 'parent' AND EXISTS (SELECT 1 FROM parents p WHERE p.parent_id = t.record_id))
       OR (entity = 'child' AND EXISTS (SELECT 1 FROM children c WHERE c.child_id = t.record_id)))
     AND action IN ('update', 'deactivate', 'delete')
-    AND NOT (action = 'update' AND field_name IS NULL)
-    AND NOT (action = 'update' AND new_value IS NOT NULL AND (
+    AND NOT (action = 'update' AND new_value IS NOT NULL AND field_name IS NOT NULL AND (
           (field_name = 'age' AND NOT (regexp_full_match(new_value, '[+-]?[0-9]+') AND try_cast(new_value AS INTEGER) IS NOT NULL))
        OR (field_name = 'date_of_birth' AND NOT (
              (regexp_full_match(new_value, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(new_value, '%Y-%m-%d') IS NOT NULL)

@@ -6,8 +6,7 @@ by partition-based blocking: a name within edit distance k of another keeps
 one of its k + 1 segments intact inside the other, so candidate pairs come
 from an equi-join on (parent, segment) and are then verified with an exact
 Levenshtein distance.  Linked parents are
-connected components found by iterated minimum-label propagation over the
-parent-identifier graph, written out every round.
+connected components of the graph of shared identifiers.
 """
 
 from __future__ import annotations
@@ -16,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import clean, name_key
+from rollcall.operators.components import connected_components
 from rollcall.operators.ordering import dense_ids, materialize
 from rollcall.plans import sqlterms as _q
-from rollcall.operators.skew import HOT_ROWS, skew_join
-from rollcall.session import checkpoint_root
 
 MAX_EDIT_DISTANCE = 2
 
@@ -160,44 +158,15 @@ def parent_identifiers(parents: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(
-    edges: DataFrame, node: str, link: str, max_rounds: int = 100, hot_rows: int = HOT_ROWS
-) -> DataFrame:
-    """Smallest node id of each node's component in the bipartite node-link graph.
-
-    Every round gives each link the smallest label of its nodes and each node
-    the smallest label of its links; labels settle after about the component
-    diameter.  Each round is written out to keep the plan short, and a
-    non-converging graph fails loudly at ``max_rounds``.
-    """
-    checkpoint_root(edges.sparkSession)
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).transform(materialize)
-    for _ in range(max_rounds):
-        link_labels = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("link_label"))
-        # A shared identifier (the desk phone) can link a large share of nodes.
-        proposed = (
-            skew_join(edges, link_labels, [link], "inner", [node], hot_rows)
-            .groupBy(node)
-            .agg(F.min("link_label").alias("proposal"))
-        )
-        updated = (
-            labels.join(proposed, node, "left")
-            .select(node, F.least("label", F.coalesce("proposal", "label")).alias("label"), F.col("label").alias("old"))
-            .transform(materialize)
-        )
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.drop("old")
-        if not changed:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-
 def parent_identity_clusters(parents: DataFrame) -> DataFrame:
     """Each parent with the smallest parent_id linked to it and its cluster size."""
     ids = parents.select("parent_id").distinct()
-    labels = connected_components(parent_identifiers(parents), "parent_id", "identifier")
-    clustered = ids.join(labels, "parent_id", "left").select(
-        "parent_id", F.coalesce("label", "parent_id").alias("cluster_id")
+    identifiers = materialize(parent_identifiers(parents))
+    # Linking every holder of a phone or email to the first one joins the same groups as all pairs.
+    first = identifiers.groupBy("identifier").agg(F.min("parent_id").alias("first"))
+    labels = connected_components(identifiers.join(first, "identifier"), "parent_id", "first")
+    clustered = ids.join(labels, ids["parent_id"] == labels["node"], "left").select(
+        "parent_id", F.coalesce("component", "parent_id").alias("cluster_id")
     )
     sizes = clustered.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     rows = parents.select("parent_id")
@@ -229,7 +198,7 @@ def match_sheet_parents_by_contact(sheets: DataFrame, parents: DataFrame) -> Dat
     )
 
 
-def find_or_create_parents_multikey(sheets: DataFrame, parents: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def find_or_create_parents_multikey(sheets: DataFrame, parents: DataFrame) -> DataFrame:
     """Sheet rows as find-or-create calls by phone or email, in arrival order.
 
     Calls matching a stored parent take the smallest such id.  Among the rest,
@@ -245,15 +214,12 @@ def find_or_create_parents_multikey(sheets: DataFrame, parents: DataFrame, max_r
     resolved = calls.join(by_phone, "phone", "left").join(by_email, "email", "left").withColumn(
         "stored", F.least("by_phone", "by_email")
     ).drop("by_phone", "by_email")
-    checkpoint_root(sheets.sparkSession)
     resolved = resolved.transform(materialize)
     pending = resolved.where(F.col("stored").isNull()).select(*order, "phone", "email").withColumn(
         "pos", F.struct(*order)
     )
     creators = None
-    for _ in range(max_rounds):
-        if pending.limit(1).count() == 0:
-            break
+    while not pending.isEmpty():
         first_phone = pending.where(F.col("phone").isNotNull()).groupBy("phone").agg(F.min("pos").alias("phone_first"))
         first_email = pending.where(F.col("email").isNotNull()).groupBy("email").agg(F.min("pos").alias("email_first"))
         ranked = pending.join(first_phone, "phone", "left").join(first_email, "email", "left")
@@ -270,8 +236,6 @@ def find_or_create_parents_multikey(sheets: DataFrame, parents: DataFrame, max_r
             .join(taken_emails, "email", "left_anti")
             .transform(materialize)
         )
-    else:
-        raise RuntimeError(f"find-or-create did not settle within {max_rounds} rounds")
     high = parents.agg(F.coalesce(F.max("parent_id"), F.lit(0)).cast("bigint").alias("m"))
     if creators is None:
         creators = pending.select(*order, "phone", "email", "pos").limit(0)

@@ -16,47 +16,34 @@ from rollcall.functions.dates import date_lit, week_start
 from rollcall.plans.reports import present
 
 AS_OF = dt.date(2026, 12, 27)
-LOOKBACK_WEEKS = 12
 DECAY = 0.8
-TREND_WEEKS = 26
 HORIZON_WEEKS = 4
 
 
 def predict_next_attendance(
-    children: DataFrame,
-    attendance: DataFrame,
-    as_of=AS_OF,
-    lookback_weeks: int = LOOKBACK_WEEKS,
-    decay: float = DECAY,
+    children: DataFrame, attendance: DataFrame, as_of=AS_OF, decay: float = DECAY
 ) -> DataFrame:
     """Score each active child's chance of attending the Sunday after ``as_of``.
 
-    The score is an exponentially decayed attendance rate over the last
-    ``lookback_weeks`` weeks: week ``k`` back weighs ``decay**k``, so recent
-    Sundays count most.  Children never seen in the window score 0.
+    The score is an exponentially decayed attendance rate over the whole
+    history: week ``k`` back weighs ``decay**k``, so recent Sundays count most and
+    a child that came every week scores 1.  Children who never came score 0.
     """
     today = date_lit(as_of)
-    current = week_start(today)
-    weeks_back = (F.datediff(current, week_start("attendance_date")) / 7).cast("int")
-    recent = (
-        present(attendance)
-        .where(F.col("attendance_date") <= today)
-        .select("child_id", weeks_back.alias("k"), "attendance_date")
-        .where((F.col("k") >= 0) & (F.col("k") < lookback_weeks))
-    )
-    per_week = recent.groupBy("child_id", "k").agg(F.max("attendance_date").alias("last"))
-    total_weight = sum(decay**k for k in range(lookback_weeks))
+    weeks_back = (F.datediff(week_start(today), week_start("attendance_date")) / 7).cast("int")
+    seen = present(attendance).where(F.col("attendance_date") <= today)
+    per_week = seen.groupBy("child_id", weeks_back.alias("k")).agg(F.max("attendance_date").alias("last"))
     per_child = per_week.groupBy("child_id").agg(
-        (F.sum(F.pow(F.lit(decay), F.col("k"))) / F.lit(total_weight)).alias("score"),
-        F.count(F.lit(1)).alias("weeks_attended_recent"),
+        (F.sum(F.pow(F.lit(decay), F.col("k"))) * F.lit(1 - decay)).alias("score"),
+        F.count(F.lit(1)).alias("weeks_attended"),
         F.max("last").alias("last_attended"),
     )
     active = children.where(F.col("is_active")).select("child_id", "parent_id")
     return active.join(per_child, "child_id", "left").select(
         "child_id",
         "parent_id",
-        F.round(F.coalesce("score", F.lit(0.0)), 6).alias("score"),
-        F.coalesce("weeks_attended_recent", F.lit(0)).cast("bigint").alias("weeks_attended_recent"),
+        F.coalesce("score", F.lit(0.0)).alias("score"),
+        F.coalesce("weeks_attended", F.lit(0)).cast("bigint").alias("weeks_attended"),
         "last_attended",
         F.next_day(today, "Sun").alias("next_sunday"),
     )
@@ -70,42 +57,33 @@ def weekly_service_counts(attendance: DataFrame) -> DataFrame:
     )
 
 
-def forecast_weekly_attendance(
-    attendance: DataFrame, trend_weeks: int = TREND_WEEKS, horizon: int = HORIZON_WEEKS
-) -> DataFrame:
-    """Least-squares linear trend per service over its last ``trend_weeks`` weeks
-    (missing weeks count as zero), projected ``horizon`` weeks ahead."""
+def forecast_weekly_attendance(attendance: DataFrame, horizon: int = HORIZON_WEEKS) -> DataFrame:
+    """Least-squares linear trend per service, for the weeks after the last one recorded.
+
+    A service's series runs from its first week to the last week of any service;
+    weeks without attendance count as zero.  As zeros add nothing to the sums of
+    attendance, and the sums over the week numbers are known, no gaps are filled.
+    """
     weekly = weekly_service_counts(attendance)
-    last = weekly.groupBy("service_name").agg(F.max("week_start").alias("last_week"))
-    grid = last.select(
-        "service_name",
-        "last_week",
-        F.explode(F.sequence(F.lit(0), F.lit(trend_weeks - 1))).alias("back"),
-    ).withColumn("week_start", F.date_sub("last_week", F.col("back") * 7))
-    series = grid.join(weekly, ["service_name", "week_start"], "left").select(
-        "service_name",
-        "last_week",
-        (F.lit(trend_weeks - 1) - F.col("back")).cast("double").alias("x"),
-        F.coalesce("children", F.lit(0)).cast("double").alias("y"),
-    )
-    n = float(trend_weeks)
-    fit = series.groupBy("service_name", "last_week").agg(
-        F.sum("x").alias("sx"), F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-    )
-    denom = F.lit(n) * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.lit(n) * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    fit = fit.select("service_name", "last_week", slope.alias("slope"), "sx", "sy")
-    fit = fit.withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.lit(n))
-    ahead = fit.select(
-        "service_name", "last_week", "slope", "intercept",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"),
+    latest = weekly.agg(F.max("week_start")).scalar()
+    first = weekly.groupBy(F.col("service_name").alias("name")).agg(F.min("week_start").alias("first_week"))
+    x = F.datediff("week_start", "first_week") / 7
+    sums = (
+        weekly.join(first, F.col("service_name").eqNullSafe(F.col("name")))
+        .groupBy("service_name", "first_week")
+        .agg(F.sum("children").cast("double").alias("sy"), F.sum(x * F.col("children")).alias("sxy"))
+        .withColumn("last_week", latest)
+        .withColumn("n", F.datediff("last_week", "first_week") / 7 + 1)
     )
-    x = F.lit(trend_weeks - 1) + F.col("h")
+    n, middle = F.col("n"), (F.col("n") - 1) / 2
+    spread = n * (n * n - 1) / 12
+    slope = F.when(n > 1, (F.col("sxy") - middle * F.col("sy")) / spread).otherwise(F.lit(0.0))
+    ahead = sums.withColumn("slope", slope).withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    expected = F.col("sy") / n + F.col("slope") * (n - 1 + F.col("h") - middle)
     return ahead.select(
         "service_name",
         F.date_add("last_week", F.col("h") * 7).alias("week_start"),
         F.col("h").cast("int").alias("weeks_ahead"),
-        F.round(F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * x), 3).alias("forecast_children"),
-        F.round(F.col("slope"), 6).alias("weekly_trend"),
+        F.round(F.greatest(F.lit(0.0), expected), 3).alias("forecast_children"),
+        F.round("slope", 6).alias("weekly_trend"),
     )

@@ -53,7 +53,8 @@ def lapsed_children(attendance: DataFrame, as_of=AS_OF, min_dates: int = 3) -> D
     today = date_lit(as_of)
     early_lo, early_hi = F.date_sub(today, 83), F.date_sub(today, 28)
     recent_lo = F.date_sub(today, 27)
-    rows = present(attendance).where(F.col("attendance_date") <= today)
+    # Whoever is listed came in the earlier window, so older rows can't matter.
+    rows = present(attendance).where(F.col("attendance_date").between(early_lo, today))
     d = F.col("attendance_date")
     per_child = rows.groupBy("child_id").agg(
         F.count_distinct(F.when(d.between(early_lo, early_hi), d)).alias("earlier_dates"),

@@ -179,19 +179,6 @@ def weekly_load(
     return _load_report(spark, before, added)
 
 
-def weekly_load_from_snapshot(
-    spark: SparkSession, forms: DataFrame, stored: dict[str, DataFrame], out: str, as_of=AS_OF
-) -> DataFrame:
-    """Merge ``forms`` against read-only stored tables, writing only the new rows.
-
-    The updated registry is the stored tables plus ``<out>/new_parents``,
-    ``new_children`` and ``new_attendance``; nothing stored is copied.
-    """
-    before = {t: stored[t].count() for t in REGISTRY_TABLES}
-    deltas = stage_weekly_deltas(spark, forms, stored, out, as_of)
-    return _load_report(spark, before, _added(deltas))
-
-
 # Snapshot import -------------------------------------------------------------
 
 

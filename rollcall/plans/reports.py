@@ -17,7 +17,6 @@ from rollcall.functions.dates import date_lit, week_start
 from rollcall.functions.text import clean
 from rollcall.operators.ordering import dense_ids
 from rollcall.operators.scalars import count_of
-from rollcall.operators.skew import HOT_ROWS, skew_join
 from rollcall.plans import sqlterms as q
 
 AS_OF = dt.date(2026, 12, 27)
@@ -46,11 +45,11 @@ def _parent_contacts(parents: DataFrame) -> DataFrame:
     )
 
 
-def children_with_parents(parents: DataFrame, children: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+def children_with_parents(parents: DataFrame, children: DataFrame) -> DataFrame:
     """Every active child with its active parent's contact details.
 
-    The walk-in desk parent can hold a large share of all children, so the
-    join splits hot parents over several tasks.
+    The walk-in desk parent can hold a large share of all children; adaptive
+    execution splits its partition of the join.
     """
     kids = children.where(F.col("is_active")).select(
         "child_id",
@@ -64,7 +63,7 @@ def children_with_parents(parents: DataFrame, children: DataFrame, hot_rows: int
         "parent_id",
     )
     adults = _parent_contacts(parents).where(F.col("parent_active"))
-    return skew_join(kids, adults, ["parent_id"], "inner", ["child_id"], hot_rows).select(
+    return kids.join(adults, "parent_id").select(
         "child_id",
         "child_name",
         "age",
@@ -82,16 +81,18 @@ def children_with_parents(parents: DataFrame, children: DataFrame, hot_rows: int
     )
 
 
-def attendance_detail(
-    parents: DataFrame, children: DataFrame, attendance: DataFrame, hot_rows: int = HOT_ROWS
-) -> DataFrame:
-    """Each attendance row with its child and parent, unfiltered (fact joined outward)."""
+def attendance_detail(parents: DataFrame, children: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Each attendance row with its child and parent, unfiltered.
+
+    Children meet their parents first, so attendance is read and joined once,
+    by child, and a parent with very many children is no key of that join.
+    """
     kids = children.select(
         "child_id", F.col("full_name").alias("child_name"), "age", "age_group", "parent_id"
     )
-    visits = attendance.select("attendance_id", "attendance_date", "service_name", "child_id").join(kids, "child_id")
+    visits = attendance.select("attendance_id", "attendance_date", "service_name", "child_id")
     adults = parents.select("parent_id", F.col("full_name").alias("parent_name"), F.col("phone_number").alias("parent_phone"))
-    return skew_join(visits, adults, ["parent_id"], "inner", ["attendance_id"], hot_rows).select(
+    return visits.join(kids.join(adults, "parent_id"), "child_id").select(
         "attendance_id",
         "attendance_date",
         "service_name",
@@ -237,7 +238,7 @@ def roster_search(parents: DataFrame, children: DataFrame, term: str = ROSTER_TE
     )
 
 
-def special_needs_roster(parents: DataFrame, children: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+def special_needs_roster(parents: DataFrame, children: DataFrame) -> DataFrame:
     """Active children with special needs, their allergies and every parent contact."""
     kids = children.where(F.col("is_active") & clean("special_needs").isNotNull()).select(
         "child_id",
@@ -248,7 +249,7 @@ def special_needs_roster(parents: DataFrame, children: DataFrame, hot_rows: int
         "parent_id",
     )
     adults = _parent_contacts(parents).where(F.col("parent_active"))
-    return skew_join(kids, adults, ["parent_id"], "inner", ["child_id"], hot_rows).select(
+    return kids.join(adults, "parent_id").select(
         "child_id",
         "child_name",
         "age",

@@ -29,7 +29,8 @@ def read_table_jdbc(
         spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) b", properties=dict(properties))
         .first()
     )
-    lo, hi = (bounds["lo"] or bounds["LO"], bounds["hi"] or bounds["HI"]) if bounds else (None, None)
+    # By position, as databases differ in the case of column names.
+    lo, hi = bounds
     if lo is None:
         df = spark.read.jdbc(url, table, properties=dict(properties))
     else:

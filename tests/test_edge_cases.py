@@ -188,3 +188,52 @@ def test_header_only_form_changes_nothing(spark):
     p, c, a = _registry(spark, [{"parent_id": 1, "full_name": "P", "gender": "Male", "phone_number": "1"}])
     stats = weekly.WeeklyMerge(f, p, c, a).load_statistics.first()
     assert tuple(stats) == (0, 0, 0, 0, 0, 0, 0)
+
+
+def test_long_fractions_are_not_rounded(spark):
+    from rollcall.functions.text import decimal_int_or_zero, source_key
+
+    cells = spark.createDataFrame([("6.9999999999",), ("12.0000000001",), ("12.00000000000",), ("-6.99999999999",)], "c string")
+    rows = cells.select(decimal_int_or_zero("c"), source_key("c")).collect()
+    assert [tuple(r) for r in rows] == [(6, None), (12, None), (12, 12), (-6, None)]
+
+
+def test_second_weekly_load_adds_nothing(spark, odd):
+    from rollcall import jobs
+    from rollcall.plans import loads
+    from rollcall.session import run_folder
+
+    registry = loads.create_registry(spark, run_folder(spark, "registry-test"))
+    first = {r.table_name: r for r in jobs.weekly_load(spark, odd, registry=registry).collect()}
+    again = {r.table_name: r for r in jobs.weekly_load(spark, odd, registry=registry).collect()}
+    assert all(r.rows_added > 0 for r in first.values())
+    assert {t: (r.rows_before, r.rows_added) for t, r in again.items()} == {t: (r.rows_after, 0) for t, r in first.items()}
+
+
+def test_changes_reach_the_written_tables(spark):
+    import datetime as dt
+
+    from rollcall.operators import changes as log
+    from rollcall.schemas import TABLE_SCHEMAS
+
+    # Made-up records: child 1 is edited, child 2 only by an edit that names no field, child 3 not at all.
+    old, new = dt.datetime(2026, 1, 1), dt.datetime(2026, 5, 5)
+
+    def record(table, **values):
+        return tuple(values.get(f.name) for f in TABLE_SCHEMAS[table].fields)
+
+    kids = [record("children", child_id=i, parent_id=1, full_name=f"Kid {i}", age=4, age_group="old", gender="Male",
+                   allergies="nuts", created_at=old, updated_at=old, is_active=True) for i in (1, 2, 3)]
+    children = spark.createDataFrame(kids, TABLE_SCHEMAS["children"])
+    parents = spark.createDataFrame([record("parents", parent_id=1, full_name="P", gender="Male")], TABLE_SCHEMAS["parents"])
+    attendance = spark.createDataFrame([], TABLE_SCHEMAS["attendance"])
+    edits = [(1, new, 1, "date_of_birth", "1/6/2016"), (2, new, 1, "allergies", None), (3, new, 2, None, "x")]
+    changes = spark.createDataFrame(
+        [(i, at, "staff", None, child, "update", field, value) for i, at, child, field, value in edits],
+        "change_id long, changed_at timestamp_ntz, changed_by string, parent_id long, child_id long, action string, field_name string, new_value string",
+    )
+    assert log.apply_field_updates(changes, parents, children).count() == 3
+    rows = {r.child_id: r for r in log.apply_admin_changes(changes, parents, children, attendance, as_of=dt.date(2026, 6, 2))["children"].collect()}
+    assert (rows[1].age, rows[1].allergies, rows[1].updated_at) == (10, None, new)
+    assert (rows[2].allergies, rows[2].updated_at) == ("nuts", new)
+    assert (rows[3].age_group, rows[3].updated_at) == ("old", old)

@@ -39,9 +39,9 @@ def test_reports_match_sql(spark, request, which, name, fn, sql):
 
 
 SPLIT = {
-    "children_with_parents": lambda t: r.children_with_parents(t.parents, t.children, hot_rows=3),
-    "attendance_detail": lambda t: r.attendance_detail(t.parents, t.children, t.attendance, hot_rows=3),
-    "special_needs_roster": lambda t: r.special_needs_roster(t.parents, t.children, hot_rows=3),
+    "children_with_parents": lambda t: r.children_with_parents(t.parents, t.children),
+    "attendance_detail": lambda t: r.attendance_detail(t.parents, t.children, t.attendance),
+    "special_needs_roster": lambda t: r.special_needs_roster(t.parents, t.children),
 }
 
 
