@@ -369,6 +369,11 @@ def lapsed_children(spark: SparkSession, folder: str, as_of=history.AS_OF) -> Da
     return history.lapsed_children(Tables(spark, folder).attendance, as_of)
 
 
+def attendance_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's new children still attend in every later month."""
+    return history.attendance_retention(Tables(spark, folder).attendance)
+
+
 def attendance_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Each child's longest run of consecutive attended weeks."""
     return history.attendance_streaks(Tables(spark, folder).attendance)

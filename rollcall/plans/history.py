@@ -66,6 +66,35 @@ def lapsed_children(attendance: DataFrame, as_of=AS_OF, min_dates: int = 3) -> D
     ).select("child_id", "earlier_dates", "last_date")
 
 
+def attendance_retention(attendance: DataFrame) -> DataFrame:
+    """How many children of each month's newcomers attend in every later month.
+
+    A child belongs to the month of its first attendance and counts once a month.
+    Rows run to the latest month with any attendance, 0 children included.
+    """
+    months = present(attendance).select("child_id", F.trunc("attendance_date", "month").alias("month")).distinct()
+    firsts = months.groupBy("child_id").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    active = (
+        months.join(firsts, "child_id")
+        .groupBy("cohort_month", since.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("children_attending"))
+    )
+    # One row per month from here on.
+    latest = months.agg(F.max("month")).scalar()
+    span = F.sequence(F.lit(0), F.months_between(latest, "cohort_month").cast("int"))
+    cohorts = firsts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return (
+        cohorts.select("cohort_month", "cohort_size", F.explode(span).alias("months_since"))
+        .join(active, ["cohort_month", "months_since"], "left")
+        .withColumn("children_attending", F.coalesce("children_attending", F.lit(0).cast("long")))
+        .select(
+            "cohort_month", "months_since", "cohort_size", "children_attending",
+            (F.col("children_attending") / F.col("cohort_size")).alias("retention"),
+        )
+    )
+
+
 def attendance_streaks(attendance: DataFrame) -> DataFrame:
     """Longest run of consecutive attended weeks per child (gaps and islands)."""
     weeks = (
@@ -162,3 +191,20 @@ SELECT {q.week_start('a.attendance_date')} AS week_start, a.service_name, c.age_
        count(DISTINCT a.child_id) AS children
 FROM {_PRESENT} a JOIN children c ON a.child_id = c.child_id GROUP BY ALL
 """
+
+ATTENDANCE_RETENTION_SQL = """
+WITH months AS (
+  SELECT DISTINCT child_id, CAST(date_trunc('month', attendance_date) AS DATE) AS month
+  FROM attendance WHERE was_present),
+firsts AS (SELECT child_id, min(month) AS cohort_month FROM months GROUP BY child_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY cohort_month),
+steps AS (
+  SELECT cohort_month, cohort_size, CAST(unnest(range(0, date_diff('month', cohort_month, (SELECT max(month) FROM months)) + 1)) AS INTEGER) AS m
+  FROM sizes)
+SELECT s.cohort_month, s.m AS months_since, s.cohort_size, count(a.child_id) AS children_attending,
+       count(a.child_id) / s.cohort_size AS retention
+FROM steps s LEFT JOIN (
+  SELECT child_id, cohort_month, date_diff('month', cohort_month, month) AS m FROM months JOIN firsts USING (child_id)
+) a ON a.cohort_month = s.cohort_month AND a.m = s.m
+GROUP BY s.cohort_month, s.m, s.cohort_size
+"""
