@@ -2,7 +2,8 @@
 
 ``folder`` holds the input tables as ``<name>.parquet`` (``service_sheets``,
 ``form_responses``, ``parents``, ``children``, ``attendance``,
-``admin_changes``).  Every job reads whole tables and returns a DataFrame;
+``admin_changes``, and the landed files in ``workbook_files`` and
+``form_export_files``).  Every job reads whole tables and returns a DataFrame;
 jobs that write tables put them in a new folder under the session's
 ``spark.checkpoint.dir`` and return a frame read from what they wrote.
 Parameters default to the registry's reporting conventions and can be passed
@@ -19,7 +20,9 @@ from rollcall.plans import approx, forecast, forms, history, loads, migration, r
 from rollcall.session import run_folder
 from rollcall.streaming import forms_stream
 from rollcall.sources.files import export_csv, read_parquet, write_parquet
+from rollcall.sources.landing import decode_form_exports
 from rollcall.sources.tables import Tables
+from rollcall.sources.workbooks import decode_workbooks
 
 
 def _registry(t: Tables) -> dict[str, DataFrame]:
@@ -149,8 +152,44 @@ def weekly_load(spark: SparkSession, folder: str, as_of=forms.AS_OF, registry: s
     return loads.weekly_load(spark, t.form_responses, registry, staging, as_of, base=_registry(t))
 
 
+# Landed files ---------------------------------------------------------------
+
+def read_service_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of every sheet of the landed workbooks as text; unreadable files are set aside."""
+    decoded = decode_workbooks(Tables(spark, folder).workbook_files)
+    return loads.read_landed(spark, decoded, "workbook", run_folder(spark, "workbooks"))
+
+
+def read_form_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Every response of the landed form exports as text, whatever headers its file has."""
+    decoded = decode_form_exports(Tables(spark, folder).form_export_files)
+    return loads.read_landed(spark, decoded, "landed_file", run_folder(spark, "form-exports"))
+
+
+def import_migration_csv(spark: SparkSession, folder: str, attendance_date=migration.MIGRATION_DATE) -> DataFrame:
+    """Migrate the sheets, then load the exported CSV files under the table rules; reports every CSV row."""
+    out = run_folder(spark, "import")
+    loads.migrate_history(spark, Tables(spark, folder).service_sheets, f"{out}/migration", attendance_date)
+    return loads.import_migration_csv(spark, f"{out}/migration/csv", f"{out}/registry")
+
+
+def build_registry_from_files(
+    spark: SparkSession, folder: str, attendance_date=migration.MIGRATION_DATE, as_of=forms.AS_OF
+) -> DataFrame:
+    """A new registry from the landed workbooks, with all landed form exports merged into it."""
+    t = Tables(spark, folder)
+    out = run_folder(spark, "registry-from-files")
+    return loads.build_registry_from_files(spark, t.workbook_files, t.form_export_files, out, attendance_date, as_of)
+
+
 # Registry snapshots, exports and the change log -----------------------------
 
+def merge_duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge parents registered twice under one phone, then their duplicate children and attendance."""
+    return loads.merge_duplicate_records(spark, _registry(Tables(spark, folder)), run_folder(spark, "merged"))
+
+
+
 def load_registry_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Import the three tables, loading rows that break no rule and quarantining the rest."""
     return loads.load_registry_snapshot(spark, _registry(Tables(spark, folder)), run_folder(spark, "snapshot"))

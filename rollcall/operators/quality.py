@@ -10,10 +10,12 @@ joins.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators.ordering import materialize
 from rollcall.operators.scalars import count_of, one_row
 from rollcall.schemas import GENDERS, LENGTH_LIMITS, PRIMARY_KEYS, SERVICES
 
@@ -108,10 +110,13 @@ def check_lengths(tables: dict[str, DataFrame]) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def _unreachable() -> Column:
+    return F.coalesce(*map(_nonempty, ("email", "phone_number", "secondary_phone_number"))).isNull()
+
+
 def check_contact(parents: DataFrame) -> DataFrame:
     """Parents with no email, primary phone or secondary phone (null or empty text)."""
-    reach = F.coalesce(_nonempty("email"), _nonempty("phone_number"), _nonempty("secondary_phone_number"))
-    return parents.where(reach.isNull()).select("parent_id", "full_name")
+    return parents.where(_unreachable()).select("parent_id", "full_name")
 
 
 def audit_missing_contact(parents: DataFrame) -> DataFrame:
@@ -201,7 +206,7 @@ def orphan_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return kids.unionByName(visits)
 
 
-def _unique_key_failures(tables: dict[str, DataFrame]) -> DataFrame:
+def unique_key_failures(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for t, key in PRIMARY_KEYS.items():
         dup = tables[t].groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
@@ -223,32 +228,41 @@ def _unique_key_failures(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every (table, row, rule) that fails, whatever number of columns fail."""
+def row_rules(table: str) -> Column:
+    """Names of the rules that a row of ``table`` breaks by its own values."""
+    failures = {
+        "not_null": [F.col(c).isNull() for c in REQUIRED[table]],
+        "domain": [~F.col(c).isin(*allowed) for c, allowed in DOMAINS[table]],
+        "length": [F.length(c) > limit for c, limit in LENGTH_LIMITS[table]],
+    }
+    if table == "parents":
+        failures["contact"] = [_unreachable()]
+    elif table == "children":
+        failures["age_present"] = [F.col("date_of_birth").isNull() & F.col("age").isNull()]
+    else:
+        failures["time_order"] = [F.col("check_out_time") < F.col("check_in_time")]
+    # A comparison with null is no failure, so null counts as false.
+    broken = [F.when(F.greatest(F.lit(False), *tests), F.lit(rule)) for rule, tests in failures.items()]
+    return F.array_compact(F.array(*broken))
 
-    def tag(df: DataFrame, rule: str, table: str | None = None, id_col: str = "row_id") -> DataFrame:
-        table_col = F.lit(table) if table else F.col("table_name")
-        return df.select(table_col.alias("table_name"), F.col(id_col).alias("row_id"), F.lit(rule).alias("rule"))
 
+def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every (table, row, rule) that fails, whatever number of columns fail.
+
+    The rules on a row's own values share one pass over each table.
+    """
     parts = [
-        tag(check_not_null(tables), "not_null"),
-        tag(check_domains(tables), "domain"),
-        tag(check_contact(tables["parents"]), "contact", "parents", "parent_id"),
-        tag(check_age_present(tables["children"]), "age_present", "children", "child_id"),
-        tag(check_time_order(tables["attendance"]), "time_order", "attendance", "attendance_id"),
-        tag(_unique_key_failures(tables), "unique_key"),
-        tag(check_lengths(tables), "length"),
-        tag(check_foreign_keys(tables), "foreign_key"),
+        tables[t].select(F.lit(t).alias("table_name"), F.col(key).alias("row_id"), F.explode(row_rules(t)).alias("rule"))
+        for t, key in PRIMARY_KEYS.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    parts.append(unique_key_failures(tables).withColumn("rule", F.lit("unique_key")))
+    parts.append(check_foreign_keys(tables).select("table_name", "row_id", F.lit("foreign_key").alias("rule")))
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 def split_valid(tables: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, DataFrame]]:
     """Per table: (rows breaking no rule, rejected rows with their rules as an array)."""
-    failures = validate_tables(tables)
+    failures = materialize(validate_tables(tables))
     out = {}
     for t, key in PRIMARY_KEYS.items():
         rules = (

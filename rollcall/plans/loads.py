@@ -12,25 +12,36 @@ never overwrite a folder they read.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import changes as change_log
 from rollcall.operators import quality
+from rollcall.operators.merging import DuplicateMerge
+from rollcall.operators.ordering import materialize
 from rollcall.operators.scalars import count_of, one_row
 from rollcall.plans import migration, reports
 from rollcall.plans.forms import AS_OF
 from rollcall.plans.weekly import CHILD_COLUMNS, PARENT_COLUMNS, WeeklyMerge, merge_sql
-from rollcall.schemas import ATTENDANCE, CHILDREN, EXPORT_COLUMNS, PARENTS
+from rollcall.schemas import ATTENDANCE, CHILDREN, EXPORT_COLUMNS, PARENTS, PRIMARY_KEYS
+from rollcall.sources.landing import decode_form_exports, numbered_responses
 from rollcall.sources.tables import conform_to_schema
 from rollcall.sources.files import (
     export_csv,
+    folder_exists,
     read_csv_export,
+    read_csv_text,
     read_parquet,
     read_partitioned_attendance,
+    readable_rows,
+    unreadable_files,
     write_parquet,
     write_partitioned_attendance,
 )
+from rollcall.sources.workbooks import decode_workbooks
 
 REGISTRY_TABLES = ("parents", "children", "attendance")
 REGISTRY_SCHEMAS = {"parents": PARENTS, "children": CHILDREN, "attendance": ATTENDANCE}
@@ -197,18 +208,119 @@ def load_registry_snapshot(spark: SparkSession, tables: dict[str, DataFrame], ou
         loaded = count_of(read_parquet(spark, f"{out}/{t}"))
         rejected = count_of(read_parquet(spark, f"{out}/quarantine/{t}"))
         parts.append(
-            one_row(spark, table_name=F.lit(t), rows_read=loaded + rejected, rows_loaded=loaded, rows_rejected=rejected)
+            one_row(spark, table_name=F.lit(t), rows_read=count_of(typed[t]), rows_loaded=loaded, rows_rejected=rejected)
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def import_migration_csv(spark: SparkSession, folder: str, as_of=None) -> dict[str, DataFrame]:
-    """Read the migration's CSV exports (``<folder>/parents|children|attendance``)
-    as typed tables; columns the exports omit take the registry's defaults."""
-    return {
-        t: conform_to_schema(read_csv_export(spark, f"{folder}/{t}", REGISTRY_SCHEMAS[t]), REGISTRY_SCHEMAS[t], as_of)
-        for t in REGISTRY_TABLES
-    }
+# The key by which a table's rows belong to rows of another table.
+BELONGS_TO = {"children": ("parent_id", "parents"), "attendance": ("child_id", "children")}
+
+
+def _typed_csv(spark: SparkSession, folder: str, table: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """``(typed, unreadable)`` rows of a table's CSV export.
+
+    Rows with a cell that its column can't hold are written to ``out`` as text.
+    """
+    schema, path = REGISTRY_SCHEMAS[table], f"{folder}/{table}"
+    text = read_csv_text(spark, path) if folder_exists(spark, path) else spark.createDataFrame([], schema)
+    misread = [
+        F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull() for f in schema if f.name in text.columns
+    ]
+    unreadable = reduce(or_, misread, F.lit(False))
+    write_parquet(text.where(unreadable), out)
+    return materialize(conform_to_schema(text.where(~unreadable), schema)), read_parquet(spark, out)
+
+
+def import_migration_csv(spark: SparkSession, folder: str, registry: str, as_of=AS_OF) -> DataFrame:
+    """Load the migration's CSV exports (``<folder>/parents|children|attendance``) into a new registry.
+
+    Children get their derived fields first.  Rows that break a table rule go to
+    ``<registry>/rejected/<table>`` with the rules' names, and rows with unreadable
+    cells to ``<registry>/unreadable/<table>``.  References count only to loaded
+    rows, so a rejected parent takes its children and their attendance along.
+    Returns one row per CSV row: its table and id, whether it was loaded, the
+    rules it breaks and the derived age group.
+    """
+    typed, reports = {}, []
+    for t, key in PRIMARY_KEYS.items():
+        typed[t], unreadable = _typed_csv(spark, folder, t, f"{registry}/unreadable/{t}")
+        if t == "children":
+            typed[t] = change_log.refresh_child_fields(typed[t], as_of)
+        row_id = F.col(key).try_cast("bigint") if key in unreadable.columns else F.lit(None).cast("bigint")
+        reports.append(
+            unreadable.select(
+                F.lit(t).alias("table_name"), row_id.alias("row_id"), F.lit(False).alias("loaded"),
+                F.array(F.lit("unreadable")).alias("rules"), F.lit(None).cast("string").alias("age_group"),
+            )
+        )
+    repeated = materialize(quality.unique_key_failures(typed).distinct())
+    loaded = {}
+    for t, key in PRIMARY_KEYS.items():
+        repeats = repeated.where(F.col("table_name") == t).select(F.col("row_id").alias(key), F.lit("unique_key").alias("_repeated"))
+        rows, found = typed[t].join(repeats, key, "left"), [F.col("_repeated")]
+        if t in BELONGS_TO:
+            owner_key, owner = BELONGS_TO[t]
+            owners = loaded[owner].select(owner_key, F.lit(True).alias("_owned"))
+            rows = rows.join(owners, owner_key, "left")
+            found.append(F.when(F.col("_owned").isNull(), F.lit("foreign_key")))
+        rules = F.array_sort(F.concat(quality.row_rules(t), F.array_compact(F.array(*found))))
+        checked = materialize(rows.select(*typed[t].columns, rules.alias("rules")))
+        valid = F.size("rules") == 0
+        _write_registry_table(checked.where(valid), registry, t, "errorifexists")
+        write_parquet(checked.where(~valid), f"{registry}/rejected/{t}")
+        loaded[t] = checked.where(valid)
+        group = F.col("age_group") if t == "children" else F.lit(None).cast("string")
+        reports.append(
+            checked.select(
+                F.lit(t).alias("table_name"), F.col(key).alias("row_id"), valid.alias("loaded"), "rules", group.alias("age_group")
+            )
+        )
+    return reduce(DataFrame.unionByName, reports)
+
+
+# Landed files ----------------------------------------------------------------
+
+
+def read_landed(spark: SparkSession, decoded: DataFrame, name: str, out: str) -> DataFrame:
+    """The rows of decoded files, written to ``<out>/rows``; unreadable files are
+    listed with the reason in ``<out>/unreadable``."""
+    write_parquet(decoded, f"{out}/rows")
+    written = read_parquet(spark, f"{out}/rows")
+    write_parquet(unreadable_files(written, name), f"{out}/unreadable")
+    return readable_rows(written)
+
+
+def build_registry_from_files(
+    spark: SparkSession, workbooks: DataFrame, exports: DataFrame, out: str,
+    attendance_date=migration.MIGRATION_DATE, as_of=AS_OF,
+) -> DataFrame:
+    """A new registry in ``<out>/registry`` from landed workbooks and form exports.
+
+    ``workbooks`` is ``(workbook, content)`` and ``exports`` ``(landed_file,
+    content)``.  The workbooks are migrated, exported as CSV and imported under
+    the table rules; then the form exports are merged like a weekly load.
+    Reports the rows of each table by where they came from.
+    """
+    sheets = read_landed(spark, decode_workbooks(workbooks), "workbook", f"{out}/workbooks")
+    migrate_history(spark, sheets, f"{out}/migration", attendance_date)
+    import_migration_csv(spark, f"{out}/migration/csv", f"{out}/registry", as_of)
+    responses = read_landed(spark, decode_form_exports(exports), "landed_file", f"{out}/exports")
+    report = weekly_load(spark, numbered_responses(responses), f"{out}/registry", f"{out}/weekly-load", as_of)
+    return report.select(
+        "table_name", F.col("rows_before").alias("rows_migrated"), "rows_added", F.col("rows_after").alias("row_count")
+    )
+
+
+# Duplicate records -----------------------------------------------------------
+
+
+def merge_duplicate_records(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
+    """Write the tables without duplicate records to ``<out>``; report each record merged away."""
+    merge = DuplicateMerge(tables)
+    for t, df in merge.new_tables.items():
+        _write_registry_table(df, out, t, "errorifexists")
+    return merge.merged
 
 
 # Exports ---------------------------------------------------------------------

@@ -1,118 +1,86 @@
 """Landed form exports: headered CSV files from the sign-in form.
 
-Exports carry human headers, and the form renamed its parent questions
-part-way through, so files in one landing folder can carry different header
-sets.  Spark binds a CSV folder to the first file's header, so files are
-grouped by their header line (read from each file's first line, metadata only)
-and each group is read with its own header, renamed to the table's column
-names and conformed to the form table's all-text schema before the groups are
-unioned.  Every cell stays text; nothing is inferred.
+The form renamed its parent questions part-way through and gained others, so
+files in one landing folder carry different headers.  Each file is decoded by
+one task under its own header into the same text columns.  Every cell stays as
+typed; nothing is inferred.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import csv
+import io
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from rollcall.operators.ordering import dense_ids
 from rollcall.schemas import FORM_RESPONSES, SLOTS
+from rollcall.sources.files import decode_files, landed_files
 
-# Form export headers and the table columns they fill; the parent questions
-# exist under an older and a newer wording.
-FORM_HEADERS = {
-    "Response Seq": "response_seq",
-    "Timestamp": "submitted",
-    "Your Name": "your_name",
-    "Your Phone": "your_phone",
-    "Your Gender": "your_gender",
-    "Parent Full Name": "parent_full_name",
-    "Parent Phone Number": "parent_phone_number",
-    "Parent Gender": "parent_gender",
-    "Which Service": "which_service",
+# Each column's headers, the preferred one first, and its value in files without any of them.
+FORM_COLUMNS = {
+    "submitted": (("Timestamp",), None),
+    "parent_name": (("Your Name", "Parent Full Name"), None),
+    "parent_phone": (("Your Phone", "Parent Phone Number"), None),
+    "parent_gender": (("Your Gender", "Parent Gender"), "Male"),
+    "which_service": (("Which Service",), "First Service"),
 }
 for _k in SLOTS:
-    FORM_HEADERS[f"Child {_k} Name"] = f"child{_k}_name"
-    FORM_HEADERS[f"Child {_k} Age"] = f"child{_k}_age"
-    FORM_HEADERS[f"Child {_k} Gender"] = f"child{_k}_gender"
+    FORM_COLUMNS[f"child{_k}_name"] = ((f"Child {_k} Name",), None)
+    FORM_COLUMNS[f"child{_k}_age"] = ((f"Child {_k} Age",), "0")
+    FORM_COLUMNS[f"child{_k}_gender"] = ((f"Child {_k} Gender",), "Male")
 
-# Default for a whole column missing from an export (the form's first service).
-MISSING_SERVICE_DEFAULT = "First Service"
+FORM_EXPORT_ROWS = T.StructType(
+    [T.StructField("landed_file", T.StringType()), T.StructField("row_idx", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in FORM_COLUMNS]
+)
 
 
-def _first_lines(spark: SparkSession, path: str) -> dict[str, str]:
-    """Header line of every CSV file under ``path`` (file listing and one line per file)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    statuses = fs.globStatus(root) or []
-    files = []
-    for status in statuses:
-        if status.isDirectory():
-            it = fs.listFiles(status.getPath(), True)
-            while it.hasNext():
-                files.append(it.next().getPath())
-        else:
-            files.append(status.getPath())
-    out = {}
-    for p in files:
-        name = p.getName()
-        if not name.endswith(".csv"):
-            continue
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
-        try:
-            out[p.toString()] = (reader.readLine() or "").lstrip("﻿")
-        finally:
-            reader.close()
+def decode_form_export(name: str, content: bytes) -> list[dict]:
+    """One row per record of a CSV file, in file order; empty lines are skipped."""
+    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
+    records = filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), newline="")))
+    places: dict[str, int] = {}
+    for i, header in enumerate(next(records, [])):
+        places.setdefault(header, i)
+    sources = {
+        column: ([places[h] for h in headers if h in places], missing)
+        for column, (headers, missing) in FORM_COLUMNS.items()
+    }
+    out = []
+    for row_idx, cells in enumerate(records):
+        row = {"landed_file": name, "row_idx": row_idx}
+        for column, (found, missing) in sources.items():
+            filled = (cells[i] for i in found if i < len(cells) and cells[i])
+            row[column] = next(filled, None) if found else missing
+        out.append(row)
     return out
 
 
-def conform_form_columns(raw: DataFrame) -> DataFrame:
-    """Rename export headers, add absent columns, keep the form table's layout.
-
-    An absent service column means the form only had one service, so it takes
-    the default service; other absent columns are null (their cleaning rules
-    supply the defaults: gender ``Male``, age 0, missing names rejected).
-    """
-    renamed = raw
-    for header, column in FORM_HEADERS.items():
-        if header in raw.columns and column not in raw.columns:
-            renamed = renamed.withColumnRenamed(header, column)
-    present = set(renamed.columns)
-    columns = []
-    for field in FORM_RESPONSES.fields:
-        if field.name in present:
-            columns.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        elif field.name == "which_service":
-            columns.append(F.lit(MISSING_SERVICE_DEFAULT).alias(field.name))
-        elif field.name == "landed_file":
-            columns.append(F.col("_metadata.file_name").alias(field.name))
-        else:
-            columns.append(F.lit(None).cast(field.dataType).alias(field.name))
-    if "response_seq" not in present:
-        raise ValueError("landed exports need a response number column ('Response Seq')")
-    return renamed.select(*columns)
+def decode_form_exports(files: DataFrame) -> DataFrame:
+    """Every response of ``(landed_file, content)``; unreadable files carry a ``problem``."""
+    return decode_files(files, "landed_file", decode_form_export, (UnicodeDecodeError, csv.Error), FORM_EXPORT_ROWS)
 
 
 def read_form_exports(spark: SparkSession, path: str) -> DataFrame:
-    """All landed CSV exports under ``path`` as rows of the form table."""
-    groups: dict[str, list[str]] = defaultdict(list)
-    for file, header in _first_lines(spark, path).items():
-        groups[header].append(file)
-    frames = []
-    for files in groups.values():
-        raw = (
-            spark.read.option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("inferSchema", False)
-            .csv(files)
-        )
-        frames.append(conform_form_columns(raw.select("*", "_metadata")))
-    if not frames:
-        return spark.createDataFrame([], FORM_RESPONSES)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """Like :func:`decode_form_exports`, for every ``.csv`` file under ``path``."""
+    return decode_form_exports(landed_files(spark, path, "*.csv", "landed_file"))
+
+
+def numbered_responses(rows: DataFrame) -> DataFrame:
+    """Export rows as the form table: each a response of its own, numbered by file and row."""
+    numbered = dense_ids(rows, ["landed_file", "row_idx"], "response_seq")
+    named = numbered.withColumnsRenamed(
+        {"parent_name": "your_name", "parent_phone": "your_phone", "parent_gender": "your_gender"}
+    )
+    present = set(named.columns)
+    return named.select(
+        *[
+            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in FORM_RESPONSES
+            if f.name != "parent_gender"
+        ],
+        F.lit(None).cast("string").alias("parent_gender"),
+    ).select(*FORM_RESPONSES.fieldNames())

@@ -1,25 +1,27 @@
 """Service workbooks (``.xlsx``): one row per sheet row, every cell as text.
 
-Each workbook file is read whole by one task (``binaryFile``) and decoded with
-the standard library's zip and XML readers inside ``mapInPandas``; files spread
-over tasks, so a folder of workbooks is read in parallel.  A sheet's first row
-holds the headers, which are renamed to the sheet table's column names; the
-sheet name is the service and its position the sheet order.
+Each workbook is decoded by one task with the standard library's zip and XML
+readers; files spread over tasks, so a folder of workbooks is read in parallel.
+A sheet's first row holds the headers, which are renamed to the sheet table's
+column names; the sheet name is the service and its tab position the sheet
+order.  Text stays as typed, numbers become plain decimal text.
 """
 
 from __future__ import annotations
 
 import io
+import posixpath
 import re
-import zipfile
 import xml.etree.ElementTree as ET
+import zipfile
+import zlib
 from collections.abc import Iterator
+from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollcall.schemas import SERVICE_SHEETS, SLOTS
+from rollcall.sources.files import decode_files, landed_files
 
 # Workbook headers and the sheet-table columns they fill.
 SHEET_HEADERS = {
@@ -42,12 +44,12 @@ for _k in SLOTS:
     SHEET_HEADERS[f"Child {_k} (check-in)"] = f"child{_k}_check_in"
     SHEET_HEADERS[f"Child {_k} (check-out)"] = f"child{_k}_check_out"
 
-_NS = {
-    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-    "pr": "http://schemas.openxmlformats.org/package/2006/relationships",
-}
-_CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+# What a file that is no whole workbook raises while it is decoded.
+UNREADABLE = (
+    zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, KeyError, IndexError, ValueError, ArithmeticError,
+    NotImplementedError, RuntimeError,
+)
+_COLUMN = re.compile(r"[A-Z]+")
 
 
 def _column_number(letters: str) -> int:
@@ -57,79 +59,76 @@ def _column_number(letters: str) -> int:
     return n - 1
 
 
-def _cell_text(cell, shared: list[str]) -> str | None:
-    kind = cell.get("t")
+def _text(item: ET.Element) -> str:
+    """The text of a string item, its formatted runs joined (phonetic hints are left out)."""
+    return "".join(t.text or "" for t in [*item.findall("{*}t"), *item.findall("{*}r/{*}t")])
+
+
+def _number(text: str) -> str:
+    """``8.012345678E9`` as ``8012345678`` and ``7.0`` as ``7``."""
+    plain = format(Decimal(text), "f")
+    return plain.rstrip("0").rstrip(".") if "." in plain else plain
+
+
+def _cell(cell: ET.Element, shared: list[str]) -> str | None:
+    """A cell as text, null when empty."""
+    kind = cell.get("t", "n")
     if kind == "inlineStr":
-        return "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
-    value = cell.find("m:v", _NS)
-    if value is None or value.text is None:
+        return "".join(map(_text, cell.findall("{*}is"))) or None
+    value = cell.findtext("{*}v")
+    if not value:
         return None
     if kind == "s":
-        return shared[int(value.text)]
-    return value.text
+        return shared[int(value)] or None
+    return _number(value) if kind == "n" else value
+
+
+def _sheet_rows(sheet, shared: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
+    """``(row number, cells by column)`` of every row with a filled cell."""
+    number = 0
+    for _, row in ET.iterparse(sheet):
+        if row.tag.rpartition("}")[2] != "row":
+            continue
+        number = int(row.get("r", number + 1))
+        cells, column = {}, -1
+        for cell in row.findall("{*}c"):
+            place = _COLUMN.match(cell.get("r", ""))
+            column = _column_number(place.group()) if place else column + 1
+            text = _cell(cell, shared)
+            if text is not None:
+                cells[column] = text
+        if cells:
+            yield number, cells
+        row.clear()
 
 
 def decode_workbook(name: str, content: bytes) -> list[dict]:
     """Rows of every sheet of one ``.xlsx`` file, headers renamed, cells as text."""
-    zf = zipfile.ZipFile(io.BytesIO(content))
+    book = zipfile.ZipFile(io.BytesIO(content))
     shared: list[str] = []
-    if "xl/sharedStrings.xml" in zf.namelist():
-        root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-        for si in root.findall("m:si", _NS):
-            shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels.findall("pr:Relationship", _NS)}
-    book = ET.fromstring(zf.read("xl/workbook.xml"))
+    if "xl/sharedStrings.xml" in book.namelist():
+        shared = [_text(item) for item in ET.fromstring(book.read("xl/sharedStrings.xml")).findall("{*}si")]
+    links = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    targets = {link.get("Id"): posixpath.join("/xl", link.get("Target")) for link in links}
     out = []
-    for sheet_idx, sheet in enumerate(book.find("m:sheets", _NS).findall("m:sheet", _NS)):
-        target = targets[sheet.get(f"{{{_NS['r']}}}id")].lstrip("/")
-        path = target if target.startswith("xl/") else f"xl/{target}"
-        grid = ET.fromstring(zf.read(path)).find("m:sheetData", _NS)
-        rows = []
-        for row in grid.findall("m:row", _NS):
-            cells = {}
-            for c in row.findall("m:c", _NS):
-                m = _CELL_REF.match(c.get("r", ""))
-                col = _column_number(m.group(1)) if m else len(cells)
-                cells[col] = _cell_text(c, shared)
-            rows.append(cells)
-        if not rows:
-            continue
-        headers = {i: SHEET_HEADERS.get((h or "").strip(), (h or "").strip()) for i, h in rows[0].items()}
-        for row_idx, cells in enumerate(rows[1:]):
-            record = {"workbook": name, "sheet_idx": sheet_idx, "sheet_name": sheet.get("name"), "row_idx": row_idx}
-            for i, value in cells.items():
-                if i in headers:
-                    record[headers[i]] = value
-            out.append(record)
+    for sheet_idx, sheet in enumerate(ET.fromstring(book.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")):
+        link = next(value for key, value in sheet.attrib.items() if key.endswith("}id"))
+        columns: dict[int, str] = {}
+        with book.open(posixpath.normpath(targets[link]).lstrip("/")) as part:
+            for number, cells in _sheet_rows(part, shared):
+                if number == 1:
+                    columns = {i: SHEET_HEADERS[h] for i, h in cells.items() if h in SHEET_HEADERS}
+                    continue
+                row = {"workbook": name, "sheet_idx": sheet_idx, "sheet_name": sheet.get("name"), "row_idx": number - 2}
+                out.append(row | {column: cells.get(i) for i, column in columns.items()})
     return out
 
 
-def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = SERVICE_SHEETS.fieldNames()
-    for batch in batches:
-        records = []
-        for path, content in zip(batch["path"], batch["content"]):
-            records.extend(decode_workbook(path.rsplit("/", 1)[-1], bytes(content)))
-        frame = pd.DataFrame.from_records(records, columns=columns)
-        for c in columns:
-            if c in ("sheet_idx", "row_idx"):
-                frame[c] = frame[c].astype("int64")
-            else:
-                frame[c] = frame[c].astype(object).where(frame[c].notna(), None)
-        yield frame
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Every sheet row of ``(workbook, content)``; unreadable files carry a ``problem``."""
+    return decode_files(files, "workbook", decode_workbook, UNREADABLE, SERVICE_SHEETS)
 
 
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """Every sheet row of every ``.xlsx`` file under ``path``."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xlsx")
-        .option("recursiveFileLookup", True)
-        .load(path)
-        .select("path", "content")
-    )
-    schema = SERVICE_SHEETS
-    return files.mapInPandas(_decode_partition, schema=schema).select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+    """Like :func:`decode_workbooks`, for every ``.xlsx`` file under ``path``."""
+    return decode_workbooks(landed_files(spark, path, "*.xlsx", "workbook"))
