@@ -7,12 +7,16 @@ earlier document.  Work is spent where texts repeat:
    strings.  Equal windows have equal hashes, and neighbouring windows mostly
    share theirs, so a text needs one hash for about 14 bytes.  Hashes that occur
    in a single document settle their windows at once.
-2. Stretches of windows under a shared hash are mostly equal, and then their
+2. What is left of a text is cut into pieces of some 450 windows where its own
+   hashes say so, which cuts copies alike.  A piece that an earlier document holds
+   too goes as a whole.  The others are fresh: each different piece stays in its
+   earliest document, so whatever an earlier document holds is still found there.
+3. In the fresh pieces, stretches of windows under a shared hash are mostly equal, and then their
    earliest document holds every window first.  Where they differ, as at the ends
    of a shared passage, they are indexed: their suffixes are sorted to
    the window's depth, and the bytes before them (the Burrows-Wheeler transform)
    are kept as runs with the document sampled at each run's ends.
-3. The stretches stream through the index, which tells for each window the
+4. The stretches stream through the index, which tells for each window the
    earliest document that holds it, and the matches are marked in the texts.
 """
 
@@ -32,8 +36,12 @@ from rollcall.operators.ordering import materialize
 
 WINDOW = 50
 GRAM = 24
+# One in so many stretches starts a new piece.
+PIECE_STRETCHES = 32
 # Windows indexed together; the stretches of one hash are never divided.
 INDEXED_WINDOWS = 1 << 19
+# Texts are hashed together in blocks of about this many bytes.
+BLOCK_BYTES = 1 << 18
 # Longer stretches (of periodic text) are cut.
 STRETCH_WINDOWS = 256
 # The bitmap of shared hashes has 2 to this power bits: 16 MB.
@@ -67,20 +75,45 @@ def window_hashes(text: bytes) -> np.ndarray:
     return lowest
 
 
-def _stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(hash, first window, number of windows)`` of the stretches under one hash."""
-    hashes = window_hashes(text)
+def _blocks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """Texts to hash together, each time with the row of the first."""
+    block, size, first = [], 0, 0
+    for row, text in enumerate(texts, 1):
+        block.append(text.as_py())
+        size += len(block[-1])
+        if size >= BLOCK_BYTES:
+            yield first, block
+            block, size, first = [], 0, row
+    if block:
+        yield first, block
+
+
+def _next(stops: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each of ``places`` the next place where ``stops`` is true, or the end."""
+    found = np.flatnonzero(np.r_[stops, True])
+    return found[np.searchsorted(found, places, "right")]
+
+
+def _stretches(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(text, hash, first window, number of windows)`` of the stretches under one hash."""
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    ends = np.cumsum(sizes)
+    hashes = window_hashes(b"".join(texts))
     if not len(hashes):
-        return hashes, np.empty(0, np.int64), np.empty(0, np.int64)
-    starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-    lengths = np.diff(np.r_[starts, len(hashes)])
-    if lengths.max() > STRETCH_WINDOWS:
+        return np.empty(0, np.int64), hashes, np.empty(0, np.int64), np.empty(0, np.int64)
+    owner = np.repeat(np.arange(len(texts)), sizes)[: len(hashes)]
+    whole = np.arange(WINDOW, len(hashes) + WINDOW) <= ends[owner]
+    opens = np.r_[True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])]
+    starts = np.flatnonzero(opens & whole)
+    lengths = _next(opens | ~whole, starts) - starts
+    if len(starts) and lengths.max() > STRETCH_WINDOWS:
         parts = -(-lengths // STRETCH_WINDOWS)
         within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        ends = np.repeat(starts + lengths, parts)
+        stops = np.repeat(starts + lengths, parts)
         starts = np.repeat(starts, parts) + within * STRETCH_WINDOWS
-        lengths = np.minimum(ends - starts, STRETCH_WINDOWS)
-    return hashes[starts], starts, lengths
+        lengths = np.minimum(stops - starts, STRETCH_WINDOWS)
+    owner = owner[starts]
+    return owner, hashes[starts], starts - (ends - sizes)[owner], lengths
 
 
 def _hash_counts(texts: DataFrame) -> DataFrame:
@@ -88,8 +121,14 @@ def _hash_counts(texts: DataFrame) -> DataFrame:
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            found = [np.unique(_stretches(text.as_py())[0]) for text in part.column(0)]
-            hashes, docs = np.unique(np.concatenate([*found, np.empty(0, np.uint64)]), return_counts=True)
+            found = [np.empty(0, np.uint64)]
+            for _, block in _blocks(part.column(0)):
+                owner, hashes, _, _ = _stretches(block)
+                order = np.argsort(hashes, kind="stable")
+                owner, hashes = owner[order], hashes[order]
+                again = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])
+                found.append(hashes[np.r_[True, ~again][: len(hashes)]])
+            hashes, docs = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(docs)], ["hash", "docs"])
 
     return texts.mapInArrow(batches, "hash long, docs long")
@@ -105,51 +144,89 @@ def _bitmap(hashes: DataFrame):
     return hashes.sparkSession.sparkContext.broadcast(bitmap)
 
 
-def _shared(text: bytes, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes], list[int]]:
-    """``(hashes, starts, bytes, digests)`` of the stretches whose hash is in ``bitmap``."""
-    hashes, starts, lengths = _stretches(text)
+def _repeated(texts: DataFrame):
+    """The bitmap of the hashes that occur in more than one of ``texts``."""
+    counts = _hash_counts(texts).groupBy("hash").agg(F.sum("docs").alias("docs"))
+    return _bitmap(counts.where(F.col("docs") > 1))
+
+
+def _in_bitmap(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """Which of ``hashes`` the bitmap holds."""
     slots = (hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-    kept = np.flatnonzero(bitmap[slots >> 3] >> (slots & 7) & 1)
-    starts, ends = starts[kept], (starts + lengths)[kept] + WINDOW - 1
-    pieces = [text[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
-    return hashes[kept].view(np.int64), starts, pieces, [xxhash.xxh3_64_intdigest(p) >> 1 for p in pieces]
+    return (bitmap[slots >> 3] >> (slots & 7) & 1).astype(bool)
+
+
+def _pieces(texts: DataFrame, bitmap) -> DataFrame:
+    """``(doc_id, at, piece, digest)`` of the parts of texts under hashes in ``bitmap``."""
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            rows = []
+            for row, block in _blocks(part.column(1)):
+                owner, hashes, starts, lengths = _stretches(block)
+                shared = _in_bitmap(hashes, bitmap.value)
+                follows = np.r_[False, shared[:-1] & (owner[1:] == owner[:-1])][: len(shared)]
+                cut = (hashes % np.uint64(PIECE_STRETCHES) == 0) | ~follows
+                firsts = np.flatnonzero(shared & cut)
+                # A piece ends where the next one starts or where the shared part does.
+                last = _next(~shared | cut, firsts) - 1
+                ends = (starts + lengths)[last] + WINDOW - 1
+                for i, a, b in zip(owner[firsts].tolist(), starts[firsts].tolist(), ends.tolist()):
+                    piece = block[i][a:b]
+                    rows.append((part.column(0)[row + i].as_py(), a, piece, xxhash.xxh3_128_digest(piece)))
+            if rows:
+                types = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+                columns = [pa.array(x, t) for x, t in zip(zip(*rows), types)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "at", "piece", "digest"])
+
+    return texts.mapInArrow(batches, "doc_id long, at long, piece binary, digest binary")
+
 
+def _shared(texts: list[bytes], bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes], list[int]]:
+    """``(texts, hashes, starts, bytes, digests)`` of the stretches whose hash is in ``bitmap``."""
+    owner, hashes, starts, lengths = _stretches(texts)
+    kept = np.flatnonzero(_in_bitmap(hashes, bitmap))
+    owner, starts, ends = owner[kept], starts[kept], (starts + lengths)[kept] + WINDOW - 1
+    found = [texts[i][a:b] for i, a, b in zip(owner.tolist(), starts.tolist(), ends.tolist())]
+    return owner, hashes[kept].view(np.int64), starts, found, [xxhash.xxh3_64_intdigest(p) >> 1 for p in found]
 
-def _distinct_stretches(texts: DataFrame, bitmap) -> DataFrame:
-    """``(hash, digest, doc_id, stretch)``: in each batch of texts every stretch once, with its earliest document."""
+
+def _distinct_stretches(pieces: DataFrame, bitmap) -> DataFrame:
+    """``(hash, digest, doc_id, stretch)``: in each batch of pieces every stretch once, with its earliest document."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             rows: dict[int, tuple] = {}
             # Later documents first, so that the earliest one stays.
-            order = np.argsort(part.column(0).to_numpy(zero_copy_only=False))[::-1]
-            for i in order.tolist():
-                key = part.column(0)[i].as_py()
-                hashes, _, pieces, digests = _shared(part.column(1)[i].as_py(), bitmap.value)
-                rows.update(zip(digests, zip(hashes.tolist(), digests, [key] * len(digests), pieces)))
+            part = part.sort_by([("doc_id", "descending")])
+            keys = part.column(0).to_numpy(zero_copy_only=False)
+            for row, block in _blocks(part.column(1)):
+                owner, hashes, _, found, digests = _shared(block, bitmap.value)
+                rows.update(zip(digests, zip(hashes.tolist(), digests, keys[row + owner].tolist(), found)))
             if rows:
                 types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
                 columns = [pa.array(x, t) for x, t in zip(zip(*rows.values()), types)]
                 yield pa.RecordBatch.from_arrays(columns, ["hash", "digest", "doc_id", "stretch"])
 
-    return texts.mapInArrow(batches, "hash long, digest long, doc_id long, stretch binary")
+    return pieces.mapInArrow(batches, "hash long, digest long, doc_id long, stretch binary")
 
 
-def _places(texts: DataFrame, bitmap) -> DataFrame:
+def _places(pieces: DataFrame, bitmap) -> DataFrame:
     """``(doc_id, at, windows, hash, digest)`` of every stretch that may be shared."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for key, text in zip(part.column(0).to_pylist(), part.column(1)):
-                hashes, starts, pieces, digests = _shared(text.as_py(), bitmap.value)
-                windows = np.fromiter(map(len, pieces), np.int32, len(pieces)) - np.int32(WINDOW - 1)
-                columns = [[key] * len(starts), starts, windows, hashes, digests]
+            keys, offsets = (part.column(i).to_numpy(zero_copy_only=False) for i in (0, 2))
+            for row, block in _blocks(part.column(1)):
+                owner, hashes, starts, found, digests = _shared(block, bitmap.value)
+                windows = np.fromiter(map(len, found), np.int32, len(found)) - np.int32(WINDOW - 1)
+                columns = [keys[row + owner], offsets[row + owner] + starts, windows, hashes, digests]
                 types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "at", "windows", "hash", "digest"]
                 )
 
-    return texts.mapInArrow(batches, "doc_id long, at long, windows int, hash long, digest long")
+    return pieces.mapInArrow(batches, "doc_id long, at long, windows int, hash long, digest long")
 
 
 class RunLengthIndex:
@@ -262,9 +339,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     body = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), body.alias("text"))
     named = texts.where(F.col("doc_id").isNotNull())
-    counts = _hash_counts(named.select("text")).groupBy("hash").agg(F.sum("docs").alias("docs"))
-    bitmap = _bitmap(counts.where(F.col("docs") > 1))
-    places = materialize(_places(named, bitmap))
+    pieces = materialize(_pieces(named, _repeated(named.select("text"))))
+    held = pieces.groupBy("digest").agg(F.min("doc_id").alias("doc"))
+    copied = pieces.select("doc_id", "at", "digest", F.length("piece").alias("size")).join(held, "digest").where("doc < doc_id")
+    fresh = materialize(pieces.join(held, "digest").where("doc = doc_id").select("doc_id", "piece", "at"))
+    places = materialize(_places(fresh, _repeated(fresh.select("piece"))))
     distinct = materialize(
         places.groupBy("hash", "digest").agg(F.min("doc_id").alias("doc"), F.max("windows").alias("windows"))
     )
@@ -272,20 +351,19 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     whole = F.array(F.struct(F.lit(0).alias("first"), (F.col("windows") - 1).alias("last"), "doc"))
     equal = distinct.join(differing, "hash", "left_anti").select("digest", whole.alias("matches"))
     # The bitmap lets some stretches through whose hash has equal ones only.
-    stretches = _distinct_stretches(named, _bitmap(differing)).join(differing, "hash", "left_semi")
-    spans = (
+    stretches = _distinct_stretches(fresh, _bitmap(differing)).join(differing, "hash", "left_semi")
+    matched = (
         places.select("doc_id", "at", "digest")
         .join(equal.union(_matches(stretches)), "digest")
         .select("doc_id", "at", F.explode("matches").alias("m"))
         .where(F.col("m.doc") < F.col("doc_id"))
-        .select(
-            "doc_id",
-            F.struct(
-                (F.col("at") + F.col("m.first")).alias("start"), (F.col("at") + F.col("m.last") + WINDOW).alias("end")
-            ).alias("span"),
-        )
+        .select("doc_id", F.col("at") + F.col("m.first"), F.col("at") + F.col("m.last") + WINDOW)
+    )
+    spans = (
+        copied.select("doc_id", F.col("at").alias("start"), (F.col("at") + F.col("size")).alias("end"))
+        .union(matched)
         .groupBy("doc_id")
-        .agg(F.collect_list("span").alias("spans"))
+        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
     return _cut(texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans"))
 
