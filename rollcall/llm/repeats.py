@@ -7,7 +7,7 @@ earlier document.  Work is spent where texts repeat:
    strings.  Equal windows have equal hashes, and neighbouring windows mostly
    share theirs, so a text needs one hash for about 14 bytes.  Hashes that occur
    in a single document settle their windows at once.
-2. What is left of a text is cut into pieces of some 450 windows where its own
+2. What is left of a text is cut into pieces of some 110 windows where its own
    hashes say so, which cuts copies alike.  A piece that an earlier document holds
    too goes as a whole.  The others are fresh: each different piece stays in its
    earliest document, so whatever an earlier document holds is still found there.
@@ -37,15 +37,15 @@ from rollcall.operators.ordering import materialize
 WINDOW = 50
 GRAM = 24
 # One in so many stretches starts a new piece.
-PIECE_STRETCHES = 32
+PIECE_STRETCHES = 8
 # Windows indexed together; the stretches of one hash are never divided.
 INDEXED_WINDOWS = 1 << 19
 # Texts are hashed together in blocks of about this many bytes.
 BLOCK_BYTES = 1 << 18
 # Longer stretches (of periodic text) are cut.
 STRETCH_WINDOWS = 256
-# The bitmap of shared hashes has 2 to this power bits: 16 MB.
-FILTER_BITS = 27
+# The bitmap of shared hashes has 2 to this power bits: 64 MB.
+FILTER_BITS = 29
 
 # A random value for each byte and a factor for each doubling of a string's length.
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
