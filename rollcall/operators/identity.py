@@ -22,17 +22,27 @@ from rollcall.plans import sqlterms as _q
 MAX_EDIT_DISTANCE = 2
 
 
+def _repeated(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose ``keys`` occur twice or more; nulls count as equal.
+
+    Counting combines before the shuffle, so lists are then built for repeated keys only.
+    """
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).alias("counts")
+    same = [F.col(f"rows.{k}").eqNullSafe(F.col(f"counts.{k}")) for k in keys]
+    return rows.alias("rows").join(counts, same, "left_semi")
+
+
 def parent_phone_conflicts(parents: DataFrame) -> DataFrame:
     """Cleaned primary phones held by two or more parent rows."""
     phones = parents.select(clean("phone_number").alias("phone"), "parent_id").where(F.col("phone").isNotNull())
     return (
-        phones.groupBy("phone")
+        _repeated(phones, "phone")
+        .groupBy("phone")
         .agg(
             F.count(F.lit(1)).alias("parent_count"),
             F.min("parent_id").alias("lowest_parent_id"),
             F.array_sort(F.collect_list("parent_id")).alias("parent_ids"),
         )
-        .where(F.col("parent_count") >= 2)
     )
 
 
@@ -42,13 +52,13 @@ def duplicate_child_records(children: DataFrame) -> DataFrame:
         F.col("name_key").isNotNull()
     )
     return (
-        rows.groupBy("parent_id", "name_key")
+        _repeated(rows, "parent_id", "name_key")
+        .groupBy("parent_id", "name_key")
         .agg(
             F.count(F.lit(1)).alias("child_count"),
             F.array_sort(F.collect_list("child_id")).alias("child_ids"),
             F.array_sort(F.collect_set(F.col("age").cast("bigint"))).alias("ages"),
         )
-        .where(F.col("child_count") >= 2)
     )
 
 
