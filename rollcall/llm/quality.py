@@ -4,14 +4,15 @@ A document is compared with a reference of each language, learned from the
 corpus itself: the share of each character class, and the share of each
 language's most common words.  Prose lies close to the reference of its own
 language; tables, shouted text and symbol noise lie far from every one.
-Everything is a column expression, so one pass over the text yields all counts.
+Everything is a column expression: one pass over the text finds each language's
+common words, and a second one yields all counts.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.ordering import materialize
@@ -22,13 +23,10 @@ from rollcall.operators.ordering import materialize
 CHARACTER_CLASSES = {"upper": r"[^\p{Lu}]+", "digit": r"[^0-9]+", "stop": r"[^.,;:]+"}
 NOISE = r"[^#*$%&|<>]+"
 
-# Frequent function words of each language.
-COMMON_WORDS = {
-    "en": "the of and to in is that for was with it as on be at by this are or an from",
-    "de": "der die und das den von zu mit sich des auf für ist im dem nicht ein eine als auch",
-    "fr": "le la les de des et un une en du que qui dans pour par sur au avec est pas",
-    "es": "el la los las de y en un una que del se por con no para al es su como",
-}
+# So many words of each language, those that most of its documents hold, are its common words.
+COMMON_WORDS = 20
+# A language with fewer documents has no reference: a few odd texts would be their own measure.
+MIN_REFERENCE_DOCS = 10
 
 # A document further than this from every language reference is rejected.
 MAX_DISTANCE = 0.3
@@ -83,20 +81,46 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW, _let(hashes, judged)).otherwise(F.lit(0))
 
 
-def quality_features(docs: DataFrame, text: str = "text") -> DataFrame:
+def common_words(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, list[str]]:
+    """The common words of each language that enough documents name.
+
+    A word counts once for each document that holds it, so a text that repeats
+    one adds no more than others.  Only words of letters alone are taken.
+    """
+    words = F.array_distinct(F.array_remove(F.split(F.col(text), _SPACE), ""))
+    # The empty word, which no text holds, counts the documents.
+    held = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(lang).alias("lang"), F.explode(F.array_append(words, F.lit(""))).alias("word")
+    )
+    counts = held.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    # One more than the common words, for the number of documents; a short list for each language.
+    top = counts.where(F.col("word").rlike(r"^[\p{L}\p{M}]*$")).withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS + 1)
+    found: dict[str, list[str]] = {}
+    documents: dict[str, int] = {}
+    for row in top.orderBy("lang", "rank").collect():
+        if row.word:
+            found.setdefault(row.lang, []).append(row.word)
+        else:
+            documents[row.lang] = row.n
+    return {x: words[:COMMON_WORDS] for x, words in found.items() if documents.get(x, 0) >= MIN_REFERENCE_DOCS}
+
+
+def quality_features(docs: DataFrame, common_words: dict[str, list[str]], text: str = "text") -> DataFrame:
     """``docs`` without its text, with one struct column ``features`` of counts.
 
-    A null text has no words and zero counts.
+    Words are counted for each language of ``common_words``.  A null text has no
+    words and zero counts.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    vocabulary = {w for words in COMMON_WORDS.values() for w in words.split()}
+    vocabulary = {w for listed in common_words.values() for w in listed}
 
     def counts(words: Column) -> Column:
         common = F.filter(words, lambda w: w.isin(*sorted(vocabulary)))
 
         def per_language(found: Column) -> list[Column]:
-            return [_number_in(found, common_words.split()) for common_words in COMMON_WORDS.values()]
+            return [_number_in(found, listed) for listed in common_words.values()]
 
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
@@ -118,13 +142,13 @@ def quality_features(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(*[c for c in docs.columns if c != text], features.alias("features"))
 
 
-def _histograms() -> tuple[list[Column], list[Column]]:
+def _histograms(languages: int) -> tuple[list[Column], list[Column]]:
     """Character-class counts and common-word counts, each with the rest as last cell."""
     classes = [F.col("features.classes")[i] for i in range(len(CHARACTER_CLASSES))]
     classes.append(F.col("features.n_symbols"))
     known = reduce(lambda a, b: a + b, classes)
-    common = [F.col("features.words.common")[i] for i in range(len(COMMON_WORDS))]
-    rest = F.col("features.words.n_words") - F.col("features.words.common")[len(COMMON_WORDS)]
+    common = [F.col("features.words.common")[i] for i in range(languages)]
+    rest = F.col("features.words.n_words") - F.col("features.words.common")[languages]
     return [*classes, F.greatest(F.col("features.words.chars") - known, F.lit(0))], [*common, rest]
 
 
@@ -151,33 +175,38 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> Da
     fewer than 20 words, or over 30 % of the words in repeated windows.  Others
     with at least 50 words are kept when their distance to the nearest language
     reference is at most ``MAX_DISTANCE``.  The distance is the larger of the
-    two histograms' Jensen-Shannon distances.  References sum the counts of all
-    documents that name a language and pass the base rules; a corpus without any
-    rejects nothing by distance.  Repeated rows are judged each on their own.
+    two histograms' Jensen-Shannon distances; for a document that names no language
+    with a reference it is that of the character classes alone, as its words can't
+    be known.  References sum the counts of all documents that name a
+    language and pass the base rules; a corpus without any rejects nothing by
+    distance.  Repeated rows are judged each on their own.
     """
-    feats = quality_features(docs.withColumn("__lang", F.col(lang)), text).transform(materialize)
+    known = common_words(docs, text, lang)
+    feats = quality_features(docs.withColumn("__lang", F.col(lang)), known, text).transform(materialize)
     n = F.col("features.words.n_words")
     repeated = F.col("features.words.n_repeat_words")
     base_failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
-    classes, common = _histograms()
+    classes, common = _histograms(len(known))
     by_lang = (
-        feats.where(~base_failed & F.col("__lang").isin(*COMMON_WORDS))
+        feats.where(~base_failed & F.col("__lang").isin(*known))
         .groupBy("__lang")
         .agg(
             _shares([F.sum(c) for c in classes]).alias("classes"),
             _shares([F.sum(c) for c in common]).alias("common"),
         )
     )
-    # One reference for each language that COMMON_WORDS names, so the list is short.
+    # One reference for each language, so the list is short.
     references = by_lang.agg(F.sort_array(F.collect_list(F.struct("__lang", "classes", "common")))).scalar()
     own = F.struct(_shares(classes).alias("classes"), _shares(common).alias("common"))
+    words_known = F.col("__lang").isin(*known)
     distance = _let(
         own,
         lambda d: F.array_min(
             F.transform(
                 F.col("__references"),
                 lambda r: F.greatest(
-                    _js_distance(d["classes"], r["classes"]), _js_distance(d["common"], r["common"])
+                    _js_distance(d["classes"], r["classes"]),
+                    F.when(words_known, _js_distance(d["common"], r["common"])).otherwise(0.0),
                 ),
             )
         ),

@@ -137,6 +137,17 @@ def test_quality_rejects_noise_and_keeps_prose(spark):
     assert {r.doc_id for r in rows if not r.kept} == set(range(40, 45))
 
 
+def test_quality_keeps_prose_of_every_language(spark):
+    """A third language with many documents has a reference; one with few is not judged by its words."""
+    polish = "nie jest się na że do to jak ale za przez przed rzeka kamień chmura zielony lampa okno stół pieśń".split()
+    finnish = "ja on ei että se hän oli mutta kun niin joki kivi pilvi vihreä lamppu ikkuna pöytä laulu silta kuin".split()
+    texts = [prose(i, 90) for i in range(40)] + [prose(i, 90, polish) for i in range(20)] + [prose(i, 90, finnish) for i in range(3)]
+    langs = ["en"] * 40 + ["pl"] * 20 + ["fi"] * 3
+    noise = [re.sub(" ", "### ", prose(i, 80, polish)) for i in range(3)]
+    rows = judge_quality(table(spark, texts + noise, lang=[*langs, "pl", "fi", "fi"])).collect()
+    assert {r.doc_id for r in rows if not r.kept} == {63, 64, 65}
+
+
 # Decontamination.
 
 
