@@ -1,7 +1,9 @@
 """The corpus pipeline: from raw documents to a weighted training mix.
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame, which is
-written as Parquet and read again as the next stage's documents.
+written as Parquet and read again as the next stage's documents.  The first stage
+gives each row a key of its own, by which all stages decide: ids may be missing
+or repeated.  The last stage takes the key off again.
 """
 
 from __future__ import annotations
@@ -14,26 +16,36 @@ from rollcall.llm.mixing import mix_sources
 from rollcall.llm.quality import judge_quality
 from rollcall.llm.secrets import redact_secrets
 from rollcall.llm.simhash import near_duplicate_groups
+from rollcall.operators.ordering import materialize
 from rollcall.session import scratch_folder
 
+# The column with each row's own key.
+ROW = "row_key"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    rejected = judge_quality(docs.select("doc_id", "text", "lang")).where(~F.col("kept"))
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti")
+    # Written before anything is decided, so that a row keeps its key.
+    docs = materialize(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    rejected = judge_quality(docs.select(ROW, "text", "lang")).where(~F.col("kept"))
+    return docs.join(rejected.select(ROW), ROW, "left_anti")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicate documents keep the one with the smallest id."""
-    groups = near_duplicate_groups(docs.select("doc_id", "text"))
-    others = groups.where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(others.select("doc_id"), "doc_id", "left_anti")
+    """Of each group of near-duplicate documents keep the one with the smallest id.
+
+    Rows without an id come last, and the row's key decides between equal ids.
+    """
+    groups = near_duplicate_groups(docs, doc_id=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = groups.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min_by(ROW, order).alias(ROW))
+    return docs.join(first.select(ROW), ROW, "left_semi")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold a passage of the table ``benchmark``."""
-    found = benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    found = benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), doc_id=ROW)
+    return docs.join(found.select(F.col("doc_id").alias(ROW)), ROW, "left_anti")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,8 +55,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents of the weighted mix, with the words taken from each and its first slot."""
-    mix = mix_sources(docs).where(F.col("taken") > 0)
-    return docs.drop(*[c for c in mix.columns if c != "doc_id"]).join(mix, "doc_id")
+    mix = mix_sources(docs, row_key=ROW).where(F.col("taken") > 0).drop("doc_id")
+    return docs.drop(*[c for c in mix.columns if c != ROW]).join(mix, ROW).drop(ROW)
 
 
 STAGES = [

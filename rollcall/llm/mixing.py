@@ -68,8 +68,11 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 def _placed(docs: DataFrame, shards: int) -> DataFrame:
     """Every document with its shard and its place in the shuffled order of its source's shard."""
-    shuffled = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit("order")), "doc_id", "size")
-    return docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))).select(
+    keys = [c for c in docs.columns if c not in ("doc_id", "source", "size")]
+    # Rows without an id are spread by their key, if they have one.
+    name = F.coalesce("doc_id", *keys)
+    shuffled = Window.partitionBy("source", "shard").orderBy(F.xxhash64(name, F.lit("order")), "doc_id", "size", *keys)
+    return docs.withColumn("shard", F.pmod(F.xxhash64(name), F.lit(shards))).select(
         "*",
         F.row_number().over(shuffled).alias("place"),
         F.coalesce(F.sum("size").over(_before(shuffled)), F.lit(0)).alias("start"),
@@ -114,7 +117,9 @@ def _schedule(targets: DataFrame) -> DataFrame:
     )
 
 
-def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+def mix_sources(
+    docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text", row_key: str | None = None
+) -> DataFrame:
     """One row per document with the words the mix takes from it.
 
     ``size`` is the document's number of words, ``source_size`` and ``target``
@@ -122,11 +127,14 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
     ``first_slot`` is the slot that first holds the document, null if none does.
     A null text has no words; documents without a source form one.  A block may
     end inside a document.  Repeated rows are documents of their own.  The order
-    depends on ids and sizes only, so reruns agree.
+    depends on ids and sizes only, so reruns agree.  ``row_key`` names a column of
+    whole numbers that comes back with each row, to tell rows apart whose ids are
+    missing or repeated.
     """
+    keys = [row_key] if row_key else []
     words = F.size(F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+"), ""))
     sized = materialize(
-        docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), words.cast("long").alias("size"))
+        docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), words.cast("long").alias("size"), *keys)
     )
     placed = materialize(_placed(sized, ceil(sized.count() / SHARD_ROWS) or 1))
     shards = placed.groupBy("source", "shard").agg(F.sum("size").alias("words"))
@@ -137,10 +145,10 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
     rows = (
         placed.join(offsets, placed["source"].eqNullSafe(offsets["of"]) & (placed["shard"] == offsets["in"]))
         .join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
-        .select("doc_id", "size", "source_no", "shard", "place", "quota", "source_size", "target",
+        .select("doc_id", *keys, "size", "source_no", "shard", "place", "quota", "source_size", "target",
                 (F.col("base") + F.col("start")).alias("start"))
     )
-    key = ["source_no", "shard", "place", "doc_id", "size", "source_size", "target"]
+    key = ["source_no", "shard", "place", "doc_id", *keys, "size", "source_size", "target"]
     # A document's words stand at one place in every pass over its source.
     passes = F.explode(F.sequence(F.lit(0), F.lit(MAX_PASSES - 1)))
     pieces = (
@@ -160,7 +168,7 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
         mixed.union(untouched)
         .groupBy(*key)
         .agg(F.sum("taken").alias("taken"), F.min("slot").alias("first_slot"))
-        .select("doc_id", "size", "source_size", "target", "taken", "first_slot")
+        .select("doc_id", *keys, "size", "source_size", "target", "taken", "first_slot")
     )
 
 
