@@ -15,7 +15,9 @@ earlier document.  Work is spent where texts repeat:
    earliest document holds every window first.  Where they differ, as at the ends
    of a shared passage, they are indexed: their suffixes are sorted to
    the window's depth, and the bytes before them (the Burrows-Wheeler transform)
-   are kept as runs with the document sampled at each run's ends.
+   are kept as runs with the document sampled at each run's ends.  A hash with very
+   many different stretches is divided over several indexes, and the earliest
+   document of each window is found among them all.
 4. The stretches stream through the index, which tells for each window the
    earliest document that holds it, and the matches are marked in the texts.
 """
@@ -38,8 +40,10 @@ WINDOW = 50
 GRAM = 24
 # One in so many stretches starts a new piece.
 PIECE_STRETCHES = 8
-# Windows indexed together; the stretches of one hash are never divided.
+# Windows indexed together; the stretches of one hash are divided only if it is crowded.
 INDEXED_WINDOWS = 1 << 19
+# A hash with more different stretches than this is crowded, and divided into parts of about this many.
+CROWD = 4096
 # Texts are hashed together in blocks of about this many bytes.
 BLOCK_BYTES = 1 << 18
 # Longer stretches (of periodic text) are cut.
@@ -306,6 +310,60 @@ def _matches(stretches: DataFrame) -> DataFrame:
     return by_hash.mapInArrow(batches, "digest long, matches array<struct<first:int,last:int,doc:long>>")
 
 
+def _crowded_matches(stretches: DataFrame, crowd: int) -> DataFrame:
+    """``(digest, matches)`` like :func:`_matches`, for hashes with ``n`` stretches, however many.
+
+    Each part's index gives every different window once, with its earliest document
+    there and its places; the smallest document over all parts then counts.
+    """
+
+    def indexed(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+        digests, docs, pieces = zip(*rows)
+        index, text = RunLengthIndex(list(pieces), np.array(docs, np.int64)), b"".join(pieces)
+        opening = index.first_run[index.rank]
+        order = np.argsort(opening, kind="stable")
+        ranked = opening[order]
+        heads = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
+        windows = [xxhash.xxh3_128_digest(text[p : p + WINDOW]) for p in index.positions[order[heads]].tolist()]
+        at = np.arange(len(order)) - np.repeat(np.cumsum(index.counts) - index.counts, index.counts)
+        owner = np.repeat(np.array(digests, np.int64), index.counts)
+        places = pa.StructArray.from_arrays([pa.array(owner[order]), pa.array(at[order].astype(np.int32))], ["digest", "at"])
+        ends = pa.array(np.r_[heads, len(order)].astype(np.int32))
+        columns = [pa.array(windows, pa.binary()), pa.array(index.sampled[0][ranked[heads]]), pa.ListArray.from_arrays(ends, places)]
+        return pa.RecordBatch.from_arrays(columns, ["window", "doc", "places"])
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, windows = [], 0
+        for part in parts:
+            for digest, doc, piece in zip(*(part.column(i).to_pylist() for i in range(3))):
+                # Sorted, a repeated stretch comes first with its earliest document.
+                if held and held[-1][0] == digest:
+                    continue
+                if windows >= INDEXED_WINDOWS:
+                    yield indexed(held)
+                    held, windows = [], 0
+                held.append((digest, doc, piece))
+                windows += len(piece) - WINDOW + 1
+        if held:
+            yield indexed(held)
+
+    salt = F.pmod("digest", F.ceil(F.col("n") / crowd))
+    dealt = stretches.withColumn("salt", salt).repartition("hash", "salt").sortWithinPartitions("hash", "digest", "doc_id")
+    windows = materialize(
+        dealt.select("digest", "doc_id", "stretch").mapInArrow(
+            batches, "window binary, doc long, places array<struct<digest:long,at:int>>"
+        )
+    )
+    earliest = windows.groupBy("window").agg(F.min("doc").alias("doc"))
+    return (
+        windows.select("window", "places")
+        .join(earliest, "window")
+        .select(F.explode("places").alias("p"), "doc")
+        .groupBy("p.digest")
+        .agg(F.collect_list(F.struct(F.col("p.at").alias("first"), F.col("p.at").alias("last"), "doc")).alias("matches"))
+    )
+
+
 def _cut(texts: DataFrame) -> DataFrame:
     """Remove the marked spans of ``(doc_id, text, spans)`` and describe what stays."""
 
@@ -328,7 +386,7 @@ def _cut(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(batches, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", crowd: int = CROWD) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept_sha256)``, one row per document.
 
     Texts count as UTF-8 bytes, a null one as empty, and matches stay within
@@ -347,14 +405,18 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     distinct = materialize(
         places.groupBy("hash", "digest").agg(F.min("doc_id").alias("doc"), F.max("windows").alias("windows"))
     )
-    differing = materialize(distinct.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("hash"))
+    differing = materialize(distinct.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
     whole = F.array(F.struct(F.lit(0).alias("first"), (F.col("windows") - 1).alias("last"), "doc"))
     equal = distinct.join(differing, "hash", "left_anti").select("digest", whole.alias("matches"))
+    calm, crowded = differing.where(F.col("n") <= crowd), differing.where(F.col("n") > crowd)
     # The bitmap lets some stretches through whose hash has equal ones only.
-    stretches = _distinct_stretches(fresh, _bitmap(differing)).join(differing, "hash", "left_semi")
+    settled = equal.union(_matches(_distinct_stretches(fresh, _bitmap(calm)).join(calm, "hash", "left_semi")))
+    if not crowded.isEmpty():
+        stretches = _distinct_stretches(fresh, _bitmap(crowded)).join(crowded, "hash")
+        settled = settled.union(_crowded_matches(stretches, crowd))
     matched = (
         places.select("doc_id", "at", "digest")
-        .join(equal.union(_matches(stretches)), "digest")
+        .join(settled, "digest")
         .select("doc_id", "at", F.explode("matches").alias("m"))
         .where(F.col("m.doc") < F.col("doc_id"))
         .select("doc_id", F.col("at") + F.col("m.first"), F.col("at") + F.col("m.last") + WINDOW)

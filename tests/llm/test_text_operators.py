@@ -77,7 +77,11 @@ def test_simhash_groups_equal_all_pairs(spark, texts, crowd):
 # Long repeats.
 
 
-def test_repeats_equal_brute_force(spark, texts):
+@pytest.mark.parametrize("crowd", [4096, 3])
+def test_repeats_equal_brute_force(spark, texts, crowd):
+    """One footer ends in other text each time; a crowd of 3 divides its stretches over several indexes."""
+    footer = "Read on for more of the news that our readers liked best this week: "
+    texts = [*texts, *[prose(200 + i, 12) + footer + prose(300 + i % 17, 9 + i % 5) for i in range(40)]]
     seen, want = set(), {}
     for i, text in enumerate(texts):
         body = (text or "").encode()
@@ -89,7 +93,7 @@ def test_repeats_equal_brute_force(spark, texts):
         kept = bytes(b for b, g in zip(body, gone) if not g)
         spans = len(re.findall(b"\1+", bytes(gone)))
         want[i] = (len(body), sum(gone), spans, hashlib.sha256(kept).hexdigest())
-    assert {r[0]: tuple(r)[1:] for r in remove_repeats(table(spark, texts)).collect()} == want
+    assert {r[0]: tuple(r)[1:] for r in remove_repeats(table(spark, texts), crowd=crowd).collect()} == want
 
 
 # Mixing.
