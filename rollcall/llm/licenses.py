@@ -5,6 +5,8 @@ the license templates.  A pair at word ``p`` of the document and word ``q`` of a
 template votes for the diagonal ``p - q``, where the template would start.  A
 phrase that stands word for word collects every vote on one diagonal; a notice
 with words added or left out spreads over neighbouring ones, which are merged.
+There a notice counts only where different word pairs of it stand close together:
+one pair that a text repeats is no evidence.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ NOTICES = {
 MIN_SHARE = 0.75
 # Diagonals up to this far apart belong to one place.
 MAX_SHIFT = 2
+# A notice's word pairs must lie within so many times its own length.
+MAX_STRETCH = 1.5
 
 _PAIR = (0, 1)
 
@@ -82,16 +86,31 @@ def license_marks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
         .join(F.broadcast(_templates(docs.sparkSession)), "pair", "left")
         .where(F.col("template").isNotNull() | F.col("pair").isNull())
     )
-    diagonals = hits.groupBy(
-        "doc_id", "template", "label", "exact", "pairs", F.when(F.col("template").isNotNull(), F.col("at") - F.col("q")).alias("start")
-    ).agg(F.count(F.lit(1)).alias("votes"), F.max(F.when(F.col("template").isNull(), F.col("at"))).alias("n_words"))
     in_order = Window.partitionBy("doc_id", "template").orderBy("start")
     opens = (F.col("start") - F.lag("start").over(in_order) > MAX_SHIFT).cast("int")
+    # The hits from each one to the end of the longest notice that could start there.
+    longest = int(MAX_STRETCH * max(len(notice.split()) for notice in NOTICES))
+    ahead = Window.partitionBy("doc_id", "template", "place").orderBy("at").rangeBetween(0, longest)
+    near = F.filter(
+        F.collect_set(F.when(~F.col("exact"), F.struct("at", "q"))).over(ahead),
+        lambda hit: hit["at"] < F.col("at") + MAX_STRETCH * F.col("pairs"),
+    )
+    diagonals = (
+        hits.withColumn("start", F.when(F.col("template").isNotNull(), F.col("at") - F.col("q")))
+        .withColumn("opens", F.coalesce(opens, F.lit(0)))
+        .withColumn("place", F.sum("opens").over(in_order))
+        .withColumn("held", F.size(F.array_distinct(F.transform(near, lambda hit: hit["q"]))))
+        .groupBy("doc_id", "template", "label", "exact", "pairs", "place", "start")
+        .agg(
+            F.count(F.lit(1)).alias("votes"),
+            F.max("held").alias("held"),
+            F.max(F.when(F.col("template").isNull(), F.col("at"))).alias("n_words"),
+        )
+    )
     places = (
-        diagonals.withColumn("place", F.sum(F.coalesce(opens, F.lit(0))).over(in_order))
-        .groupBy("doc_id", "template", "label", "exact", "pairs", "place")
+        diagonals.groupBy("doc_id", "template", "label", "exact", "pairs", "place")
         .agg(
-            F.sum("votes").alias("votes"),
+            F.max("held").alias("held"),
             F.count_if(F.col("votes") == F.col("pairs")).alias("whole"),
             F.min(F.when(F.col("votes") == F.col("pairs"), F.col("start"))).alias("first"),
             F.max(F.when(F.col("votes") == F.col("pairs"), F.col("start"))).alias("last"),
@@ -99,7 +118,7 @@ def license_marks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
         )
     )
     base = F.col("exact") & (F.col("whole") > 0)
-    share = F.least(F.col("votes") / F.col("pairs"), F.lit(1.0))
+    share = F.when(F.col("exact"), 1.0).otherwise(F.col("held") / F.col("pairs"))
     found = base | (~F.col("exact") & (share >= MIN_SHARE))
 
     def joined(condition):
