@@ -6,7 +6,9 @@ random: the encoding is inferred from the letters used, and for its alphabet
 * a chi-squared test asks whether all characters are equally frequent,
 * a serial-correlation test asks whether neighbours depend on each other,
 * a runs test asks whether capitals, small letters and digits alternate more
-  often than in written text.
+  often than in written text; base32 has hardly any small letters or digits, so
+  there the letters themselves are weighed: how much likelier they are in a random
+  draw than in written text.
 
 The first two must not contradict a random draw.  The last gives a p-value
 under the hypothesis of written text; the false-discovery rate over all tokens
@@ -16,6 +18,8 @@ longer token carries more evidence.  Everything is a column expression.
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +34,12 @@ TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 # Encodings from the narrowest alphabet to the widest, with the number of letters.
 ENCODINGS = ((r"^[0-9a-f]+$|^[0-9A-F]+$", 16), (r"^[A-Z2-7]+$", 32), (r"^[A-Za-z0-9+/_-]+$", 64))
 
+# Rough shares in percent of letters in capitals of European languages, and of each digit beside them.
+TEXT_LETTERS = {
+    "A": 8.5, "B": 1.5, "C": 3.2, "D": 4.0, "E": 13.0, "F": 1.3, "G": 1.7, "H": 3.0, "I": 7.5, "J": 0.7, "K": 1.3,
+    "L": 4.5, "M": 3.0, "N": 7.0, "O": 6.5, "P": 2.5, "Q": 0.6, "R": 6.5, "S": 6.5, "T": 6.5, "U": 4.0, "V": 1.5,
+    "W": 1.7, "X": 0.3, "Y": 1.2, "Z": 1.5, **dict.fromkeys("234567", 0.8),
+}
 # Share of neighbours of different kinds (capital, small, digit, sign) in written text.
 TEXT_SWITCHES = 0.15
 # Standard deviations beyond which a test contradicts a random draw.
@@ -116,8 +126,18 @@ def _randomness(value: Column) -> Column:
                 share > TEXT_SWITCHES, F.exp(-(n - 1) * (share * F.ln(share / TEXT_SWITCHES) + rest))
             ).otherwise(1.0)
 
+        def likelihood_ratio() -> Column:
+            # Text reaches a ratio of r with a chance of at most 1 / r (Markov's inequality).
+            total = sum(TEXT_LETTERS.values())
+            gains = {ord(c): log(total / (len(TEXT_LETTERS) * share)) for c, share in TEXT_LETTERS.items()}
+            first = min(gains)
+            listed = F.array(*[F.lit(gains.get(code, 0.0)) for code in range(first, max(gains) + 1)])
+            gain = F.aggregate(codes, F.lit(0.0), lambda s, c: s + F.get(listed, (c - first).cast("int")))
+            return F.exp(-F.greatest(gain, F.lit(0.0)))
+
+        evidence = F.when(alphabet == len(TEXT_LETTERS), likelihood_ratio()).otherwise(_let(switches, bound))
         random = (uniform < MAX_DEVIATION) & (F.abs(F.coalesce(_let(codes, serial), F.lit(99.0))) < MAX_DEVIATION)
-        return F.struct(_let(switches, bound).alias("p"), random.alias("random"))
+        return F.struct(evidence.alias("p"), random.alias("random"))
 
     return _let(F.filter(F.split(value, ""), lambda c: c != ""), of)
 
