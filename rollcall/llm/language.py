@@ -98,8 +98,9 @@ def _fit(likelihood: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]
 def proportions(text: bytes | None, likelihood: np.ndarray) -> np.ndarray:
     """Share of each language in ``text``: 0 for those outside its language set.
 
-    The set starts with the languages that hold a share after a first fit.  The
-    smallest is dropped as long as that costs less likelihood than the penalty.
+    The set starts with every language, and the smallest is dropped as long as that
+    costs less likelihood than the penalty.  Only a share of numerical zero, which
+    no likelihood depends on, is left out before.
     """
     cells, counts = np.unique(trigram_cells(text), return_counts=True)
     shares = np.zeros(len(likelihood))
@@ -107,9 +108,9 @@ def proportions(text: bytes | None, likelihood: np.ndarray) -> np.ndarray:
         shares[0] = 1.0
         return shares
     own, counts = likelihood[:, cells], counts.astype(float)
-    first, score = _fit(own, counts)
-    chosen = np.flatnonzero(first >= max(0.01, 0.5 / len(first)) if len(first) > 2 else first >= 0)
-    fitted, score = _fit(own[chosen], counts)
+    fitted, score = _fit(own, counts)
+    chosen = np.flatnonzero(fitted > 1e-9)
+    fitted = fitted[chosen]
     penalty = PENALTY * np.log(counts.sum() + 1)
     while len(chosen) > 1:
         fewer = np.delete(chosen, fitted.argmin())
