@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from rollcall.llm.tokens import WordHasher, gram_hashes
 from rollcall.operators.ordering import materialize
 
-# 1 marks a word that counts, 0 one that is ignored.
-SEED_MASKS = ("111010110111", "110111011011", "101101110111")
+# 1 marks a word that counts, 0 one that is ignored.  Wherever up to 3 words of a
+# passage are changed and 13 are not, or every sixth word is, one of these masks
+# fits between the changes.
+SEED_MASKS = ("11110111", "111010001011", "110100101011", "1100111101")
 # Words compared before and after a seed.
 MARGIN = 8
 # So many words around a hit must agree; shorter items are no evidence.
@@ -31,16 +33,17 @@ MIN_EQUAL_WORDS = 13
 # The bitmap has 2 to this power bits: 8 MB.
 FILTER_BITS = 26
 
-_SPAN = len(SEED_MASKS[0])
+_SPAN = max(map(len, SEED_MASKS))
 _OFFSETS = [tuple(i for i, bit in enumerate(mask) if bit == "1") for mask in SEED_MASKS]
-_SCHEMA = "id long, seed long, at int, around array<int>"
+_SCHEMA = "id long, seed long, at int, last int, around array<int>"
 
 
 def _seeds(rows: DataFrame, bitmap=None) -> DataFrame:
-    """``(id, seed, at, around)``: every seed of every text, where ``bitmap`` has it.
+    """``(id, seed, at, last, around)``: every seed of every text, where ``bitmap`` has it.
 
-    ``around`` holds a number for each word from ``MARGIN`` before the seed to
-    ``MARGIN`` after it, 0 beyond the ends of the text.
+    ``at`` and ``last`` are the seed's first and last word.  ``around`` holds a
+    number for each word from ``MARGIN`` before the seed to ``MARGIN`` after the
+    longest seed that starts there, 0 beyond the ends of the text.
     """
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,12 +59,12 @@ def _seeds(rows: DataFrame, bitmap=None) -> DataFrame:
                     if known is not None:
                         slots = (seeds >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                         at = np.flatnonzero(known[slots >> 3] >> (slots & 7) & 1)
-                    found.append((seeds[at], at))
-                seeds, at = (np.concatenate(x) for x in zip(*found))
+                    found.append((seeds[at], at, at + offsets[-1]))
+                seeds, at, last = (np.concatenate(x) for x in zip(*found))
                 if not len(seeds):
                     continue
                 numbers = (words >> np.uint64(33)).astype(np.int32) | 1
-                padded = np.pad(numbers, (MARGIN, MARGIN))
+                padded = np.pad(numbers, (MARGIN, MARGIN + _SPAN))
                 around = padded[at[:, None] + np.arange(_SPAN + 2 * MARGIN)]
                 ends = np.arange(0, around.size + 1, around.shape[1], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -69,9 +72,10 @@ def _seeds(rows: DataFrame, bitmap=None) -> DataFrame:
                         pa.array([key.as_py()] * len(at), pa.int64()),
                         pa.array(seeds.view(np.int64)),
                         pa.array(at.astype(np.int32)),
+                        pa.array(last.astype(np.int32)),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(around.ravel())),
                     ],
-                    ["id", "seed", "at", "around"],
+                    ["id", "seed", "at", "last", "around"],
                 )
 
     return rows.mapInArrow(batches, _SCHEMA)
@@ -111,6 +115,7 @@ def benchmark_passages(
         F.col("id").alias("doc_id"),
         "item_id",
         "at",
+        "last",
         F.aggregate(agree, F.lit(0), lambda n, x: n + x).alias("equal_words"),
     )
     return (
@@ -118,7 +123,7 @@ def benchmark_passages(
         .groupBy("doc_id", "item_id")
         .agg(
             F.min("at").alias("first_word"),
-            (F.max("at") + _SPAN - 1).alias("last_word"),
+            F.max("last").alias("last_word"),
             F.max("equal_words").alias("equal_words"),
         )
     )
