@@ -42,8 +42,16 @@ def made_up():
     return conversations
 
 
+@pytest.fixture
+def many_shards(spark):
+    """Keep small range partitions apart, so that openings reach over shard boundaries."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 @pytest.mark.parametrize("block_turns, tree_turns", [(4096, 1 << 19), (10, 12)])
-def test_nodes_equal_those_of_a_trie_built_turn_by_turn(spark, block_turns, tree_turns):
+def test_nodes_equal_those_of_a_trie_built_turn_by_turn(spark, many_shards, block_turns, tree_turns):
     conversations = made_up()
     rows = [
         (conv, None if at == 0 else at, role or None, text or None, "x", 1)
