@@ -107,7 +107,7 @@ def common_words(docs: DataFrame, text: str = "text", lang: str = "lang") -> dic
 
 
 def quality_features(docs: DataFrame, common_words: dict[str, list[str]], text: str = "text") -> DataFrame:
-    """``docs`` without its text, with one struct column ``features`` of counts.
+    """``docs`` without its text, with one struct column ``__features`` of counts.
 
     Words are counted for each language of ``common_words``.  A null text has no
     words and zero counts.
@@ -139,17 +139,17 @@ def quality_features(docs: DataFrame, common_words: dict[str, list[str]], text:
             *[F.char_length(F.regexp_replace(body, c, "")).cast("long") for c in CHARACTER_CLASSES.values()]
         ).alias("classes"),
     )
-    return docs.select(*[c for c in docs.columns if c != text], features.alias("features"))
+    return docs.select(*[c for c in docs.columns if c != text], features.alias("__features"))
 
 
 def _histograms(languages: int) -> tuple[list[Column], list[Column]]:
     """Character-class counts and common-word counts, each with the rest as last cell."""
-    classes = [F.col("features.classes")[i] for i in range(len(CHARACTER_CLASSES))]
-    classes.append(F.col("features.n_symbols"))
+    classes = [F.col("__features.classes")[i] for i in range(len(CHARACTER_CLASSES))]
+    classes.append(F.col("__features.n_symbols"))
     known = reduce(lambda a, b: a + b, classes)
-    common = [F.col("features.words.common")[i] for i in range(languages)]
-    rest = F.col("features.words.n_words") - F.col("features.words.common")[languages]
-    return [*classes, F.greatest(F.col("features.words.chars") - known, F.lit(0))], [*common, rest]
+    common = [F.col("__features.words.common")[i] for i in range(languages)]
+    rest = F.col("__features.words.n_words") - F.col("__features.words.common")[languages]
+    return [*classes, F.greatest(F.col("__features.words.chars") - known, F.lit(0))], [*common, rest]
 
 
 def _shares(cells: list[Column]) -> Column:
@@ -168,27 +168,17 @@ def _js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
 
 
-def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """One row per document with its counts, its distance and the verdict ``kept``.
+def _judged(feats: DataFrame, known: dict[str, list[str]], counted: DataFrame) -> DataFrame:
+    """``feats`` with the columns ``verdict``, a struct of counts, distance and verdict.
 
-    The input's other columns stay; ``text`` does not.  ``base_failed`` marks
-    fewer than 20 words, or over 30 % of the words in repeated windows.  Others
-    with at least 50 words are kept when their distance to the nearest language
-    reference is at most ``MAX_DISTANCE``.  The distance is the larger of the
-    two histograms' Jensen-Shannon distances; for a document that names no language
-    with a reference it is that of the character classes alone, as its words can't
-    be known.  References sum the counts of all documents that name a
-    language and pass the base rules; a corpus without any rejects nothing by
-    distance.  Repeated rows are judged each on their own.
+    ``counted`` holds the features of the whole corpus, from which the references are summed.
     """
-    known = common_words(docs, text, lang)
-    feats = quality_features(docs.withColumn("__lang", F.col(lang)), known, text).transform(materialize)
-    n = F.col("features.words.n_words")
-    repeated = F.col("features.words.n_repeat_words")
+    n = F.col("__features.words.n_words")
+    repeated = F.col("__features.words.n_repeat_words")
     base_failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
     classes, common = _histograms(len(known))
     by_lang = (
-        feats.where(~base_failed & F.col("__lang").isin(*known))
+        counted.where(~base_failed & F.col("__lang").isin(*known))
         .groupBy("__lang")
         .agg(
             _shares([F.sum(c) for c in classes]).alias("classes"),
@@ -211,20 +201,50 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> Da
             )
         ),
     )
-    judged = feats.withColumn("__references", references).withColumn("__distance", distance)
     far = (n >= MIN_JUDGED_WORDS) & F.coalesce(F.col("__distance") > MAX_DISTANCE, F.lit(False))
-    added = {
-        "n_words": n,
-        "word_chars": F.col("features.words.chars"),
-        "n_symbols": F.col("features.n_symbols"),
-        "n_dup_lines": F.col("features.n_dup_lines"),
-        "n_repeat_words": repeated,
-        "base_failed": base_failed,
-        "kept": ~base_failed & ~far,
-        "distance": F.col("__distance"),
-    }
-    kept = [c for c in docs.columns if c != text and c not in added]
-    return judged.select(*kept, *[c.alias(name) for name, c in added.items()])
+    verdict = F.struct(
+        n.alias("n_words"),
+        F.col("__features.words.chars").alias("word_chars"),
+        F.col("__features.n_symbols").alias("n_symbols"),
+        F.col("__features.n_dup_lines").alias("n_dup_lines"),
+        repeated.alias("n_repeat_words"),
+        base_failed.alias("base_failed"),
+        (~base_failed & ~far).alias("kept"),
+        F.col("__distance").alias("distance"),
+    )
+    return feats.withColumn("__references", references).withColumn("__distance", distance).withColumn("__verdict", verdict)
+
+
+def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """One row per document with its counts, its distance and the verdict ``kept``.
+
+    The input's other columns stay, unless a result has their name; ``text`` does not.
+    ``base_failed`` marks fewer than 20 words, or over 30 % of the words in repeated
+    windows.  Others with at least 50 words are kept when their distance to the nearest
+    language reference is at most ``MAX_DISTANCE``.  The distance is the larger of the
+    two histograms' Jensen-Shannon distances; for a document that names no language
+    with a reference it is that of the character classes alone, as its words can't
+    be known.  References sum the counts of all documents that name a
+    language and pass the base rules; a corpus without any rejects nothing by
+    distance.  Repeated rows are judged each on their own.
+    """
+    known = common_words(docs, text, lang)
+    feats = quality_features(docs.withColumn("__lang", F.col(lang)), known, text).transform(materialize)
+    judged = _judged(feats, known, feats)
+    results = judged.select("__verdict.*").columns
+    return judged.select(*[c for c in docs.columns if c != text and c not in results], "__verdict.*")
+
+
+def good_documents(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns.
+
+    Texts are neither shuffled nor written: one pass sums up the references, and
+    a second one judges each row where it is read.
+    """
+    known = common_words(docs, text, lang)
+    named = docs.select(F.struct("*").alias("__row"), F.col(lang).alias("__lang"), F.col(text).alias("__text"))
+    feats = quality_features(named, known, "__text")
+    return _judged(feats, known, feats.drop("__row")).where("__verdict.kept").select("__row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
