@@ -13,13 +13,13 @@ earlier document.  Work is spent where texts repeat:
    earliest document, so whatever an earlier document holds is still found there.
 3. In the fresh pieces, stretches of windows under a shared hash are mostly equal, and then their
    earliest document holds every window first.  Where they differ, as at the ends
-   of a shared passage, they are indexed: their suffixes are sorted to
-   the window's depth, and the bytes before them (the Burrows-Wheeler transform)
-   are kept as runs with the document sampled at each run's ends.  A hash with very
-   many different stretches is divided over several indexes, and the earliest
-   document of each window is found among them all.
-4. The stretches stream through the index, which tells for each window the
-   earliest document that holds it, and the matches are marked in the texts.
+   of a shared passage, they are indexed: their suffixes are sorted, and the bytes
+   before them (the Burrows-Wheeler transform) are kept as runs with the documents
+   sampled at each run's ends.  A hash with very many different stretches is divided
+   over several indexes, and the earliest document of each window is found among them all.
+4. The stretches stream through the index from their last byte to their first.  Each step
+   follows the transform by one byte and tells whether the match is still a window long,
+   and which document holds it first.  The matches are marked in the texts.
 """
 
 from __future__ import annotations
@@ -48,8 +48,13 @@ CROWD = 4096
 BLOCK_BYTES = 1 << 18
 # Longer stretches (of periodic text) are cut.
 STRETCH_WINDOWS = 256
-# The bitmap of shared hashes has 2 to this power bits: 64 MB.
-FILTER_BITS = 29
+# One hash stands for about so many bytes of text.
+HASH_BYTES = 14
+# The bitmap of shared hashes has four to eight bits for each hash of the corpus, and at most
+# 2 to this power (128 MB).  With more hashes it lets more through, which costs time only.
+FILTER_BITS = 30
+# Hashes are counted in pages of at most about this many.
+PAGE_HASHES = 1 << 18
 
 # A random value for each byte and a factor for each doubling of a string's length.
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -120,10 +125,23 @@ def _stretches(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return owner, hashes[starts], starts - (ends - sizes)[owner], lengths
 
 
-def _hash_counts(texts: DataFrame) -> DataFrame:
-    """``(hash, docs)``: in how many documents of a batch each hash occurs."""
+def _power(n: int) -> int:
+    """The smallest power of two, as an exponent, that is at least ``n``."""
+    return max(n - 1, 0).bit_length()
 
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _repeated(texts: DataFrame):
+    """The broadcast bitmap of the hashes that occur in more than one of ``texts``.
+
+    Each hash has its place in the bitmap.  Hashes travel as pages, each for one stretch of
+    places, with 32 bits of every hash: once for one document of a batch, and twice for more.
+    """
+    n = (texts.agg(F.sum(F.octet_length(texts.columns[0]))).first()[0] or 0) // HASH_BYTES + 1
+    bits = min(max(_power(4 * n), 16), FILTER_BITS)
+    pages = min(_power(-(-n // PAGE_HASHES)), bits - 3)
+    inner = np.uint64(bits - pages)
+
+    def listed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             found = [np.empty(0, np.uint64)]
             for _, block in _blocks(part.column(0)):
@@ -132,31 +150,63 @@ def _hash_counts(texts: DataFrame) -> DataFrame:
                 owner, hashes = owner[order], hashes[order]
                 again = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])
                 found.append(hashes[np.r_[True, ~again][: len(hashes)]])
-            hashes, docs = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(docs)], ["hash", "docs"])
+            hashes = np.concatenate(found)
+            page = hashes >> inner & np.uint64((1 << pages) - 1)
+            # The place in the page, and above it as many further bits as make 32.
+            rest = hashes & np.uint64((1 << int(inner)) - 1) | hashes >> np.uint64(bits) << inner
+            hashes = np.sort(page << np.uint64(32) | rest & np.uint64(0xFFFFFFFF))
+            hashes = hashes[np.r_[True, True, hashes[2:] != hashes[:-2]][: len(hashes)]]
+            page = (hashes >> np.uint64(32)).astype(np.int64)
+            cuts = np.flatnonzero(np.r_[True, page[1:] != page[:-1]][: len(page)])
+            slices = np.split(hashes.astype(np.uint32), cuts[1:]) if len(cuts) else []
+            columns = [pa.array(page[cuts]), pa.array([x.tobytes() for x in slices], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["page", "hashes"])
+
+    def shared(held: list[bytes]) -> bytes:
+        """The page's part of the bitmap."""
+        hashes = np.sort(np.frombuffer(b"".join(held), np.uint32))
+        twice = hashes[1:][hashes[1:] == hashes[:-1]]
+        flags = np.zeros(1 << (bits - pages), bool)
+        flags[twice & np.uint32(len(flags) - 1)] = True
+        return np.packbits(flags, bitorder="little").tobytes()
+
+    def counted(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        page, held = None, []
+        for part in parts:
+            done = []
+            for number, hashes in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                if number != page and held:
+                    done.append((page, shared(held)))
+                    held = []
+                page = number
+                held.append(hashes)
+            if done:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], ["page", "bits"])
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array([page]), pa.array([shared(held)])], ["page", "bits"])
 
-    return texts.mapInArrow(batches, "hash long, docs long")
+    lists = texts.mapInArrow(listed, "page long, hashes binary").repartition("page").sortWithinPartitions("page")
+    bitmap = np.zeros(1 << (bits - 3), np.uint8)
+    size = len(bitmap) >> pages
+    for page, found in lists.mapInArrow(counted, "page long, bits binary").toLocalIterator():
+        bitmap[page * size : (page + 1) * size] = np.frombuffer(found, np.uint8)
+    return texts.sparkSession.sparkContext.broadcast(bitmap)
 
 
 def _bitmap(hashes: DataFrame):
-    """The broadcast bitmap of the low bits of ``hashes``; it only saves work."""
-    slot = F.col("hash").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    """The broadcast bitmap of ``hashes``; it only saves work."""
+    bits = min(max(_power(8 * hashes.count()), 16), FILTER_BITS)
+    slot = F.col("hash").bitwiseAND(F.lit((1 << bits) - 1))
     pages = hashes.groupBy(F.shiftright(slot, 15)).agg(F.bitmap_construct_agg(slot.bitwiseAND(F.lit(32767)))).toLocalIterator()
-    bitmap = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    for page, bits in pages:
-        bitmap[page * 4096 : (page + 1) * 4096] = np.frombuffer(bits, np.uint8)
+    bitmap = np.zeros(1 << (bits - 3), np.uint8)
+    for page, found in pages:
+        bitmap[page * 4096 : (page + 1) * 4096] = np.frombuffer(found, np.uint8)
     return hashes.sparkSession.sparkContext.broadcast(bitmap)
 
 
-def _repeated(texts: DataFrame):
-    """The bitmap of the hashes that occur in more than one of ``texts``."""
-    counts = _hash_counts(texts).groupBy("hash").agg(F.sum("docs").alias("docs"))
-    return _bitmap(counts.where(F.col("docs") > 1))
-
-
 def _in_bitmap(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     """Which of ``hashes`` the bitmap holds."""
-    slots = (hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+    slots = (hashes & np.uint64(8 * len(bitmap) - 1)).astype(np.int64)
     return (bitmap[slots >> 3] >> (slots & 7) & 1).astype(bool)
 
 
@@ -236,46 +286,86 @@ def _places(pieces: DataFrame, bitmap) -> DataFrame:
 class RunLengthIndex:
     """Run-compressed transform of stretches, with documents sampled at run ends.
 
-    Suffixes are sorted by their first 50 bytes and then by document.  A run is a
-    stretch of equal bytes before the suffixes of one window; its samples are the
-    documents at its two ends.  The first run of a window starts with the
-    earliest document that holds it.
+    Suffixes are sorted by their first 49 bytes, then by the byte before them and by
+    document.  Suffixes that begin alike form a group, and a run is a stretch of
+    equal bytes before the suffixes of one group.  Such a byte and the 49 after it
+    are a window, so the first sample of a run is the earliest document that holds it.
+    Each run also knows the group of the suffixes that start one byte earlier, where the
+    search goes on.
     """
 
     def __init__(self, stretches: list[bytes], docs: np.ndarray) -> None:
         text = np.frombuffer(b"".join(stretches) + bytes(8), np.uint8)
         sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
-        self.counts = sizes - WINDOW + 1
-        firsts = np.cumsum(sizes) - sizes
-        self.positions = np.arange(self.counts.sum()) + np.repeat(
-            firsts - (np.cumsum(self.counts) - self.counts), self.counts
-        )
-        owner = np.repeat(docs, self.counts)
-        words = np.lib.stride_tricks.sliding_window_view(text, 8)
+        suffixes = sizes - WINDOW + 2
+        firsts = np.cumsum(suffixes) - suffixes
+        within = np.arange(suffixes.sum()) - np.repeat(firsts, suffixes)
+        positions = within + np.repeat(np.cumsum(sizes) - sizes, suffixes)
+        owner = np.repeat(docs, suffixes)
+        before = np.where(within == 0, 256, text[positions - 1].astype(np.int64))
         # Eight bytes at a time as numbers; the last word overlaps the one before.
+        words = np.lib.stride_tricks.sliding_window_view(text, 8)
         keys = [
-            np.ascontiguousarray(words[self.positions + k]).view(">u8").ravel().astype(np.uint64)
-            for k in [*range(0, WINDOW - 8, 8), WINDOW - 8]
+            np.ascontiguousarray(words[positions + k]).view(">u8").ravel().astype(np.uint64)
+            for k in [*range(0, WINDOW - 9, 8), WINDOW - 9]
         ]
-        order = np.lexsort([owner, *reversed(keys)])
-        differs = np.zeros(len(order), bool)
-        differs[:1] = True
+        order = np.lexsort([owner, before, *reversed(keys)])
+        opens = np.zeros(len(order), bool)
+        opens[:1] = True
         for key in keys:
             ranked = key[order]
-            differs[1:] |= ranked[1:] != ranked[:-1]
-        before = np.where(np.isin(self.positions, firsts), 0, text[self.positions - 1])[order]
-        heads = np.flatnonzero(differs | np.r_[True, before[1:] != before[:-1]][: len(order)])
-        self.bytes, self.lengths = before[heads], np.diff(np.r_[heads, len(order)])
-        self.sampled = np.stack([owner[order[heads]], owner[order[heads + self.lengths - 1]]])
-        opens = np.flatnonzero(differs[heads])
-        self.first_run = np.repeat(opens, np.diff(np.r_[opens, len(heads)]))
-        self.rank = np.empty(len(order), np.int64)
-        self.rank[order] = np.repeat(np.arange(len(heads)), self.lengths)
-
-    def earliest(self) -> list[np.ndarray]:
-        """For each stretch, the earliest document that holds each of its windows."""
-        found = self.sampled[0][self.first_run[self.rank]]
-        return np.split(found, np.cumsum(self.counts)[:-1])
+            opens[1:] |= ranked[1:] != ranked[:-1]
+        groups = np.cumsum(opens) - 1
+        #: The 49 bytes of each group, in order.
+        self.beginnings = _strings(text, positions[order[opens]])
+        before, owner = before[order], owner[order]
+        heads = np.flatnonzero(opens | np.r_[True, before[1:] != before[:-1]][: len(order)])
+        self.bytes, self.groups = before[heads], groups[heads]
+        self.lengths = np.diff(np.r_[heads, len(order)])
+        self.sampled = np.stack([owner[heads], owner[heads + self.lengths - 1]])
+        group_of = np.empty(len(order), np.int64)
+        group_of[order] = groups
+        # A run of stretch starts leads nowhere, and no byte of a text asks for it.
+        self.onward = group_of[order[heads] - 1]
+
+    def runs(self, stretches: list[bytes]) -> np.ndarray:
+        """For each window of each stretch, one after the other, its run, or -1 where no stretch of the index holds it."""
+        text = np.frombuffer(b"".join(stretches), np.uint8)
+        sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
+        counts = np.maximum(sizes - WINDOW + 1, 0)
+        starts, outputs = np.cumsum(sizes) - sizes, np.cumsum(counts) - counts
+        found = np.full(counts.sum(), -1)
+        codes = self.groups * 257 + self.bytes
+        group = np.full(len(stretches), -1)
+        active, step = np.flatnonzero(counts), 0
+        while len(active):
+            at = counts[active] - 1 - step
+            # A search starts, or starts anew after a mismatch, with the 49 bytes after the next one.
+            lost = group[active] < 0
+            if lost.any():
+                wanted = _strings(text, (starts[active] + at + 1)[lost])
+                place = np.minimum(np.searchsorted(self.beginnings, wanted), len(self.beginnings) - 1)
+                group[active[lost]] = np.where(self.beginnings[place] == wanted, place, -1)
+            code = group[active] * 257 + text[starts[active] + at]
+            run = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
+            held = (group[active] >= 0) & (codes[run] == code)
+            found[outputs[active] + at] = np.where(held, run, -1)
+            group[active] = np.where(held, self.onward[run], -1)
+            step += 1
+            active = active[counts[active] > step]
+        return found
+
+    def earliest(self, stretches: list[bytes]) -> list[np.ndarray]:
+        """For each window of each stretch the earliest document that holds it, or -1 where none does."""
+        run = self.runs(stretches)
+        counts = [max(len(s) - WINDOW + 1, 0) for s in stretches]
+        return np.split(np.where(run >= 0, self.sampled[0][run], -1), np.cumsum(counts)[:-1])
+
+
+def _strings(text: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The 49 bytes from each of ``positions``, as strings that sort by byte."""
+    taken = np.lib.stride_tricks.sliding_window_view(text, WINDOW - 1)[positions]
+    return np.ascontiguousarray(taken).view(f"S{WINDOW - 1}").ravel()
 
 
 def _matches(stretches: DataFrame) -> DataFrame:
@@ -284,7 +374,7 @@ def _matches(stretches: DataFrame) -> DataFrame:
     def matched(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         digests, docs, pieces = zip(*rows)
         found = []
-        for docs_of in RunLengthIndex(list(pieces), np.array(docs, np.int64)).earliest():
+        for docs_of in RunLengthIndex(list(pieces), np.array(docs, np.int64)).earliest(list(pieces)):
             cuts = np.flatnonzero(np.r_[True, docs_of[1:] != docs_of[:-1]])
             ends = np.r_[cuts[1:], len(docs_of)] - 1
             found.append([{"first": a, "last": b, "doc": d} for a, b, d in zip(cuts.tolist(), ends.tolist(), docs_of[cuts].tolist())])
@@ -319,14 +409,19 @@ def _crowded_matches(stretches: DataFrame, crowd: int) -> DataFrame:
 
     def indexed(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         digests, docs, pieces = zip(*rows)
-        index, text = RunLengthIndex(list(pieces), np.array(docs, np.int64)), b"".join(pieces)
-        opening = index.first_run[index.rank]
-        order = np.argsort(opening, kind="stable")
-        ranked = opening[order]
+        index = RunLengthIndex(list(pieces), np.array(docs, np.int64))
+        run = index.runs(list(pieces))
+        counts = np.fromiter(map(len, pieces), np.int64, len(pieces)) - WINDOW + 1
+        order = np.argsort(run, kind="stable")
+        ranked = run[order]
         heads = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
-        windows = [xxhash.xxh3_128_digest(text[p : p + WINDOW]) for p in index.positions[order[heads]].tolist()]
-        at = np.arange(len(order)) - np.repeat(np.cumsum(index.counts) - index.counts, index.counts)
-        owner = np.repeat(np.array(digests, np.int64), index.counts)
+        at = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
+        holder = np.repeat(np.arange(len(pieces)), counts)
+        windows = [
+            xxhash.xxh3_128_digest(pieces[i][a : a + WINDOW])
+            for i, a in zip(holder[order[heads]].tolist(), at[order[heads]].tolist())
+        ]
+        owner = np.array(digests, np.int64)[holder]
         places = pa.StructArray.from_arrays([pa.array(owner[order]), pa.array(at[order].astype(np.int32))], ["digest", "at"])
         ends = pa.array(np.r_[heads, len(order)].astype(np.int32))
         columns = [pa.array(windows, pa.binary()), pa.array(index.sampled[0][ranked[heads]]), pa.ListArray.from_arrays(ends, places)]
@@ -397,11 +492,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     body = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), body.alias("text"))
     named = texts.where(F.col("doc_id").isNotNull())
-    pieces = materialize(_pieces(named, _repeated(named.select("text"))))
+    repeated = _repeated(named.select("text"))
+    pieces = materialize(_pieces(named, repeated))
+    repeated.destroy()
     held = pieces.groupBy("digest").agg(F.min("doc_id").alias("doc"))
     copied = pieces.select("doc_id", "at", "digest", F.length("piece").alias("size")).join(held, "digest").where("doc < doc_id")
     fresh = materialize(pieces.join(held, "digest").where("doc = doc_id").select("doc_id", "piece", "at"))
-    places = materialize(_places(fresh, _repeated(fresh.select("piece"))))
+    repeated = _repeated(fresh.select("piece"))
+    places = materialize(_places(fresh, repeated))
+    repeated.destroy()
     distinct = materialize(
         places.groupBy("hash", "digest").agg(F.min("doc_id").alias("doc"), F.max("windows").alias("windows"))
     )
@@ -410,10 +509,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     equal = distinct.join(differing, "hash", "left_anti").select("digest", whole.alias("matches"))
     calm, crowded = differing.where(F.col("n") <= crowd), differing.where(F.col("n") > crowd)
     # The bitmap lets some stretches through whose hash has equal ones only.
-    settled = equal.union(_matches(_distinct_stretches(fresh, _bitmap(calm)).join(calm, "hash", "left_semi")))
+    listed = _bitmap(calm)
+    found = materialize(_matches(_distinct_stretches(fresh, listed).join(calm, "hash", "left_semi")))
+    listed.destroy()
+    settled = equal.union(found)
     if not crowded.isEmpty():
-        stretches = _distinct_stretches(fresh, _bitmap(crowded)).join(crowded, "hash")
-        settled = settled.union(_crowded_matches(stretches, crowd))
+        listed = _bitmap(crowded)
+        stretches = _distinct_stretches(fresh, listed).join(crowded, "hash")
+        settled = settled.union(materialize(_crowded_matches(stretches, crowd)))
+        listed.destroy()
     matched = (
         places.select("doc_id", "at", "digest")
         .join(settled, "digest")
