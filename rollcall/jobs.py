@@ -16,10 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import changes as change_log
 from rollcall.operators import identity, quality
-from rollcall.plans import approx, forecast, forms, history, loads, migration, reports, weekly
+from rollcall.plans import approx, as_of, daily_state, forecast, forms, history, loads, migration, reports, weekly
 from rollcall.session import run_folder
 from rollcall.streaming import forms_stream
-from rollcall.sources.files import export_csv, read_parquet, write_parquet
+from rollcall.schemas import ATTENDANCE
+from rollcall.sources.files import (
+    export_csv,
+    read_parquet,
+    read_partitioned_attendance,
+    write_parquet,
+    write_partitioned_attendance,
+)
 from rollcall.sources.landing import decode_form_exports
 from rollcall.sources.tables import Tables
 from rollcall.sources.workbooks import decode_workbooks
@@ -536,3 +543,27 @@ def rule_violation_summary(spark: SparkSession, folder: str) -> DataFrame:
 def off_sunday_attendance(spark: SparkSession, folder: str) -> DataFrame:
     """Attendance dated off a Sunday, with the Sunday before it as the likely intended date."""
     return quality.off_sunday_attendance(Tables(spark, folder).attendance)
+
+
+# Stored state and history ---------------------------------------------------
+
+def dashboard_from_daily_state(spark: SparkSession, folder: str, recent_weeks: int = 4) -> DataFrame:
+    """Different children per week, per service and over 4 and 52 weeks, from stored daily state.
+
+    Attendance is stored by date.  The state first covers all but the recent weeks, whose dates
+    a refresh then adds, as after a load.
+    """
+    out = run_folder(spark, "daily-state")
+    write_partitioned_attendance(Tables(spark, folder).attendance, f"{out}/attendance")
+    stored = read_partitioned_attendance(spark, f"{out}/attendance", ATTENDANCE)
+    # One row per calendar date.
+    dates = sorted(r[0] for r in stored.select("attendance_date").distinct().collect())
+    recent = [d for d in dates if (dates[-1] - d).days < 7 * recent_weeks]
+    daily_state.refresh_state(stored, f"{out}/state", dates[: len(dates) - len(recent)])
+    return daily_state.dashboard(daily_state.refresh_state(stored, f"{out}/state", recent))
+
+
+def registry_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every attendance with the child's details as they stood on that day."""
+    t = Tables(spark, folder)
+    return as_of.registry_as_of(t.attendance, t.children, t.admin_changes, run_folder(spark, "child-versions"))

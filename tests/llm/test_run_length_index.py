@@ -32,7 +32,7 @@ def test_each_window_finds_its_earliest_document():
 
 
 def test_answers_come_from_the_transform():
-    stretches, docs = made_up(3, 30), np.arange(30)
+    stretches, docs = made_up(3, 90), np.arange(90)
     index = RunLengthIndex(stretches, docs)
     assert index.lengths.sum() == sum(len(s) - WINDOW + 2 for s in stretches)
     # Equal bytes before equal suffixes are one run, so repetitive stretches have few.
