@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import changes as change_log
-from rollcall.operators import identity, quality
+from rollcall.operators import growing_clusters, identity, linking, quality
 from rollcall.plans import approx, as_of, daily_state, forecast, forms, history, loads, migration, reports, weekly
 from rollcall.session import run_folder
 from rollcall.streaming import forms_stream
@@ -567,3 +567,24 @@ def registry_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Every attendance with the child's details as they stood on that day."""
     t = Tables(spark, folder)
     return as_of.registry_as_of(t.attendance, t.children, t.admin_changes, run_folder(spark, "child-versions"))
+
+
+def extend_parent_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every workbook row with its family's cluster, the workbooks added to stored clusters in batches."""
+    t = Tables(spark, folder)
+    return growing_clusters.extend_parent_clusters(t.service_sheets, t.parents, run_folder(spark, "clusters"))
+
+
+def link_parents_by_weight(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of stored parents that are probably one person, with learned match weights."""
+    return linking.link_parents_by_weight(Tables(spark, folder).parents)
+
+
+def parent_match_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """What equal, nearly equal and different fields say about two parent records."""
+    return linking.match_weights(Tables(spark, folder).parents)
+
+
+def parent_link_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How many planted typing errors the weighted links find, and how well the other links are founded."""
+    return linking.link_quality(Tables(spark, folder).parents)
