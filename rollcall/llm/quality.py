@@ -139,7 +139,8 @@ def quality_features(docs: DataFrame, common_words: dict[str, list[str]], text:
             *[F.char_length(F.regexp_replace(body, c, "")).cast("long") for c in CHARACTER_CLASSES.values()]
         ).alias("classes"),
     )
-    return docs.select(*[c for c in docs.columns if c != text], features.alias("__features"))
+    # Rows of one come from a generator, so that later steps read the counts and don't repeat the counting.
+    return docs.select(*[c for c in docs.columns if c != text], F.explode(F.array(features)).alias("__features"))
 
 
 def _histograms(languages: int) -> tuple[list[Column], list[Column]]:
