@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import changes as change_log
 from rollcall.operators import growing_clusters, identity, linking, quality
-from rollcall.plans import approx, as_of, daily_state, forecast, forms, history, loads, migration, reports, weekly
+from rollcall.plans import approx, as_of, daily_state, forecast, forms, history, level_shifts, loads, migration, reports, weekly
 from rollcall.session import run_folder
 from rollcall.streaming import forms_stream
 from rollcall.schemas import ATTENDANCE
@@ -588,3 +588,8 @@ def parent_match_weights(spark: SparkSession, folder: str) -> DataFrame:
 def parent_link_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How many planted typing errors the weighted links find, and how well the other links are founded."""
     return linking.link_quality(Tables(spark, folder).parents)
+
+
+def attendance_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The weeks in which a service's attendance moved to a lasting new level."""
+    return level_shifts.attendance_level_shifts(Tables(spark, folder).attendance)
