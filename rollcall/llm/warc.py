@@ -15,6 +15,7 @@ comment, is a line feed too.
 from __future__ import annotations
 
 import json
+import re
 import struct
 import zlib
 from base64 import b32encode
@@ -35,6 +36,8 @@ ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 ROW_BYTES = 1 << 20
 # Neighbouring records are read together, up to about so many bytes.
 RANGE_BYTES = 4 << 20
+# Bytes of packages that one task reads back, unless that makes more tasks than the second number.
+TASK_BYTES, MOST_TASKS = 32 << 20, 50_000
 _FULL = 0xFFFFFFFF
 
 
@@ -157,7 +160,8 @@ def write_packages(
 
 
 def _open(path: str) -> pa.NativeFile:
-    system, inner = fs.FileSystem.from_uri(path)
+    # Spark names the same store by its connector.
+    system, inner = fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
     return system.open_input_file(inner)
 
 
@@ -271,7 +275,9 @@ def read_packages(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     ranges = files.select(F.regexp_replace("path", "^file:/+", "file:///").alias("path")).mapInArrow(
         located, "path string, start long, lengths array<long>"
     )
-    return ranges.repartition(F.xxhash64("path", "start")).mapInArrow(records, schema)
+    # The ranges are tiny rows for large reads: dealt by their number, they would all fall to one task.
+    tasks = min((files.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1, MOST_TASKS)
+    return ranges.repartition(tasks, F.xxhash64("path", "start")).mapInArrow(records, schema)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,9 @@ import zipfile
 
 import pytest
 import xxhash
+from pyspark.sql.functions import spark_partition_id
 
+from rollcall.llm import warc
 from rollcall.llm.chat import conversation_digests, format_conversations, format_turns
 from rollcall.llm.decontamination import benchmark_passages
 from rollcall.llm.language import identify_languages, train
@@ -249,10 +251,20 @@ def test_archives_round_trip(spark, tmp_path):
     assert {i: r.refers_to for i, r in got.items()} == {1: 9, 2: 9, 9: None, 3: None, 4: None, 5: None}
     assert got[1].record_type == "revisit" and got[1].payload_bytes == 4 and got[1].payload_digest == got[9].payload_digest
     assert got[4].payload.decode() == "é" * 99 and got[3].payload == b""
+    # The digest of no bytes at all, a known value.
+    assert got[3].payload_digest == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
     archive = [gzip.decompress(zipfile.ZipFile(f).read(ARCHIVE)) for f in (tmp_path / "packages").glob("part-*") if f.stat().st_size]
     assert sum(a.count(b"WARC/1.1\r\n") for a in archive) == len(pages)
 
 
+def test_several_tasks_read_archives_back(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "TASK_BYTES", 1000)
+    pages = spark.range(0, 4000, 1, 8).selectExpr("id AS page_id", "'u' AS url", "repeat(sha2(string(id), 256), 40) AS html")
+    write_packages(pages, f"{tmp_path}/packages")
+    read = read_packages(spark, f"file://{tmp_path}/packages").withColumn("task", spark_partition_id())
+    assert read.count() == 4000 and read.select("task").distinct().count() > 1
+
+
 # Empty tables.
 
 
