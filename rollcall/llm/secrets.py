@@ -10,10 +10,12 @@ random: the encoding is inferred from the letters used, and for its alphabet
   there the letters themselves are weighed: how much likelier they are in a random
   draw than in written text.
 
-The first two must not contradict a random draw.  The last gives a p-value
-under the hypothesis of written text; the false-discovery rate over all tokens
-of a document is controlled with weights that grow with a token's length, as a
-longer token carries more evidence.  Everything is a column expression.
+The first two give a p-value under the hypothesis of a random draw, the last one
+under that of written text.  A token is reported when the first hypothesis stands
+and the second falls.  Both decisions control the false-discovery rate over all
+tokens of a document, with weights that grow with a token's length, as a longer
+token carries more evidence.  Everything is a column expression, and the work on a
+text grows little faster than its length.
 """
 
 from __future__ import annotations
@@ -42,8 +44,6 @@ TEXT_LETTERS = {
 }
 # Share of neighbours of different kinds (capital, small, digit, sign) in written text.
 TEXT_SWITCHES = 0.15
-# Standard deviations beyond which a test contradicts a random draw.
-MAX_DEVIATION = 4.0
 FALSE_DISCOVERY_RATE = 0.001
 
 KINDS = ("assign", "access", "hex", "random")
@@ -54,6 +54,34 @@ def _let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def _running(values: Column, combine, start: Column) -> Column:
+    """``start``, then ``combine`` of all values up to each one: one element more than ``values``.
+
+    An array can only grow by being copied, so the values are combined in blocks of
+    about the root of their number, and then block by block.
+    """
+
+    def grow(seen: Column, value: Column) -> Column:
+        return F.concat(seen, F.array(combine(F.element_at(seen, -1), value)))
+
+    def blocks(xs: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(xs))).cast("int")
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(xs), F.lit(1)), F.greatest(width, F.lit(1)))
+        return F.transform(firsts, lambda i: F.aggregate(F.slice(xs, i, width), F.array(start), grow))
+
+    def joined(parts: Column) -> Column:
+        before = F.aggregate(parts, F.array(start), lambda seen, part: grow(seen, F.element_at(part, -1)))
+        whole = _let(
+            before,
+            lambda b: F.transform(
+                parts, lambda part, i: F.transform(F.slice(part, 2, F.size(part)), lambda x: combine(F.get(b, i), x))
+            ),
+        )
+        return F.concat(F.array(start), F.flatten(whole))
+
+    return _let(_let(values, blocks), joined)
+
+
 def _matches(text: Column, pattern: str, kind: int) -> Column:
     """Leftmost matches as ``(start, kind, end, value)``; positions count code points.
 
@@ -62,19 +90,19 @@ def _matches(text: Column, pattern: str, kind: int) -> Column:
     """
 
     def place(pieces: Column, found: Column) -> Column:
-        spans = F.zip_with(F.slice(pieces, 1, F.size(found)), found, lambda p, f: F.struct(p.alias("p"), f.alias("f")))
-        start = F.struct(
-            F.lit(0).alias("at"),
-            F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>").alias("spans"),
+        lengths = F.zip_with(
+            F.slice(pieces, 1, F.size(found)), found, lambda piece, match: F.char_length(piece) + F.char_length(match)
         )
 
-        def step(seen: Column, span: Column) -> Column:
-            begin = seen["at"] + F.char_length(span["p"])
-            end = begin + F.char_length(span["f"])
-            one = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), span["f"].alias("value"))
-            return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(one)).alias("spans"))
+        def span(ends: Column):
+            return lambda match, i: F.struct(
+                (F.get(ends, i + 1) - F.char_length(match)).alias("start"),
+                F.lit(kind).alias("kind"),
+                F.get(ends, i + 1).alias("end"),
+                match.alias("value"),
+            )
 
-        return F.aggregate(spans, start, step, lambda seen: seen["spans"])
+        return _let(_running(lengths, lambda a, b: a + b, F.lit(0)), lambda ends: F.transform(found, span(ends)))
 
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
@@ -82,8 +110,33 @@ def _matches(text: Column, pattern: str, kind: int) -> Column:
     return F.when(text.rlike(pattern), whole).otherwise(none)
 
 
+def _apart(tokens: Column, known: Column) -> Column:
+    """The tokens that overlap no known span, found in one pass over both in order."""
+    furthest = F.lit(2**31 - 1)
+
+    def free(spans: Column) -> Column:
+        ends = F.transform(spans, lambda s: F.when(s["kind"] < 3, s["end"]).otherwise(0))
+        starts = F.transform(F.reverse(spans), lambda s: F.when(s["kind"] < 3, s["start"]).otherwise(furthest))
+
+        def chosen(before: Column, after: Column) -> Column:
+            return F.filter(
+                spans,
+                lambda s, i: (s["kind"] == 3)
+                & (F.get(before, i) <= s["start"])
+                & (F.get(after, F.size(spans) - 1 - i) >= s["end"]),
+            )
+
+        return _let(
+            _running(ends, F.greatest, F.lit(0)),
+            lambda before: _let(_running(starts, F.least, furthest), lambda after: chosen(before, after)),
+        )
+
+    both = (F.size(tokens) > 0) & (F.size(known) > 0)
+    return F.when(both, _let(F.sort_array(F.concat(known, tokens)), free)).otherwise(tokens)
+
+
 def _randomness(value: Column) -> Column:
-    """``(p, random)`` of a token: evidence against written text, and whether it may be a random draw."""
+    """``(drawn, written)``: a token's p-values under a random draw and under written text."""
     alphabet = F.lit(ENCODINGS[-1][1])
     for pattern, letters in reversed(ENCODINGS[:-1]):
         alphabet = F.when(value.rlike(pattern), F.lit(letters)).otherwise(alphabet)
@@ -91,10 +144,12 @@ def _randomness(value: Column) -> Column:
     def of(chars: Column) -> Column:
         n = F.size(chars).cast("double")
         codes = F.transform(chars, lambda c: F.ascii(c).cast("double"))
-        counts = F.transform(F.array_distinct(chars), lambda c: F.size(F.filter(chars, lambda x: x == c)).cast("double"))
+        counts = F.transform(F.array_distinct(chars), lambda c: n - F.char_length(F.replace(value, c, F.lit(""))))
         squares = F.aggregate(counts, F.lit(0.0), lambda s, x: s + x * x)
         freedom = alphabet - 1.0
-        uniform = (squares * alphabet / n - n - freedom) / F.sqrt(2.0 * freedom)
+        # The cube root of a chi-squared value is nearly normal (Wilson and Hilferty).
+        spread = 2.0 / (9.0 * freedom)
+        uniform = (F.cbrt((squares * alphabet / n - n) / freedom) - 1.0 + spread) / F.sqrt(spread)
 
         def kind(c: Column) -> Column:
             return (
@@ -136,43 +191,46 @@ def _randomness(value: Column) -> Column:
             return F.exp(-F.greatest(gain, F.lit(0.0)))
 
         evidence = F.when(alphabet == len(TEXT_LETTERS), likelihood_ratio()).otherwise(_let(switches, bound))
-        random = (uniform < MAX_DEVIATION) & (F.abs(F.coalesce(_let(codes, serial), F.lit(99.0))) < MAX_DEVIATION)
-        return F.struct(evidence.alias("p"), random.alias("random"))
+        # Upper bounds of the normal distribution's tails: one for too uneven counts, both for neighbours.
+        uneven = F.exp(-F.pow(F.greatest(uniform, F.lit(0.0)), 2) / 2) / 2
+        dependent = F.coalesce(F.exp(-F.pow(_let(codes, serial), 2) / 2), F.lit(0.0))
+        return F.struct((2 * F.least(uneven, dependent)).alias("drawn"), evidence.alias("written"))
 
     return _let(F.filter(F.split(value, ""), lambda c: c != ""), of)
 
 
+def _rejected(ranked: Column, p: str, tests: Column) -> Column:
+    """How many of the first tokens fall by the step-up procedure; ``ranked`` is in order of ``p``."""
+    ranks = F.transform(
+        ranked, lambda t, i: F.when(t[p] <= FALSE_DISCOVERY_RATE * (i + 1) / tests, i + 1).otherwise(0)
+    )
+    return F.coalesce(F.array_max(ranks), F.lit(0))
+
+
 def _discoveries(tokens: Column) -> Column:
-    """Tokens that stand out as random, by the step-up procedure with weights of mean 1."""
-    schema = "array<struct<p:double,random:boolean,start:int,kind:int,end:int,value:string>>"
+    """Tokens that may be a random draw and are no written text; the weights have a mean of 1."""
 
     def tested(found: Column) -> Column:
         length = F.aggregate(found, F.lit(0.0), lambda s, t: s + F.char_length(t["value"]))
 
-        def one(token: Column) -> Column:
-            weight = F.char_length(token["value"]) * F.size(found) / length
-            return _let(
+        def one(mean: Column):
+            return lambda token: _let(
                 _randomness(token["value"]),
                 lambda r: F.struct(
-                    F.when(r["random"], r["p"] / weight).otherwise(1.0).alias("p"),
-                    r["random"].alias("random"), token["start"], token["kind"], token["end"], token["value"],
+                    (r["drawn"] * mean / F.char_length(token["value"])).alias("drawn"),
+                    (r["written"] * mean / F.char_length(token["value"])).alias("written"),
+                    token.alias("token"),
                 ),
             )
 
-        return F.sort_array(F.transform(found, one).cast(schema))
+        return F.sort_array(_let(length / F.size(found), lambda mean: F.transform(found, one(mean))))
 
-    def accepted(ranked: Column) -> Column:
-        m = F.size(ranked)
-        passing = F.filter(
-            F.transform(ranked, lambda t, i: F.when(t["p"] <= FALSE_DISCOVERY_RATE * (i + 1) / m, i + 1).otherwise(0)),
-            lambda x: x > 0,
-        )
-        return F.slice(ranked, 1, F.coalesce(F.array_max(passing), F.lit(0)))
+    def random(ranked: Column) -> Column:
+        rest = F.slice(ranked, _rejected(ranked, "drawn", F.size(ranked)) + 1, F.size(ranked))
+        by_text = F.sort_array(F.transform(rest, lambda t: F.struct(t["written"], t["token"])))
+        return _let(by_text, lambda left: F.slice(left, 1, _rejected(left, "written", F.size(ranked))))
 
-    kept = F.transform(
-        F.filter(_let(_let(tokens, tested), accepted), lambda t: t["random"]),
-        lambda t: F.struct(t["start"], t["kind"], t["end"], t["value"]),
-    )
+    kept = F.transform(_let(_let(tokens, tested), random), lambda t: t["token"])
     return F.when(F.size(tokens) > 0, kept).otherwise(tokens)
 
 
@@ -192,10 +250,7 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
     base = F.concat(assigned, _matches(body, ACCESS, 1), _matches(body, HEX, 2))
 
     def combined(known: Column) -> Column:
-        free = F.filter(
-            _matches(body, TOKEN, 3),
-            lambda t: ~F.exists(known, lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])),
-        )
+        free = _let(_matches(body, TOKEN, 3), lambda tokens: _apart(tokens, known))
         return F.sort_array(F.concat(known, _let(free, _discoveries)))
 
     return docs.withColumn(into, _let(base, combined))
@@ -207,14 +262,18 @@ def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]")
     Texts without a secret, null ones included, stay as they are.
     """
     spans, body = F.col("__secrets"), F.col(text)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(seen: Column, span: Column) -> Column:
-        between = F.substr(body, seen["at"] + 1, span["start"] - seen["at"])
-        out = F.when(span["start"] >= seen["at"], F.concat(seen["out"], between, F.lit(mark))).otherwise(seen["out"])
-        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), out.alias("out"))
+    def marked(letters: Column, ends: Column) -> Column:
+        # ``ends`` has the furthest end before each span, and the last one of all.
+        def piece(span: Column, i: Column) -> Column:
+            between = F.slice(letters, F.get(ends, i) + 1, F.greatest(span["start"] - F.get(ends, i), F.lit(0)))
+            return F.when(span["start"] >= F.get(ends, i), F.concat(F.array_join(between, ""), F.lit(mark))).otherwise("")
+
+        tail = F.slice(letters, F.element_at(ends, -1) + 1, F.size(letters))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), F.array_join(tail, ""))
 
-    cleaned = F.aggregate(spans, start, step, lambda seen: F.concat(seen["out"], F.substr(body, seen["at"] + 1)))
+    furthest = _running(F.transform(spans, lambda s: s["end"]), F.greatest, F.lit(0))
+    cleaned = _let(F.split(body, ""), lambda letters: _let(furthest, lambda ends: marked(letters, ends)))
     found = find_secrets(docs, text, "__secrets")
     return found.withColumn(text, F.when(F.size(spans) > 0, cleaned).otherwise(body)).drop("__secrets")
 
