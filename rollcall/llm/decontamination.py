@@ -3,7 +3,9 @@
 A spaced seed hashes only some of a few words in a row, so a changed word at an
 ignored position leaves the hash as it is.  Seeds of the benchmark items are
 joined with those of the training documents, and the words around each hit are
-compared one by one: enough of them must agree.
+compared one by one: enough of them must agree.  However many items and documents
+share a passage, each pair of different surroundings is compared once, and items and
+documents are attached to those that agree.
 
 A fixed-size bitmap of the benchmark's seeds travels to the tasks that read the
 documents and holds back seeds that no item has.  It only saves work: the join
@@ -28,7 +30,8 @@ from rollcall.operators.ordering import materialize
 SEED_MASKS = ("11110111", "111010001011", "110100101011", "1100111101")
 # Words compared before and after a seed.
 MARGIN = 8
-# So many words around a hit must agree; shorter items are no evidence.
+# So many words around a hit must agree, or all words of a shorter item.  Items with
+# fewer words than the shortest mask are no evidence.
 MIN_EQUAL_WORDS = 13
 # The bitmap has 2 to this power bits: 8 MB.
 FILTER_BITS = 26
@@ -101,31 +104,37 @@ def benchmark_passages(
     """``(doc_id, item_id, first_word, last_word, equal_words)`` for each item a document holds.
 
     A document holds an item when, at a shared seed, at least
-    ``MIN_EQUAL_WORDS`` of the words around it agree.  ``first_word`` and
-    ``last_word`` bound the places of the seeds, ``equal_words`` is the best
-    agreement.  Null and short texts hold nothing.  Rows that repeat an id
-    count as one document, and rows without an id share the null id.
+    ``MIN_EQUAL_WORDS`` of the words around it agree, or the whole item where it
+    has fewer words.  ``first_word`` and ``last_word`` bound the places of the
+    seeds, ``equal_words`` is the best agreement.  Null texts and items under
+    eight words hold nothing.  Rows that repeat an id count as one document, and
+    rows without an id share the null id.
     """
     tests = materialize(_seeds(items.select(F.col(item_id).cast("long"), F.col(text).cast("binary"))))
-    train = _seeds(docs.select(F.col(doc_id).cast("long"), F.col(text).cast("binary")), _bitmap(tests))
-    # Items that share a passage are told apart only after the join.
+    train = materialize(_seeds(docs.select(F.col(doc_id).cast("long"), F.col(text).cast("binary")), _bitmap(tests)))
     theirs = tests.select(F.col("id").alias("item_id"), "seed", F.col("around").alias("item_words")).distinct()
     agree = F.zip_with("around", "item_words", lambda a, b: ((a == b) & (a != 0)).cast("int"))
-    hits = train.join(theirs, "seed").select(
-        F.col("id").alias("doc_id"),
-        "item_id",
-        "at",
-        "last",
-        F.aggregate(agree, F.lit(0), lambda n, x: n + x).alias("equal_words"),
+    needed = F.least(F.lit(MIN_EQUAL_WORDS), F.size(F.filter("item_words", lambda word: word != 0)))
+    agreeing = (
+        train.select("seed", "around")
+        .distinct()
+        .join(theirs.select("seed", "item_words").distinct(), "seed")
+        .withColumn("equal_words", F.aggregate(agree, F.lit(0), lambda n, x: n + x))
+        .where(F.col("equal_words") >= needed)
     )
+    bounds = [
+        F.min("first_word").alias("first_word"),
+        F.max("last_word").alias("last_word"),
+        F.max("equal_words").alias("equal_words"),
+    ]
     return (
-        hits.where(F.col("equal_words") >= MIN_EQUAL_WORDS)
+        train.withColumnsRenamed({"id": "doc_id", "at": "first_word", "last": "last_word"})
+        .join(agreeing, ["seed", "around"])
+        .groupBy("doc_id", "seed", "item_words")
+        .agg(*bounds)
+        .join(theirs, ["seed", "item_words"])
         .groupBy("doc_id", "item_id")
-        .agg(
-            F.min("at").alias("first_word"),
-            F.max("last").alias("last_word"),
-            F.max("equal_words").alias("equal_words"),
-        )
+        .agg(*bounds)
     )
 
 
