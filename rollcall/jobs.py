@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import changes as change_log
 from rollcall.operators import growing_clusters, identity, linking, quality
-from rollcall.plans import approx, as_of, daily_state, forecast, forms, history, level_shifts, loads, migration, reports, weekly
+from rollcall.plans import approx, as_of, daily_state, forecast, forms, history, level_shifts, loads, migration, reports, table_keys, weekly
 from rollcall.session import run_folder
 from rollcall.streaming import forms_stream
 from rollcall.schemas import ATTENDANCE
@@ -304,6 +304,11 @@ def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.orphan_keys(_registry(Tables(spark, folder)))
 
 
+def discover_table_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest column sets that identify a row of each stored table, and the columns that refer to another."""
+    return table_keys.discover_table_keys(spark, _registry(Tables(spark, folder)))
+
+
 # Views, dashboard and reports -----------------------------------------------
 
 def children_with_parents(spark: SparkSession, folder: str) -> DataFrame:
