@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import changes as change_log
 from rollcall.operators import growing_clusters, identity, linking, quality
-from rollcall.plans import approx, as_of, daily_state, forecast, forms, history, level_shifts, loads, migration, reports, table_keys, weekly
+from rollcall.plans import approx, as_of, daily_state, forecast, forms, history, level_shifts, loads, migration, reports, roster_index, table_keys, weekly
 from rollcall.session import run_folder
-from rollcall.streaming import forms_stream
+from rollcall.streaming import absences, forms_stream
 from rollcall.schemas import ATTENDANCE
 from rollcall.sources.files import (
     export_csv,
@@ -538,6 +538,12 @@ def stream_new_families(spark: SparkSession, folder: str, as_of=forms.AS_OF) ->
     )
 
 
+def stream_lapsed_children(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream attendance and list each time a regular child stayed away for four weeks."""
+    attendance = absences.read_attendance_stream(spark, f"{folder.rstrip('/')}/{{attendance.parquet}}")
+    return absences.stream_lapsed_children(spark, attendance, run_folder(spark, "stream-absences"))
+
+
 # Registry health ------------------------------------------------------------
 
 def rule_violation_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -568,6 +574,13 @@ def dashboard_from_daily_state(spark: SparkSession, folder: str, recent_weeks: i
     return daily_state.dashboard(daily_state.refresh_state(stored, f"{out}/state", recent))
 
 
+def roster_lookup(spark: SparkSession, folder: str, terms=roster_index.TERMS) -> DataFrame:
+    """Children found by misspelt names of their own or their parents, from a stored index of names."""
+    t = Tables(spark, folder)
+    index = roster_index.build_roster_index(t.parents, t.children, run_folder(spark, "roster-index"))
+    return roster_index.roster_lookup(spark, index, terms)
+
+
 def registry_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Every attendance with the child's details as they stood on that day."""
     t = Tables(spark, folder)

@@ -15,6 +15,8 @@ expected in ascending ``response_seq``, the order exports land in.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +48,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _run(query_writer, checkpoint: str):
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started here keep their state on executor disks; the session's own choice returns after."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, ROCKSDB_STATE)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def run_available(query_writer, checkpoint: str):
+    """Process all that has landed, from where ``checkpoint`` left off, and stop."""
     query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -79,7 +94,7 @@ def incremental_load(
         finally:
             batch.unpersist()
 
-    _run(stream.writeStream.foreachBatch(merge_batch), f"{work}/checkpoint")
+    run_available(stream.writeStream.foreachBatch(merge_batch), f"{work}/checkpoint")
 
 
 def _append_new_rejections(spark: SparkSession, batch: DataFrame, sink: str, as_of) -> None:
@@ -96,7 +111,7 @@ def stream_quarantine(spark: SparkSession, stream: DataFrame, work: str, as_of=A
     def write_batch(batch: DataFrame, epoch: int) -> None:
         _append_new_rejections(spark, batch, sink, as_of)
 
-    _run(stream.writeStream.foreachBatch(write_batch), f"{work}/checkpoint")
+    run_available(stream.writeStream.foreachBatch(write_batch), f"{work}/checkpoint")
     return read_parquet(spark, sink)
 
 
@@ -120,9 +135,9 @@ def stream_service_counts(spark: SparkSession, stream: DataFrame, work: str, as_
     def write_batch(batch: DataFrame, epoch: int) -> None:
         write_parquet(batch, sink, mode="overwrite")
 
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     counts = service_counts(stream, as_of)
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write_batch), f"{work}/checkpoint")
+    with state_on_disk(spark):
+        run_available(counts.writeStream.outputMode("complete").foreachBatch(write_batch), f"{work}/checkpoint")
     return read_parquet(spark, sink)
 
 
@@ -164,7 +179,7 @@ def stream_new_families(spark: SparkSession, stream: DataFrame, parents: DataFra
             mode="append",
         )
 
-    _run(stream.writeStream.foreachBatch(write_batch), f"{work}/checkpoint")
+    run_available(stream.writeStream.foreachBatch(write_batch), f"{work}/checkpoint")
     return read_parquet(spark, sink)
 
 
