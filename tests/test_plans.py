@@ -76,3 +76,17 @@ def test_history_check_prunes_to_the_load_dates(spark, sf001):
     check = m.first_triples.join(m.stored_triples.select(*TRIPLE), list(TRIPLE), "left_anti")
     scans = [line for line in _plan(check).splitlines() if "/r/attendance" in line]
     assert scans and all("dynamicpruningexpression(attendance_date" in line for line in scans)
+
+
+def test_weekly_load_groups_only_the_families_it_names(spark, sf001):
+    from rollcall.plans.weekly import WeeklyMerge, known_child_ids, known_phone_ids
+    from rollcall.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    m = WeeklyMerge(t.form_responses.limit(20), t.parents, t.children, t.attendance)
+    for stored in (known_phone_ids(t.parents, m.accepted), known_child_ids(t.children, m.known_phones)):
+        plan = stored._jdf.queryExecution().optimizedPlan().toString()
+        # Plans are printed from the last step to the first.
+        assert -1 < plan.index("Aggregate") < plan.index("Join LeftSemi")
+        # The few families travel to the stored rows, not the rows to them.
+        assert "BroadcastHashJoin" in stored._jdf.queryExecution().executedPlan().toString()
