@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import changes as change_log
 from rollcall.operators import growing_clusters, identity, linking, quality
-from rollcall.plans import approx, as_of, daily_state, forecast, forms, history, level_shifts, loads, migration, reports, roster_index, table_keys, weekly
+from rollcall.plans import approx, as_of, daily_state, forecast, forms, history, level_shifts, loads, migration, reports, returning, roster_index, table_keys, weekly
 from rollcall.session import run_folder
 from rollcall.streaming import absences, forms_stream
 from rollcall.schemas import ATTENDANCE
@@ -464,6 +464,12 @@ def match_sheet_parents_by_contact(spark: SparkSession, folder: str) -> DataFram
     return identity.match_sheet_parents_by_contact(t.service_sheets, t.parents)
 
 
+def find_returning_families(spark: SparkSession, folder: str, as_of=forms.AS_OF) -> DataFrame:
+    """Parents a load would create although the registry probably knows them under another phone."""
+    t = Tables(spark, folder)
+    return returning.find_returning_families(t.form_responses, t.parents, t.children, as_of)
+
+
 def find_or_create_parents_multikey(spark: SparkSession, folder: str) -> DataFrame:
     """Workbook rows registered one call at a time by phone or email."""
     t = Tables(spark, folder)
@@ -494,6 +500,18 @@ def predict_next_attendance(spark: SparkSession, folder: str, as_of=forecast.AS_
     return forecast.predict_next_attendance(t.children, t.attendance, as_of)
 
 
+def backtest_attendance_predictions(spark: SparkSession, folder: str, as_of=forecast.AS_OF) -> DataFrame:
+    """Predicted chances of coming in past weeks, per tenth, beside how many came."""
+    t = Tables(spark, folder)
+    return forecast.backtest_attendance_predictions(t.children, t.attendance, as_of)
+
+
+def attendance_prediction_error(spark: SparkSession, folder: str, as_of=forecast.AS_OF) -> DataFrame:
+    """The overall error of past weeks' predictions beside that of a constant guess."""
+    t = Tables(spark, folder)
+    return forecast.attendance_prediction_error(t.children, t.attendance, as_of)
+
+
 def forecast_weekly_attendance(spark: SparkSession, folder: str) -> DataFrame:
     """Per-service forecast of distinct children for the coming weeks."""
     return forecast.forecast_weekly_attendance(Tables(spark, folder).attendance)
