@@ -20,6 +20,7 @@ from rollcall.plans import approx, as_of, daily_state, forecast, forms, history,
 from rollcall.session import run_folder
 from rollcall.streaming import absences, forms_stream
 from rollcall.schemas import ATTENDANCE
+from rollcall.sources import buckets
 from rollcall.sources.files import (
     export_csv,
     read_parquet,
@@ -592,6 +593,13 @@ def dashboard_from_daily_state(spark: SparkSession, folder: str, recent_weeks: i
     return daily_state.dashboard(daily_state.refresh_state(stored, f"{out}/state", recent))
 
 
+def attendance_from_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """The attendance detail from tables stored in buckets, which join without a shuffle."""
+    t = Tables(spark, folder)
+    stored = buckets.write_attendance_buckets(t.parents, t.children, t.attendance, run_folder(spark, "buckets"))
+    return buckets.attendance_from_buckets(*map(spark.table, stored))
+
+
 def roster_lookup(spark: SparkSession, folder: str, terms=roster_index.TERMS) -> DataFrame:
     """Children found by misspelt names of their own or their parents, from a stored index of names."""
     t = Tables(spark, folder)
