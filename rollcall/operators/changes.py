@@ -210,8 +210,14 @@ def stale_age_groups(children: DataFrame, as_of=AS_OF) -> DataFrame:
     )
 
 
+_EDITED = "__edited"
+
+
 def _apply_to_table(table: DataFrame, key: str, entity: str, updates: DataFrame, deactivations: DataFrame) -> DataFrame:
-    """Set updated fields, deactivate, and stamp ``updated_at`` on changed records."""
+    """Set updated fields, deactivate, and stamp ``updated_at`` on changed records.
+
+    A column is added that tells whether the record has field updates.
+    """
     mine = updates.where(F.col("entity") == entity)
     per_record = mine.groupBy(F.col("record_id").alias(key)).agg(
         F.map_from_entries(
@@ -238,7 +244,7 @@ def _apply_to_table(table: DataFrame, key: str, entity: str, updates: DataFrame,
     stamp = F.greatest("_stamp", "_off_at")
     columns["updated_at"] = F.coalesce(stamp, F.col("updated_at"))
     columns["is_active"] = F.when(F.col("_off_at").isNotNull(), F.lit(False)).otherwise(F.col("is_active"))
-    return joined.withColumns(columns).select(*table.columns)
+    return joined.withColumns(columns).select(*table.columns, F.col("_set").isNotNull().alias(_EDITED))
 
 
 def apply_admin_changes(
@@ -248,14 +254,12 @@ def apply_admin_changes(
     """New versions of the three tables after the change log."""
     cs = change_set or ChangeSet(changes, parents, children)
     updates, deactivations = cs.field_updates, cs.deactivations
-    new_parents = _apply_to_table(parents, "parent_id", "parent", updates, deactivations).join(
-        cs.dead_parents, "parent_id", "left_anti"
-    )
+    changed_parents = _apply_to_table(parents, "parent_id", "parent", updates, deactivations).drop(_EDITED)
+    new_parents = changed_parents.join(cs.dead_parents, "parent_id", "left_anti")
     changed_children = _apply_to_table(children, "child_id", "child", updates, deactivations)
-    touched = updates.where(F.col("entity") == "child").select(F.col("record_id").alias("child_id")).distinct()
-    refreshed = refresh_child_fields(changed_children.join(touched, "child_id", "left_semi"), as_of)
-    untouched = changed_children.join(touched, "child_id", "left_anti")
-    new_children = refreshed.unionByName(untouched).join(cs.dead_children, "child_id", "left_anti")
+    # Fields are derived anew for edited children only, in the same pass over the table.
+    derived = {c: F.when(F.col(_EDITED), value).otherwise(F.col(c)) for c, value in derived_columns(as_of).items()}
+    new_children = changed_children.withColumns(derived).drop(_EDITED).join(cs.dead_children, "child_id", "left_anti")
     new_attendance = attendance.join(cs.dead_children, "child_id", "left_anti")
     return {"parents": new_parents, "children": new_children, "attendance": new_attendance}
 
