@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators.components import connected_components
-from rollcall.operators.ordering import materialize
+from rollcall.operators.ordering import materialize, shuffled
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -105,7 +105,7 @@ def _close_pairs(signatures: DataFrame) -> DataFrame:
     )
     bits = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other_fingerprint")))
     ordered = ~_plain("key") | (F.col("point") < F.col("other"))
-    return left.join(right, "key").where(ordered & (bits <= MAX_BITS)).select("point", "other")
+    return left.join(shuffled(right), "key").where(ordered & (bits <= MAX_BITS)).select("point", "other")
 
 
 def _links_through_points(crowded: DataFrame) -> DataFrame:

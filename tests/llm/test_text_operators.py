@@ -11,6 +11,7 @@ import zipfile
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from pyspark.sql.functions import spark_partition_id
 
 from rollcall.llm import warc
@@ -22,8 +23,9 @@ from rollcall.llm.mixing import mix_sources
 from rollcall.llm.quality import judge_quality
 from rollcall.llm.repeats import WINDOW, remove_repeats
 from rollcall.llm.secrets import redact_secrets, secret_spans
-from rollcall.llm.simhash import near_duplicate_groups
+from rollcall.llm.simhash import _close_pairs, _signatures, near_duplicate_groups
 from rollcall.llm.warc import ARCHIVE, read_packages, write_packages
+from rollcall.operators.ordering import materialize
 
 WORDS = "the of and river stone cloud walks green seven lamp under bright window table paper song".split()
 ODD = [None, "", " \n\t", "é", "a" * 70_000, "One two three.\n" * 900, "\\   \U0001f600 x"]
@@ -76,6 +78,13 @@ def test_simhash_groups_equal_all_pairs(spark, texts, crowd):
     assert got == {i: (f"{p:016x}", g) for i, (p, g) in enumerate(zip(prints, _groups(prints)))}
 
 
+@pytest.mark.parametrize("links", [lambda points: _close_pairs(_signatures(points))])
+def test_variants_of_fingerprints_are_not_collected_in_the_driver(spark, links):
+    """A small table of fingerprints has many times as many variants, so its size says little."""
+    points = materialize(spark.range(9).select(F.col("id").alias("point"), F.col("id").alias("fingerprint")))
+    assert "BroadcastExchange" not in links(points)._jdf.queryExecution().executedPlan().toString()
+
+
 # Long repeats.
 
 
