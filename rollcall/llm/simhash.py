@@ -129,7 +129,7 @@ def _links_through_points(crowded: DataFrame) -> DataFrame:
         .where(F.col("other").isNotNull() & (F.col("n") > 1))
         .select("at", "other")
     )
-    return marks.join(centres, "at").where(F.col("point") != F.col("other")).select("point", "other").distinct()
+    return marks.join(shuffled(centres), "at").where(F.col("point") != F.col("other")).select("point", "other").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", crowd: int = CROWD) -> DataFrame:

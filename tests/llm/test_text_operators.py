@@ -23,7 +23,7 @@ from rollcall.llm.mixing import mix_sources
 from rollcall.llm.quality import judge_quality
 from rollcall.llm.repeats import WINDOW, remove_repeats
 from rollcall.llm.secrets import redact_secrets, secret_spans
-from rollcall.llm.simhash import _close_pairs, _signatures, near_duplicate_groups
+from rollcall.llm.simhash import _close_pairs, _links_through_points, _signatures, near_duplicate_groups
 from rollcall.llm.warc import ARCHIVE, read_packages, write_packages
 from rollcall.operators.ordering import materialize
 
@@ -78,7 +78,7 @@ def test_simhash_groups_equal_all_pairs(spark, texts, crowd):
     assert got == {i: (f"{p:016x}", g) for i, (p, g) in enumerate(zip(prints, _groups(prints)))}
 
 
-@pytest.mark.parametrize("links", [lambda points: _close_pairs(_signatures(points))])
+@pytest.mark.parametrize("links", [lambda points: _close_pairs(_signatures(points)), _links_through_points])
 def test_variants_of_fingerprints_are_not_collected_in_the_driver(spark, links):
     """A small table of fingerprints has many times as many variants, so its size says little."""
     points = materialize(spark.range(9).select(F.col("id").alias("point"), F.col("id").alias("fingerprint")))
