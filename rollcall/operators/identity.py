@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.text import clean, name_key
 from rollcall.operators.components import connected_components
-from rollcall.operators.ordering import dense_ids, materialize
+from rollcall.operators.ordering import dense_ids, materialize, shuffled
 from rollcall.plans import sqlterms as _q
 
 MAX_EDIT_DISTANCE = 2
@@ -133,7 +133,7 @@ def near_duplicate_children(children: DataFrame, k: int = MAX_EDIT_DISTANCE) ->
     index = _segment_index(names)
     probes = _segment_probes(names, k)
     candidates = (
-        index.join(probes, ["parent_id", "l", "i", "segment"])
+        index.join(shuffled(probes), ["parent_id", "l", "i", "segment"])
         .select(
             "parent_id",
             F.least("name_a", "name_b").alias("name_a"),
@@ -145,7 +145,7 @@ def near_duplicate_children(children: DataFrame, k: int = MAX_EDIT_DISTANCE) ->
     # Expand name pairs back to child pairs (a name pair maps to every child carrying each name).
     left = kids.select("parent_id", F.col("name_key").alias("name_a"), F.col("child_id").alias("id_a"))
     right = kids.select("parent_id", F.col("name_key").alias("name_b"), F.col("child_id").alias("id_b"))
-    pairs = close.join(left, ["parent_id", "name_a"]).join(right, ["parent_id", "name_b"]).where(
+    pairs = close.join(shuffled(left), ["parent_id", "name_a"]).join(shuffled(right), ["parent_id", "name_b"]).where(
         F.col("id_a") != F.col("id_b")
     )
     return pairs.select(

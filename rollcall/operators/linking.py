@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import clean
-from rollcall.operators.ordering import materialize
+from rollcall.operators.ordering import materialize, shuffled
 
 FIELDS = ("full_name", "phone_number", "secondary_phone_number", "email")
 EQUAL, NEAR, DIFFERENT = 2, 1, 0
@@ -62,7 +62,7 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
             keys.append(F.when(F.col("full_name").isNotNull() & F.col(phone).isNotNull(), F.concat_ws("|", F.lit(i), "full_name", half)))
     keyed = profiles.select("*", F.explode(F.array_distinct(F.array_compact(F.array(*keys)))).alias("key"))
     a, b = keyed.alias("a"), keyed.toDF(*keyed.columns).alias("b")
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.parent_id") < F.col("b.parent_id")))
+    pairs = a.join(shuffled(b), (F.col("a.key") == F.col("b.key")) & (F.col("a.parent_id") < F.col("b.parent_id")))
     return _compared(pairs).dropDuplicates(["parent_id_a", "parent_id_b"])
 
 

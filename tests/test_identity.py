@@ -70,6 +70,12 @@ def test_near_duplicates_equal_brute_force_on_tables(spark, request, which):
     assert got == _brute_near_duplicates(_keyed_children(children))
 
 
+def test_probes_of_names_are_not_collected_in_the_driver(spark, sf001):
+    """A small file of children holds many times as many probes, so its size says little."""
+    found = idn.near_duplicate_children(Tables(spark, sf001).children)
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def _sequential_find_or_create(calls, stored):
     """One call at a time: match stored or earlier created parents by phone or email."""
     parents = [(pid, ph or None, em or None) for pid, ph, em in stored]
