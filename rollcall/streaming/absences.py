@@ -1,8 +1,9 @@
 """Absence alerts from streaming attendance.
 
 A regular child that stays away for four weeks raises an alert, although no row of that
-child arrives to raise it: each child's state holds the dates it came, and an event-time
-timer that ends with the four weeks.
+child arrives to raise it: the state holds the dates on which each child came, and an event-time
+timer ends with the four weeks.  Children share states and timers in ``GROUPS`` groups, as calling
+Python for each child would take most of the time.
 
 The clock of these timers is the latest date with attendance.  Usually a watermark is also
 the limit for late rows, but a late row must count here, however old.  So rows carry
@@ -12,9 +13,9 @@ the latest date, and only a row older than that by all of ``PATIENCE`` would com
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +29,12 @@ AWAY = 28  # Days without attendance that make an absence.
 LOOK_BACK = 55  # Days before the last visit in which a regular child came ...
 REGULAR = 3  # ... on at least this many dates, the last one included.
 
+GROUPS = 1024
+
 PATIENCE = 36_500
 _DAY_MS = 86_400_000
 _SEEN = "child_id long, attendance_date date, was_present boolean"
-_STATE = "days array<int>, clock int"
+_STATE = "children array<long>, days array<int>, clock int"
 _CHANGES = "child_id long, last_day int, earlier_dates long, returned_day int, withdrawn boolean"
 
 
@@ -43,57 +46,63 @@ def read_attendance_stream(spark: SparkSession, source: str, files_per_batch: in
     return reader.parquet(source)
 
 
-def absences(days: list[int], clock: float) -> dict[int, tuple[int, int | None]]:
-    """``{last day: (earlier dates, day of return)}`` of one child's absences up to ``clock``.
+def absences(visits: pd.DataFrame, clock: float) -> pd.DataFrame:
+    """``(child_id, last_day, earlier_dates, returned_day)`` of all absences up to ``clock``.
 
-    ``days`` are the child's different days in ascending order.
+    ``visits`` holds each child's different days in ascending order.  ``returned_day`` is 0 for a
+    child that has not come back.
     """
-    found = {}
-    for i, day in enumerate(days):
-        if day + AWAY > clock:
-            break
-        back = days[i + 1] if i + 1 < len(days) else None
-        earlier = i + 1 - bisect_left(days, day - LOOK_BACK)
-        if earlier >= REGULAR and (back is None or back > day + AWAY):
-            found[day] = (earlier, back)
-    return found
+    child, day = visits["child_id"].to_numpy(), visits["day"].to_numpy()
+    # All days on one ascending scale, where those of different children lie far apart.
+    far = 1 << 31
+    at = np.cumsum(np.diff(child, prepend=child[:1] - 1) != 0) * 2 * far + day
+    away = np.diff(at, append=at[-1:] + 2 * far)
+    earlier = np.arange(1, len(at) + 1) - np.searchsorted(at, at - LOOK_BACK)
+    back = np.where(away < far, day + away, 0)
+    found = (earlier >= REGULAR) & (away > AWAY) & (day + AWAY <= clock)
+    columns = {"child_id": child, "last_day": day, "earlier_dates": earlier, "returned_day": back}
+    return pd.DataFrame({name: values[found] for name, values in columns.items()})
 
 
 def _follow(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Bring one child's state up to date and tell how its absences changed.
+    """Bring the state of a group of children up to date and tell how their absences changed.
 
     What was told before follows from the stored days and clock, so it isn't stored.
     """
-    days, clock = state.get if state.exists else ([], 0)
-    told = absences(days, clock)
-    seen = set(days)
+    children, days, clock = state.get if state.exists else ([], [], 0)
+    visits = pd.DataFrame({"child_id": np.array(children, np.int64), "day": np.array(days, np.int64)})
+    told = absences(visits, clock)
     if not state.hasTimedOut:
-        for frame in frames:
-            seen.update(frame["day"].tolist())
-    days = sorted(seen)
+        # Visits without a child are a group of their own.
+        seen = [frame[["child_id", "day"]].fillna(0).astype("int64") for frame in frames]
+        visits = pd.concat([visits, *seen]).drop_duplicates().sort_values(["child_id", "day"])
     clock = state.getCurrentWatermarkMs() // _DAY_MS
-    known = absences(days, clock)
-    state.update((days, clock))
-    coming = [day + AWAY for day in absences(days, float("inf")) if day + AWAY > clock]
-    if coming:
+    every = absences(visits, np.inf)
+    due = every["last_day"] + AWAY
+    known, coming = every[due <= clock], due[due > clock]
+    state.update((visits["child_id"].tolist(), visits["day"].tolist(), clock))
+    if len(coming):
         # A timer fires once the clock has passed its time, so it is set just before the day.
-        state.setTimeoutTimestamp(min(coming) * _DAY_MS - 1)
-    changed = [(key[0], day, *known[day], False) for day in known if known[day] != told.get(day)]
-    changed += [(key[0], day, *told[day], True) for day in told if day not in known]
-    if changed:
-        out = pd.DataFrame(changed, columns=["child_id", "last_day", "earlier_dates", "returned_day", "withdrawn"])
-        yield out.astype({"returned_day": "Int64"})
+        state.setTimeoutTimestamp(int(coming.min()) * _DAY_MS - 1)
+    # Rows that occur once are in one of the lists only; the other list is there twice.
+    changed = pd.concat([known, told, told]).drop_duplicates(keep=False)
+    withdrawn = pd.concat([told, known, known]).drop_duplicates(["child_id", "last_day"], keep=False)
+    out = pd.concat([changed.assign(withdrawn=False), withdrawn.assign(withdrawn=True)])
+    if len(out):
+        out["returned_day"] = out["returned_day"].astype("Int64").replace(0, pd.NA)
+        yield out.assign(child_id=None) if pd.isna(key[0]) else out
 
 
 def absence_changes(attendance: DataFrame) -> DataFrame:
     """A stream of new, changed and withdrawn absences from a stream of attendance."""
     day = F.unix_date("attendance_date")
+    group = F.when(F.col("child_id").isNotNull(), F.pmod(F.xxhash64("child_id"), F.lit(GROUPS)))
     seen = attendance.where(F.col("was_present") & F.col("attendance_date").isNotNull()).select(
-        "child_id", day.alias("day"), F.timestamp_seconds((day.cast("long") + PATIENCE) * 86_400).alias("patient_time")
+        group.alias("group"), "child_id", day.alias("day"), F.timestamp_seconds((day.cast("long") + PATIENCE) * 86_400).alias("patient_time")
     )
     return (
         seen.withWatermark("patient_time", f"{PATIENCE} days")
-        .groupBy("child_id")
+        .groupBy("group")
         .applyInPandasWithState(_follow, _CHANGES, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
     )
 

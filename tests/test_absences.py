@@ -9,7 +9,7 @@ import pytest
 from rollcall import jobs
 from rollcall.plans.history import lapsed_children
 from rollcall.sources.tables import Tables
-from rollcall.streaming.absences import STREAM_LAPSED_CHILDREN_SQL, read_attendance_stream, stream_lapsed_children
+from rollcall.streaming.absences import GROUPS, STREAM_LAPSED_CHILDREN_SQL, read_attendance_stream, stream_lapsed_children
 from tests.compare import assert_matches_sql, duckdb_rows
 
 SUNDAY = dt.date(2025, 3, 2)
@@ -69,6 +69,15 @@ def test_any_batching_ends_in_the_result_of_the_whole_table(spark, tmp_path):
     assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want)) and len(want) > 20
 
 
+def test_many_children_share_few_states(spark, tmp_path):
+    """Also visits without a child are followed."""
+    landing, work = f"{tmp_path}/landing", f"{tmp_path}/work"
+    _land(spark, landing, 1, [v for c in [None, *range(3 * GROUPS)] for v in _visits(c, [0, 1, 2])] + _visits(-1, [9]))
+    found = _found(stream_lapsed_children(spark, read_attendance_stream(spark, landing), work))
+    assert found == {(c, 2): (3, None) for c in [None, *range(3 * GROUPS)]}
+    assert spark.read.format("statestore").load(f"{work}/checkpoint").count() <= GROUPS + 1
+
+
 def test_an_alert_comes_on_the_first_day_that_lists_the_child_as_lapsed(spark, sf001):
     alerts = jobs.stream_lapsed_children(spark, sf001).collect()
     attendance = Tables(spark, sf001).attendance.cache()
