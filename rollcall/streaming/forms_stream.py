@@ -86,19 +86,15 @@ def incremental_load(
     """
 
     def merge_batch(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            staging = f"{work}/batches/{epoch}-{uuid.uuid4().hex[:8]}"
-            loads.weekly_load(spark, batch, registry, staging, as_of, base)
-            _append_new_rejections(spark, batch, f"{work}/quarantine", as_of)
-        finally:
-            batch.unpersist()
+        staging = f"{work}/batches/{epoch}-{uuid.uuid4().hex[:8]}"
+        loads.weekly_load(spark, batch, registry, staging, as_of, base)
+        # The load has staged its rejections, so the raw responses are read and cleaned once.
+        _append_new_rejections(spark, read_parquet(spark, f"{staging}/quarantine"), f"{work}/quarantine")
 
     run_available(stream.writeStream.foreachBatch(merge_batch), f"{work}/checkpoint")
 
 
-def _append_new_rejections(spark: SparkSession, batch: DataFrame, sink: str, as_of) -> None:
-    rejected = quarantine_submissions(batch, as_of)
+def _append_new_rejections(spark: SparkSession, rejected: DataFrame, sink: str) -> None:
     if _exists(spark, sink):
         rejected = rejected.join(read_parquet(spark, sink).select("response_seq"), "response_seq", "left_anti")
     write_parquet(rejected, sink, mode="append")
@@ -109,7 +105,7 @@ def stream_quarantine(spark: SparkSession, stream: DataFrame, work: str, as_of=A
     sink = f"{work}/quarantine"
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        _append_new_rejections(spark, batch, sink, as_of)
+        _append_new_rejections(spark, quarantine_submissions(batch, as_of), sink)
 
     run_available(stream.writeStream.foreachBatch(write_batch), f"{work}/checkpoint")
     return read_parquet(spark, sink)

@@ -115,3 +115,15 @@ def test_incremental_load_over_a_read_only_base(spark, sf001, landing):
     want = weekly.insert_attendance(t.form_responses, t.parents, t.children, t.attendance)
     cols = ["attendance_id", "child_id", "service_name", "attendance_date", "was_present"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_incremental_load_cleans_each_batch_once(spark, sf001, landing, monkeypatch):
+    cleaned, clean = [], forms.staged_responses
+    for module in (forms, weekly):
+        monkeypatch.setattr(module, "staged_responses", lambda *a, **k: cleaned.append(1) or clean(*a, **k))
+    t = Tables(spark, sf001)
+    base = {"parents": t.parents, "children": t.children, "attendance": t.attendance}
+    registry = loads.create_registry(spark, os.path.join(tempfile.mkdtemp(prefix="registry-"), "r"))
+    work = tempfile.mkdtemp(prefix="work-")
+    forms_stream.incremental_load(spark, forms_stream.read_form_stream(spark, landing[0]), registry, work, base=base)
+    assert len(cleaned) == 1 and spark.read.parquet(f"{work}/quarantine").count() > 0
